@@ -65,34 +65,17 @@ def _numeric_class() -> str:
     return r"[\p{N}" + parts + "]"
 
 
-def _part(value: Column, idx: int) -> Column:
-    return F.regexp_extract(value, _DATE_TIME, idx).try_cast("int")
-
-
 def is_date_time_text(value: Column) -> Column:
     """True when the whole text is a real calendar date and time.
 
-    Four-digit year, month and day of one or two digits, white space, then
-    hour, minute and second of one or two digits. Range checks are plain
-    arithmetic so that nothing can raise under ANSI mode.
+    Four-digit year from 0001, month and day of one or two digits, white
+    space, then hour, minute and second of one or two digits. The shape is
+    checked by a regex first, so the strict calendar parse runs only on the
+    few texts that look like a date-time.
     """
-    y, m, d = _part(value, 1), _part(value, 2), _part(value, 3)
-    hh, mi, ss = _part(value, 4), _part(value, 5), _part(value, 6)
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    month_days = (
-        F.when(m == 2, F.when(leap, 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
+    parsed = F.try_to_timestamp(F.regexp_replace(value, _WHITE_SPACE, " "), F.lit("yyyy-M-d H:m:s"))
     return F.coalesce(
-        value.rlike(_DATE_TIME)
-        & (y >= 1)
-        & m.between(1, 12)
-        & (d >= 1)
-        & (d <= month_days)
-        & (hh < 24)
-        & (mi < 60)
-        & (ss < 60),
+        F.when(value.rlike(_DATE_TIME) & ~value.startswith("0000"), parsed.isNotNull()),
         F.lit(False),
     )
 

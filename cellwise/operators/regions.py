@@ -194,7 +194,9 @@ def extract_field_cells(
         *[F.col(f"c.{x}").alias(x) for x in extra],
     )
     if deduplicate:
-        out = out.dropDuplicates(list(FIELD_CELL_KEY))
+        # Copies are identical rows, so a distinct over the narrow output
+        # removes them with a hash aggregate and no sort.
+        out = out.distinct()
     return out
 
 

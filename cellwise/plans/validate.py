@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.operators import checks, regions, rules
+from cellwise.operators import checks, regions, reports, rules
 from cellwise.operators.sizing import bounded_rows
 from cellwise.sources.tables import raw_cells, read_table
 
@@ -108,3 +108,130 @@ def validate_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """Validate every landed workbook under ``base`` against the shared rules."""
     cells = raw_cells(spark, base, CELL_COLUMNS)
     return validate_cells(cells, shared_rule_set(spark, base))
+
+
+def _results(spark: SparkSession, base: str) -> DataFrame:
+    return validate_workbooks(spark, base)
+
+
+def planned_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every check to run, before evaluation."""
+    cells = raw_cells(spark, base, CELL_COLUMNS)
+    p = planned_checks(cells, shared_rule_set(spark, base))
+    return p.select(
+        "upload_id", "sheet_name", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row",
+        "row_id", "column_id", "value", "rule_id", "rule_type", "keyword", "formula", "allowed",
+    )
+
+
+def evaluate_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    return _results(spark, base).select(
+        "upload_id", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row",
+        "row_id", "rule_id", "rule_type", "keyword", "result",
+    )
+
+
+def _single_check(spark: SparkSession, base: str, fn, cols: list[str]) -> DataFrame:
+    cells = raw_cells(spark, base, CELL_COLUMNS)
+    return fn(planned_checks(cells, shared_rule_set(spark, base))).select(*cols)
+
+
+_CHECK_HEAD = ["upload_id", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row", "row_id", "rule_id"]
+
+
+def check_type_job(spark: SparkSession, base: str) -> DataFrame:
+    return _single_check(spark, base, checks.check_type, [*_CHECK_HEAD, "keyword", "cell_type", "result"])
+
+
+def check_picklist_job(spark: SparkSession, base: str) -> DataFrame:
+    return _single_check(spark, base, checks.check_picklist, [*_CHECK_HEAD, "value", "result"])
+
+
+def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:
+    return _single_check(spark, base, checks.check_not_null, [*_CHECK_HEAD, "value", "result"])
+
+
+def validation_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.validation_report(_results(spark, base))
+
+
+def summarize_results(spark: SparkSession, base: str) -> DataFrame:
+    return reports.summarize_results(_results(spark, base))
+
+
+def result_detail(spark: SparkSession, base: str) -> DataFrame:
+    return reports.result_detail(_results(spark, base))
+
+
+def number_results(spark: SparkSession, base: str) -> DataFrame:
+    return reports.number_results(_results(spark, base))
+
+
+def distinct_formulas(spark: SparkSession, base: str) -> DataFrame:
+    """Keywords whose rules reach at least one extracted cell, with their formula.
+
+    Only the (dataset, field) pairs that hold a cell are needed, so the
+    extracted cells are reduced to those pairs before meeting the rules.
+    """
+    rs = shared_rule_set(spark, base)
+    cells = raw_cells(spark, base, CELL_COLUMNS)
+    reached = field_cells(cells, rs.field_specs).select("dataset_id", "field_id").distinct()
+    return rs.checks.join(reached, ["dataset_id", "field_id"], "left_semi").select("keyword", "formula").distinct()
+
+
+def invalid_value_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    failed = _results(spark, base).where(F.col("result") == 0)
+    return reports.top_k_values(failed, ["dataset_id", "field_id", "check_performed"], "value", k).select(
+        "dataset_id", "field_id", "check_performed", F.col("rank").cast("int"), "value", "failures"
+    )
+
+
+def failure_rate_by_submitter(spark: SparkSession, base: str) -> DataFrame:
+    """Checks and failures per submitting organisation, pre-aggregated per upload."""
+    per_upload = _results(spark, base).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(F.col("result") == 0).alias("failed")
+    )
+    uploads = read_table(spark, base, "uploads").select("upload_id", "submitter_id")
+    subs = read_table(spark, base, "submitters").select("submitter_id", F.trim("org_name").alias("org_name"))
+    per_sub = per_upload.join(uploads, "upload_id", "left").groupBy("submitter_id").agg(
+        F.sum("checks").alias("checks"), F.sum("failed").alias("failed")
+    )
+    return per_sub.join(subs, "submitter_id", "left").select(
+        "submitter_id", "org_name", "checks", "failed",
+        (F.col("failed") / F.col("checks")).alias("failure_rate"),
+    )
+
+
+def _profile_cells(spark: SparkSession, base: str) -> DataFrame:
+    cells = raw_cells(spark, base, CELL_COLUMNS)
+    fc = field_cells(cells, read_table(spark, base, "field_specs"))
+    return fc.select("upload_id", "dataset_id", "field_id", "row_id", "column_id", "value").distinct()
+
+
+def field_profile(spark: SparkSession, base: str) -> DataFrame:
+    from cellwise.functions.cells import cell_type
+
+    fc = _profile_cells(spark, base).withColumn("cell_type", cell_type(F.col("value")))
+    return fc.groupBy("dataset_id", "field_id").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("value").isNull()).alias("blanks"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.count_if(F.col("cell_type") == "Text").alias("text_cells"),
+        F.count_if(F.col("cell_type") == "Number").alias("number_cells"),
+        F.count_if(F.col("cell_type") == "Date").alias("date_cells"),
+        F.max(F.length("value")).cast("int").alias("max_length"),
+    )
+
+
+def approx_distinct_values(spark: SparkSession, base: str) -> DataFrame:
+    fc = _profile_cells(spark, base).where(F.col("value").isNotNull())
+    return fc.groupBy("dataset_id", "field_id").agg(
+        F.approx_count_distinct("value", 0.01).alias("approx_distinct")
+    )
+
+
+def sample_failed_checks(spark: SparkSession, base: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    failed = _results(spark, base).where(F.col("result") == 0)
+    return failed.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+        "upload_id", "dataset_id", "field_id", "row_id", "value", "check_performed"
+    )

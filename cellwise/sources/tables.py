@@ -35,10 +35,11 @@ def raw_cells(spark: SparkSession, base: str, columns: Sequence[str] | None = No
 def dedupe_cells(cells: DataFrame) -> DataFrame:
     """One row per cell position: repeated loads landed identical rows.
 
-    The shuffle is on the full cell key, so one very tall sheet spreads over
-    many partitions instead of landing in one task.
+    Copies agree on every column, so a distinct over the selected columns
+    removes them with a hash aggregate. The shuffle hashes the whole row,
+    cell key included, so one very tall sheet spreads over many partitions.
     """
-    return cells.dropDuplicates(list(CELL_KEY))
+    return cells.distinct()
 
 
 def landed_cells(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
