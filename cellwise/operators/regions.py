@@ -29,15 +29,29 @@ def anchor_specs(field_specs: DataFrame) -> DataFrame:
 
 
 def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame:
-    """Cells whose sheet and exact text match a spec; one row per distinct cell."""
-    rows = bounded_rows(specs, CONFIG_MAX_ROWS, "anchor specification")
-    texts = sorted({r[text_col] for r in rows})
-    sheets = sorted({r["sheet_name"] for r in rows})
-    c = cells.where(F.col("value").isin(texts) & F.col("sheet_name").isin(sheets)).alias("c")
-    s = F.broadcast(specs).alias("s")
+    """Cells whose sheet and exact text match a spec; one row per distinct cell.
+
+    Shared specs (no ``upload_id``) are configuration: their texts are pushed
+    into the scan and the specs broadcast. Per-upload specs, read from each
+    workbook, grow with the uploads: they join on the upload as well and are
+    broadcast only when their measured size allows.
+    """
+    per_upload = "upload_id" in specs.columns
+    c = cells
+    if per_upload:
+        s = measured_broadcast(specs).alias("s")
+        cond = F.col("c.upload_id") == F.col("s.upload_id")
+    else:
+        rows = bounded_rows(specs, CONFIG_MAX_ROWS, "anchor specification")
+        texts = sorted({r[text_col] for r in rows})
+        sheets = sorted({r["sheet_name"] for r in rows})
+        c = c.where(F.col("value").isin(texts) & F.col("sheet_name").isin(sheets))
+        s = F.broadcast(specs).alias("s")
+        cond = F.lit(True)
+    c = c.alias("c")
     hits = c.join(
         s,
-        (F.col("c.sheet_name") == F.col("s.sheet_name")) & (F.col("c.value") == F.col(f"s.{text_col}")),
+        cond & (F.col("c.sheet_name") == F.col("s.sheet_name")) & (F.col("c.value") == F.col(f"s.{text_col}")),
     )
     return hits.select(
         F.col("c.upload_id").alias("upload_id"),
@@ -48,11 +62,16 @@ def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame
     ).distinct()
 
 
+def _scope(field_specs: DataFrame) -> list[str]:
+    """``upload_id`` when the specs are per upload, else nothing."""
+    return ["upload_id"] if "upload_id" in field_specs.columns else []
+
+
 def find_start_anchors(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Every cell holding a dataset's start text, with the number of matches."""
     specs = (
         field_specs.where(F.col("start_text").isNotNull() & (F.col("start_text") != ""))
-        .select("dataset_id", "sheet_name", "start_text")
+        .select(*_scope(field_specs), "dataset_id", "sheet_name", "start_text")
         .distinct()
     )
     hits = _anchor_hits(cells, specs, "start_text")
@@ -71,7 +90,7 @@ def find_end_anchors(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Every cell holding a dataset's end text; blank end texts match nothing."""
     specs = (
         field_specs.where(F.col("end_text").isNotNull() & (F.col("end_text") != ""))
-        .select("dataset_id", "sheet_name", "end_text")
+        .select(*_scope(field_specs), "dataset_id", "sheet_name", "end_text")
         .distinct()
     )
     hits = _anchor_hits(cells, specs, "end_text")

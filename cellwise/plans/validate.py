@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators import checks, regions, reports, rules
-from cellwise.operators.sizing import bounded_rows
+from cellwise.operators.sizing import bounded_rows, measured_broadcast
 from cellwise.sources.tables import raw_cells, read_table
 
 RESULT_COLUMNS = (
@@ -77,13 +77,22 @@ def field_cells(cells: DataFrame, field_specs: DataFrame, open_ended: bool = Tru
 
 
 def anchored_field_map(field_specs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Field placements for anchored datasets only (no null rows)."""
+    """Field placements for anchored datasets only (no null rows).
+
+    Shared specs are configuration and broadcast; per-upload specs also join
+    on the upload and are broadcast only after measuring them.
+    """
+    keys = ["upload_id", "dataset_id"] if "upload_id" in field_specs.columns else ["dataset_id"]
     fields = field_specs.select(
-        "dataset_id", "sheet_name", "field_id", "field_position", "row_offset", "column_offset"
+        *keys, "sheet_name", "field_id", "field_position", "row_offset", "column_offset"
     ).distinct()
-    bounded_rows(fields, regions.CONFIG_MAX_ROWS, "field configuration")
+    if len(keys) == 1:
+        bounded_rows(fields, regions.CONFIG_MAX_ROWS, "field configuration")
+        fields = F.broadcast(fields)
+    else:
+        fields = measured_broadcast(fields)
     p = pairs.select("upload_id", "dataset_id", "anchor_row", "anchor_column", "end_row")
-    return p.join(F.broadcast(fields), "dataset_id").select(
+    return p.join(fields, keys).select(
         "upload_id", "dataset_id", "sheet_name", "field_id", "field_position",
         "anchor_row", "anchor_column",
         (F.col("anchor_row") + F.col("row_offset")).alias("start_row"),
