@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.functions import cells as fn
@@ -327,3 +327,58 @@ def sheet_json(cells: DataFrame) -> DataFrame:
 
 def config_values(df: DataFrame, col: str, max_rows: int, what: str) -> list:
     return [r[col] for r in bounded_rows(df.select(col).distinct(), max_rows, what)]
+
+
+# Region nodes pack a row segment's first cell as row * 2^20 + column, so the
+# smallest node of a region is its first cell in row, then column, order.
+NODE_SHIFT = 1 << 20
+
+
+def row_segments(cells: DataFrame) -> DataFrame:
+    """Runs of horizontally adjacent non-blank cells, one row per run.
+
+    Gaps-and-islands over each sheet row: a window per row, so no task
+    holds more than one row of one sheet.
+    """
+    scope = ["upload_id", "sheet_name", "row_id"]
+    w = Window.partitionBy(*scope).orderBy("column_id")
+    runs = cells.withColumn("_run", F.col("column_id") - F.row_number().over(w))
+    return runs.groupBy(*scope, "_run").agg(
+        F.min("column_id").alias("c1"), F.max("column_id").alias("c2"), F.count(F.lit(1)).alias("n")
+    ).select(*scope, "c1", "c2", "n", (F.col("row_id") * NODE_SHIFT + F.col("c1")).alias("node"))
+
+
+def detect_table_regions(cells: DataFrame) -> DataFrame:
+    """Connected blocks of non-blank cells (edge adjacency) in every sheet.
+
+    ``cells`` are de-duplicated non-blank cells. Row segments in adjacent
+    rows whose column spans overlap are joined by an edge; the regions are
+    the connected components of that graph.
+    """
+    from cellwise.operators.components import connected_components
+
+    scope = ["upload_id", "sheet_name"]
+    segs = row_segments(cells).persist()
+    a = segs.select(*scope, "row_id", F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("node").alias("u"))
+    b = segs.select(
+        *scope, (F.col("row_id") - 1).alias("row_id"), F.col("c1").alias("b1"), F.col("c2").alias("b2"), F.col("node").alias("v")
+    )
+    edges = a.join(b, [*scope, "row_id"]).where((F.col("a1") <= F.col("b2")) & (F.col("b1") <= F.col("a2"))).select(
+        *scope, "u", "v"
+    )
+    comp = connected_components(edges, scope)
+    labelled = segs.join(comp, [*scope, "node"], "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("node"))
+    )
+    return labelled.groupBy(*scope, "component").agg(
+        F.min("row_id").alias("min_row"),
+        F.min("c1").cast("int").alias("min_column"),
+        F.max("row_id").alias("max_row"),
+        F.max("c2").cast("int").alias("max_column"),
+        F.sum("n").alias("cells"),
+    ).select(
+        *scope,
+        (F.col("component") / NODE_SHIFT).cast("bigint").alias("first_row"),
+        (F.col("component") % NODE_SHIFT).cast("int").alias("first_column"),
+        "min_row", "min_column", "max_row", "max_column", "cells",
+    )

@@ -139,3 +139,10 @@ def dataset_tag(base: str) -> str:
     import hashlib
 
     return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+
+
+def detect_table_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Connected blocks of non-blank cells in every landed data sheet."""
+    c = ops.data_cells(raw_cells(spark, base, [*CELL_KEY, "value", "error"]))
+    c = c.where(F.col("value").isNotNull() & F.col("error").isNull()).select(*CELL_KEY).distinct()
+    return ops.detect_table_regions(c)
