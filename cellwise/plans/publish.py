@@ -220,7 +220,7 @@ def upsert_published_returns(spark: SparkSession, base: str, store: VersionedTab
         kept = existing.join(current.select("upload_id"), "upload_id", "left_semi")
         new_uploads = incoming.join(existing.select("upload_id").distinct(), "upload_id", "left_anti")
         merged = kept.unionByName(new_uploads)
-    return store.commit(name, merged)
+    return store.commit(name, merged.select(*incoming.columns))
 
 
 def staff_hours_by_role(spark: SparkSession, base: str) -> DataFrame:
