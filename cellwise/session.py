@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "cellwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution, UTC time and no web UI."""
+def local_session(
+    app: str = "cellwise", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session with adaptive execution, UTC time and no web UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for a session that has
+    no cluster setting of its own, as in tests.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -27,7 +36,7 @@ def state_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
     local run) does it fall back to a folder under the session's warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -25,12 +25,11 @@ def _data_dir() -> str:
 def spark():
     from cellwise.session import local_session
 
-    s = local_session("cellwise-tests", cores="4", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s = local_session("cellwise-tests", cores="4", shuffle_partitions=8, checkpoint_dir=scratch)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", scratch)
-        s.sparkContext.setCheckpointDir(scratch)
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.sparkContext.getConf().get("spark.checkpoint.dir"))
     yield s
 
 
