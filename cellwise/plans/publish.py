@@ -237,3 +237,20 @@ def staff_hours_by_role(spark: SparkSession, base: str) -> DataFrame:
     return counted.groupBy("period", "role").agg(
         F.count(F.lit(1)).alias("staff"), F.sum("weekly_hours").alias("total_hours")
     )
+
+
+def publish_to_database(spark: SparkSession, base: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Write every target into a relational database through JDBC, replacing each table.
+
+    Tables are recreated with the data map's declared column types, and rows
+    are written typed. ``properties`` carries the driver class, user and
+    password. Returns the manifest of ``publish_datasets``.
+    """
+    from cellwise.sources.sinks import JdbcSink
+
+    _, _, data_map, targets = _load(spark, base)
+    column_types = {
+        t.table_name: ", ".join(f"{c} {ty}" for c, ty in zip(t.columns, t.types)) for t in targets
+    }
+    sink = JdbcSink(url, dict(properties or {}), column_types=column_types)
+    return publish_datasets(spark, base, sink, typed=True)
