@@ -83,7 +83,7 @@ bound AS (
   WHERE EXISTS (SELECT 1 FROM field_specs f WHERE f.dataset_id = r.dataset_id AND f.field_id = r.field_id)
 ),
 rule_checks AS (
-  SELECT b.*, p.check_performed FROM bound b JOIN palette p ON p.keyword = b.keyword
+  SELECT b.*, p.check_performed, p.formula FROM bound b JOIN palette p ON p.keyword = b.keyword
 ),
 results AS (
   SELECT t.upload_id, t.sheet_name, t.dataset_id, t.field_id, t.anchor_row, t.anchor_column, t.end_row,
@@ -133,3 +133,79 @@ SELECT DISTINCT upload_id, sheet_name, dataset_id, field_id, anchor_row, anchor_
        value, native_type
 FROM extracted
 """
+
+PLAN_CHECKS_SQL = RESULTS_CTE + """
+SELECT t.upload_id, t.sheet_name, t.dataset_id, t.field_id, t.anchor_row, t.anchor_column, t.end_row, t.row_id,
+       t.column_id, t.value, k.rule_id, k.rule_type, k.keyword, k.formula, k.allowed
+FROM typed t JOIN rule_checks k ON k.dataset_id = t.dataset_id AND k.field_id = t.field_id
+"""
+
+EVALUATE_CHECKS_SQL = RESULTS_CTE + """
+SELECT upload_id, dataset_id, field_id, anchor_row, anchor_column, end_row, row_id, rule_id, rule_type, keyword, result
+FROM results
+"""
+
+CHECK_TYPE_SQL = RESULTS_CTE + """
+SELECT upload_id, dataset_id, field_id, anchor_row, anchor_column, end_row, row_id, rule_id, keyword, cell_type,
+       CASE WHEN cell_type = keyword THEN 1 ELSE 0 END
+FROM results WHERE keyword IN ('Text', 'Number', 'Date')
+"""
+
+CHECK_PICKLIST_SQL = RESULTS_CTE + """
+SELECT upload_id, dataset_id, field_id, anchor_row, anchor_column, end_row, row_id, rule_id, value, result
+FROM results WHERE keyword = 'PickList'
+"""
+
+CHECK_NOT_NULL_SQL = RESULTS_CTE + """
+SELECT upload_id, dataset_id, field_id, anchor_row, anchor_column, end_row, row_id, rule_id, value,
+       CASE WHEN value IS NOT NULL THEN 1 ELSE 0 END
+FROM results WHERE keyword = 'Null'
+"""
+
+DISTINCT_FORMULAS_SQL = RESULTS_CTE + """
+SELECT DISTINCT r.keyword, p.formula FROM results r LEFT JOIN palette p ON p.keyword = r.keyword
+"""
+
+FAILURE_RATE_BY_SUBMITTER_SQL = RESULTS_CTE + """
+SELECT u.submitter_id, trim(s.org_name), count(*), count(*) FILTER (WHERE r.result = 0),
+       count(*) FILTER (WHERE r.result = 0) / count(*)
+FROM results r LEFT JOIN uploads u ON u.upload_id = r.upload_id LEFT JOIN submitters s ON s.submitter_id = u.submitter_id
+GROUP BY u.submitter_id, trim(s.org_name)
+"""
+
+FIELD_PROFILE_SQL = RESULTS_CTE + """, per_cell AS (
+  SELECT DISTINCT upload_id, dataset_id, field_id, row_id, column_id, value, cell_type FROM typed
+)
+SELECT dataset_id, field_id, count(*), count(*) FILTER (WHERE value IS NULL), count(DISTINCT value),
+       count(*) FILTER (WHERE cell_type = 'Text'), count(*) FILTER (WHERE cell_type = 'Number'),
+       count(*) FILTER (WHERE cell_type = 'Date'), CAST(max(length(value)) AS INT)
+FROM per_cell GROUP BY ALL
+"""
+
+INVALID_VALUE_TOP_K_SQL = RESULTS_CTE + """, counted AS (
+  SELECT dataset_id, field_id, check_performed, value, count(*) AS failures FROM results WHERE result = 0 GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, field_id, check_performed
+                               ORDER BY failures DESC, value ASC NULLS LAST) AS rank FROM counted
+)
+SELECT dataset_id, field_id, check_performed, CAST(rank AS INT), value, failures FROM ranked WHERE rank <= 10
+"""
+
+STAFF_PIVOT = """, staff AS (
+  SELECT upload_id, sheet_name, row_id,
+         max(value) FILTER (WHERE field_id = 'StaffRef') AS StaffRef,
+         max(value) FILTER (WHERE field_id = 'Name') AS Name,
+         max(value) FILTER (WHERE field_id = 'Age') AS Age,
+         max(value) FILTER (WHERE field_id = 'Role') AS Role,
+         max(value) FILTER (WHERE field_id = 'StartDate') AS StartDate,
+         max(value) FILTER (WHERE field_id = 'WeeklyHours') AS WeeklyHours
+  FROM extracted WHERE dataset_id = 'Staff' GROUP BY ALL HAVING count(value) > 0
+)
+"""
+
+PIVOT_DATASET_SQL = RESULTS_CTE + STAFF_PIVOT + "SELECT * FROM staff"
+
+DUPLICATE_RECORDS_SQL = RESULTS_CTE + STAFF_PIVOT + """
+SELECT upload_id, StaffRef, count(*), list(row_id ORDER BY row_id) FROM staff WHERE StaffRef IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
