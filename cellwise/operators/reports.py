@@ -8,6 +8,7 @@ counts are combined.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,23 +60,29 @@ def number_results(results: DataFrame, block_rows: int = NUMBER_BLOCK_ROWS) -> D
 
     Order: sheet, dataset, field, row, column, rule, rule type, anchor row,
     anchor column, end row (nulls last). Rows are cut into blocks of
-    ``block_rows`` sheet rows per (upload, sheet, dataset, field); each block is
-    numbered by its own window, and the block's offset is the number of rows
-    in the blocks before it, found from a small table of block counts. No
-    task ever holds a whole upload.
+    ``block_rows`` sheet rows per (upload, sheet, dataset, field). One window
+    pass numbers each block and counts it; the block's offset is the number
+    of rows in the blocks before it, from a small table of block counts. No
+    task ever holds a whole upload, and the results are computed once.
     """
     block_cols = ["upload_id", "sheet_name", "dataset_id", "field_id", "_block"]
     df = results.withColumn("_block", F.floor(F.col("row_id") / F.lit(block_rows)))
-    counts = df.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("upload_id").orderBy(
-        "sheet_name", "dataset_id", "field_id", "_block"
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*block_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*block_cols).orderBy(
         "row_id", "column_id", "rule_id", "rule_type", "anchor_row", "anchor_column",
         F.col("end_row").asc_nulls_last(),
     )
-    numbered = df.withColumn("_pos", F.row_number().over(within) - 1)
+    whole = Window.partitionBy(*block_cols)
+    numbered = (
+        df.withColumn("_pos", F.row_number().over(within) - 1)
+        .withColumn("_n", F.count(F.lit(1)).over(whole))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    before = Window.partitionBy("upload_id").orderBy(
+        "sheet_name", "dataset_id", "field_id", "_block"
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.where(F.col("_pos") == 0).select(
+        *block_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
     return numbered.join(measured_broadcast(offsets), block_cols).select(
         "upload_id",
         (F.col("_offset") + F.col("_pos")).cast("bigint").alias("result_id"),
