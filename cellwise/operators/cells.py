@@ -348,27 +348,50 @@ def row_segments(cells: DataFrame) -> DataFrame:
     ).select(*scope, "c1", "c2", "n", (F.col("row_id") * NODE_SHIFT + F.col("c1")).alias("node"))
 
 
-def detect_table_regions(cells: DataFrame) -> DataFrame:
+# Sheet rows per band: components are first found inside each band, so only
+# links across band boundaries go through the distributed rounds.
+REGION_BAND_ROWS = 4096
+
+
+def detect_table_regions(cells: DataFrame, band_rows: int = REGION_BAND_ROWS) -> DataFrame:
     """Connected blocks of non-blank cells (edge adjacency) in every sheet.
 
-    ``cells`` are de-duplicated non-blank cells. Row segments in adjacent
-    rows whose column spans overlap are joined by an edge; the regions are
-    the connected components of that graph.
+    ``cells`` are de-duplicated non-blank cells. Cells are first cut into
+    row segments. Inside each band of ``band_rows`` sheet rows a small
+    union-find links overlapping segments of consecutive rows; partitions
+    are sorted by band and streamed, so a task holds one band at a time. The band-local components are then joined across band
+    boundaries with large-star/small-star connected components, so the
+    distributed rounds see only one node per band-local component.
     """
+    from pyspark import cloudpickle
+
+    from cellwise.operators import unionfind
     from cellwise.operators.components import connected_components
 
+    cloudpickle.register_pickle_by_value(unionfind)
     scope = ["upload_id", "sheet_name"]
-    segs = row_segments(cells).persist()
-    a = segs.select(*scope, "row_id", F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("node").alias("u"))
-    b = segs.select(
-        *scope, (F.col("row_id") - 1).alias("row_id"), F.col("c1").alias("b1"), F.col("c2").alias("b2"), F.col("node").alias("v")
+    segs = row_segments(cells).withColumn("band", F.floor(F.col("row_id") / F.lit(band_rows))).persist()
+    n = cells.sparkSession.sparkContext.defaultParallelism
+    local = (
+        segs.select(*unionfind.COLUMNS)
+        .repartition(n, *scope, "band")
+        .sortWithinPartitions(*scope, "band", "row_id", "c1")
+        .mapInPandas(unionfind.band_roots, "upload_id long, sheet_name string, node long, root long")
+    )
+    segs_rooted = segs.join(local, [*scope, "node"])
+    last = segs_rooted.where(F.col("row_id") % band_rows == band_rows - 1).select(
+        *scope, "row_id", F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("root").alias("u")
     )
-    edges = a.join(b, [*scope, "row_id"]).where((F.col("a1") <= F.col("b2")) & (F.col("b1") <= F.col("a2"))).select(
-        *scope, "u", "v"
+    first = segs_rooted.where(F.col("row_id") % band_rows == 0).select(
+        *scope, (F.col("row_id") - 1).alias("row_id"), F.col("c1").alias("b1"), F.col("c2").alias("b2"),
+        F.col("root").alias("v"),
     )
-    comp = connected_components(edges, scope)
-    labelled = segs.join(comp, [*scope, "node"], "left").withColumn(
-        "component", F.coalesce(F.col("component"), F.col("node"))
+    edges = last.join(first, [*scope, "row_id"]).where(
+        (F.col("a1") <= F.col("b2")) & (F.col("b1") <= F.col("a2"))
+    ).select(*scope, "u", "v")
+    comp = connected_components(edges, scope).withColumnRenamed("node", "root")
+    labelled = segs_rooted.join(comp, [*scope, "root"], "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("root"))
     )
     return labelled.groupBy(*scope, "component").agg(
         F.min("row_id").alias("min_row"),

@@ -65,7 +65,9 @@ def publish_field_cells(cells: DataFrame, field_specs: DataFrame, data_map: Data
         (F.col("anchor_column") + F.col("column_offset")).alias("field_column"),
         "end_row",
     )
-    return regions.extract_field_cells(cells, fmap, open_ended=open_ended)
+    from cellwise.plans.validate import declared_sheets
+
+    return regions.extract_field_cells(declared_sheets(cells, data_map), fmap, open_ended=open_ended)
 
 
 def wide_tables(field_cells: DataFrame, targets: list[Target]) -> dict[str, DataFrame]:

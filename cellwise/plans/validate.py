@@ -73,7 +73,19 @@ def field_cells(cells: DataFrame, field_specs: DataFrame, open_ended: bool = Tru
     ends = regions.find_end_anchors(cells, field_specs)
     pairs = regions.pair_anchors(starts, ends)
     fmap = anchored_field_map(field_specs, pairs)
-    return regions.extract_field_cells(cells, fmap, open_ended=open_ended)
+    return regions.extract_field_cells(declared_sheets(cells, field_specs), fmap, open_ended=open_ended)
+
+
+def declared_sheets(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
+    """Cells of the sheets that hold declared fields; the filter reaches the Parquet scan.
+
+    Shared specs are configuration, so their sheet names are collected with a
+    row bound; per-upload specs are left to the join.
+    """
+    if "upload_id" in field_specs.columns:
+        return cells
+    rows = bounded_rows(field_specs.select("sheet_name").distinct(), regions.CONFIG_MAX_ROWS, "field specs")
+    return cells.where(F.col("sheet_name").isin([r["sheet_name"] for r in rows]))
 
 
 def anchored_field_map(field_specs: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -106,3 +106,49 @@ def test_simple_jobs_match_sql(spark, small_dir):
     con = duck(small_dir)
     for name, sql in SIMPLE_SQL.items():
         assert_same(getattr(jobs, name)(spark, small_dir), con, sql)
+
+
+def test_regions_across_bands(spark):
+    # Made-up layout crossing band boundaries of 3 rows: a tall column, a block
+    # that touches it only at a band edge, and a U shape closed in the last band.
+    coords = [(r, 1) for r in range(1, 11)] + [(3, 2), (4, 3), (3, 3)]
+    coords += [(r, 5) for r in range(1, 8)] + [(r, 7) for r in range(1, 8)] + [(7, 6)]
+    grid = {rc: ("v", "str") for rc in coords}
+    cells = spark.createDataFrame(fixtures.dense_rows(grid, rows=10, cols=7), fixtures.CELL_SCHEMA)
+    nb = cells.where("value is not null").select("upload_id", "sheet_name", "row_id", "column_id")
+    for band in (3, 1, 100):
+        got = sorted(tuple(r)[2:] for r in ops.detect_table_regions(nb, band_rows=band).collect())
+        assert got == [(1, 1, 1, 1, 10, 3, 13), (1, 5, 1, 5, 7, 7, 15)], band
+
+
+def test_regions_match_union_find(spark, small_dir):
+    rows = duck(small_dir).execute(
+        """SELECT DISTINCT upload_id, sheet_name, row_id, column_id FROM sheet_cells
+           WHERE value IS NOT NULL AND error IS NULL AND sheet_name NOT IN
+           ('DataSet', 'DataMap', 'Rules', 'Palette', 'PickList', 'MetaData', 'TemplateValidationMap')"""
+    ).fetchall()
+    cells = set(rows)
+    parent = {c: c for c in cells}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, s, r, k in cells:
+        for nb in ((u, s, r + 1, k), (u, s, r, k + 1)):
+            if nb in cells:
+                a, b = find((u, s, r, k)), find(nb)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    groups = {}
+    for c in cells:
+        groups.setdefault(find(c), []).append(c)
+    want = set()
+    for cs in groups.values():
+        first = min(cs, key=lambda c: (c[2], c[3]))
+        want.add((first[0], first[1], first[2], first[3], min(c[2] for c in cs), min(c[3] for c in cs),
+                  max(c[2] for c in cs), max(c[3] for c in cs), len(cs)))
+    got = {tuple(r) for r in jobs.detect_table_regions(spark, small_dir).collect()}
+    assert got == want
