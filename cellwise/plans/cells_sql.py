@@ -98,3 +98,64 @@ WITH t AS (
 SELECT row_id, CAST(i AS INT), vals[i] FROM t, range(1, 7) r(i)
 """
 
+
+NORMALIZE_DATES_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT upload_id, sheet_name, row_id, column_id, value, native_type, number_format
+  FROM sheet_cells WHERE value IS NOT NULL
+), j AS (
+  SELECT c.*, coalesce(u.date1904, FALSE) AS d1904,
+         coalesce(regexp_matches(lower(regexp_replace(number_format, '"[^"]*"|\[[^\]]*\]|\\.', '', 'g')), '[dmy]'), FALSE) AS strict,
+         CASE WHEN regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(value AS DOUBLE) END AS x
+  FROM c LEFT JOIN uploads u USING (upload_id)
+), k AS (
+  SELECT *, CASE WHEN native_type IN ('int', 'float') AND strict AND x >= 0 AND x < 3000000 THEN
+              CASE WHEN d1904 THEN TIMESTAMP '1904-01-01' WHEN x >= 1 AND x < 60 THEN TIMESTAMP '1899-12-31'
+                   ELSE TIMESTAMP '1899-12-30' END + to_seconds(CAST(round(x * 86400) AS BIGINT)) END AS ts
+  FROM j
+), m AS (
+  SELECT *, ts IS NOT NULL AND ts < TIMESTAMP '9999-12-31 23:59:59' + INTERVAL 1 SECOND AS conv FROM k
+)
+SELECT upload_id, sheet_name, row_id, column_id,
+       CASE WHEN native_type = 'datetime' THEN regexp_replace(value, '^(\S+)\s+', '\1T')
+            WHEN conv THEN strftime(ts, '%Y-%m-%dT%H:%M:%S') ELSE value END,
+       CASE WHEN native_type <> 'datetime' AND conv THEN 'datetime' ELSE native_type END
+FROM m
+"""
+
+FORMAT_SCIENTIFIC_SQL = r"""
+SELECT upload_id, sheet_name, row_id, column_id,
+       CASE WHEN x <> 0 AND (abs(x) < 1e-4 OR abs(x) >= 1e16) THEN printf('%.8e', x) ELSE value END
+FROM (
+  SELECT DISTINCT upload_id, sheet_name, row_id, column_id, value, native_type,
+         CASE WHEN regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(value AS DOUBLE) END AS x
+  FROM sheet_cells
+) WHERE native_type = 'float' AND x IS NOT NULL
+"""
+
+CELLS_TO_TABLE_SQL = """
+WITH s AS (SELECT DISTINCT upload_id, row_id, column_id, value FROM sheet_cells WHERE sheet_name = 'DataSet'),
+h AS (SELECT upload_id, column_id, value AS header FROM s WHERE row_id = 1 AND value IS NOT NULL),
+bad AS (SELECT DISTINCT upload_id FROM h GROUP BY upload_id, lower(header) HAVING count(*) > 1),
+b AS (
+  SELECT s.upload_id, s.row_id, h.header, s.value FROM s JOIN h USING (upload_id, column_id)
+  WHERE s.row_id > 1 AND s.upload_id NOT IN (SELECT upload_id FROM bad)
+)
+SELECT upload_id, row_id,
+       max(value) FILTER (WHERE header = 'DataSetID'), max(value) FILTER (WHERE header = 'SheetName'),
+       max(value) FILTER (WHERE header = 'FieldID'), max(value) FILTER (WHERE header = 'ReferenceTextStart'),
+       max(value) FILTER (WHERE header = 'ReferenceTextEnd'), max(value) FILTER (WHERE header = 'RowFromReferenceText'),
+       max(value) FILTER (WHERE header = 'ColumnFromReferenceText'), max(value) FILTER (WHERE header = 'FieldPosition')
+FROM b GROUP BY ALL HAVING count(value) > 0
+"""
+
+BUILD_PICKLISTS_SQL = """
+WITH pl AS (SELECT DISTINCT upload_id, row_id, column_id, value FROM sheet_cells WHERE sheet_name = 'PickList'),
+names AS (SELECT upload_id, column_id, value AS keyword FROM pl WHERE row_id = 1 AND value IS NOT NULL)
+SELECT n.upload_id, n.column_id, n.keyword,
+       coalesce(list(p.value ORDER BY p.row_id) FILTER (WHERE p.value IS NOT NULL), [])
+FROM names n LEFT JOIN pl p ON p.upload_id = n.upload_id AND p.column_id = n.column_id AND p.row_id > 1
+GROUP BY ALL
+"""

@@ -209,3 +209,52 @@ DUPLICATE_RECORDS_SQL = RESULTS_CTE + STAFF_PIVOT + """
 SELECT upload_id, StaffRef, count(*), list(row_id ORDER BY row_id) FROM staff WHERE StaffRef IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+RESUBMISSION_DIFF_SQL = RESULTS_CTE + STAFF_PIVOT + """, landed AS (
+  SELECT u.* FROM uploads u WHERE u.submitter_id IS NOT NULL AND u.upload_id IN (SELECT upload_id FROM sheet_cells)
+), pairs AS (
+  SELECT upload_id, lag(upload_id) OVER (PARTITION BY submitter_id, period ORDER BY submitted_at, upload_id) AS prev
+  FROM landed
+), rec AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, StaffRef ORDER BY row_id) AS rn
+                 FROM staff WHERE StaffRef IS NOT NULL) WHERE rn = 1
+), n AS (SELECT p.upload_id, p.prev, r.* EXCLUDE (upload_id) FROM pairs p JOIN rec r ON r.upload_id = p.upload_id WHERE p.prev IS NOT NULL),
+o AS (SELECT p.upload_id, p.prev, r.* EXCLUDE (upload_id) FROM pairs p JOIN rec r ON r.upload_id = p.prev WHERE p.prev IS NOT NULL)
+SELECT coalesce(n.upload_id, o.upload_id), coalesce(n.prev, o.prev), coalesce(n.StaffRef, o.StaffRef),
+       CASE WHEN o.StaffRef IS NULL THEN 'added' WHEN n.StaffRef IS NULL THEN 'removed' ELSE 'changed' END
+FROM n FULL OUTER JOIN o ON n.upload_id = o.upload_id AND n.prev = o.prev AND n.StaffRef = o.StaffRef
+WHERE o.StaffRef IS NULL OR n.StaffRef IS NULL
+   OR n.Name IS DISTINCT FROM o.Name OR n.Age IS DISTINCT FROM o.Age OR n.Role IS DISTINCT FROM o.Role
+   OR n.StartDate IS DISTINCT FROM o.StartDate OR n.WeeklyHours IS DISTINCT FROM o.WeeklyHours
+"""
+
+HEADER_CONFORMANCE_SQL = RESULTS_CTE + """, single AS (
+  SELECT upload_id, dataset_id FROM start_hits GROUP BY ALL HAVING count(*) = 1
+), fm AS (
+  SELECT s.upload_id, s.dataset_id, f.field_id, f.sheet_name, s.anchor_row + f.row_offset - 1 AS hrow,
+         s.anchor_column + f.column_offset AS hcol
+  FROM start_hits s JOIN single USING (upload_id, dataset_id) JOIN field_specs f ON f.dataset_id = s.dataset_id
+  LEFT JOIN end_hits e ON e.upload_id = s.upload_id AND e.dataset_id = s.dataset_id
+), h AS (
+  SELECT fm.*, c.value AS header FROM fm
+  LEFT JOIN cells c ON c.upload_id = fm.upload_id AND c.sheet_name = fm.sheet_name AND c.row_id = fm.hrow AND c.column_id = fm.hcol
+)
+SELECT upload_id, dataset_id, field_id, header,
+       CASE WHEN header IS NULL THEN 'missing' WHEN header = field_id THEN 'exact'
+            WHEN lower(regexp_replace(header, '[\\s\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+', '', 'g'))
+               = lower(regexp_replace(field_id, '[\\s\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+', '', 'g')) THEN 'loose'
+            ELSE 'mismatch' END
+FROM h
+"""
+
+INFER_COLUMN_TYPES_SQL = RESULTS_CTE.replace(
+    "JOIN field_specs f ON f.dataset_id = p.dataset_id", "JOIN data_map f ON f.dataset_id = p.dataset_id"
+) + """, found AS (
+  SELECT dataset_id, field_id, list_sort(list(DISTINCT native_type) FILTER (WHERE native_type IS NOT NULL)) AS nts
+  FROM extracted WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT m.dataset_id, m.field_id, coalesce(f.nts, []::VARCHAR[]),
+       CASE WHEN f.nts = ['int'] THEN 'bigint' WHEN f.nts = ['float', 'int'] OR f.nts = ['float'] THEN 'double'
+            WHEN f.nts = ['datetime'] THEN 'timestamp' WHEN f.nts = ['bool'] THEN 'boolean' ELSE 'string' END
+FROM (SELECT DISTINCT dataset_id, field_id FROM data_map) m LEFT JOIN found f USING (dataset_id, field_id)
+"""

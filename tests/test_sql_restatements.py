@@ -53,6 +53,16 @@ CASES = {
     "result_detail": (validate.result_detail, validate_sql.RESULT_DETAIL_SQL),
     "pivot_dataset": (publish.pivot_dataset, validate_sql.PIVOT_DATASET_SQL),
     "duplicate_records": (publish.duplicate_records, validate_sql.DUPLICATE_RECORDS_SQL),
+    "resubmission_diff": (publish.resubmission_diff, validate_sql.RESUBMISSION_DIFF_SQL),
+    "header_conformance": (locate.header_conformance, validate_sql.HEADER_CONFORMANCE_SQL),
+    "infer_column_types": (publish.infer_column_types, validate_sql.INFER_COLUMN_TYPES_SQL),
+    "read_cover_sheets": (register.read_cover_sheets, register_sql.READ_COVER_SHEETS_SQL),
+    "submission_completeness": (register.submission_completeness, register_sql.SUBMISSION_COMPLETENESS_SQL),
+    "picklist_drift": (register.picklist_drift, register_sql.PICKLIST_DRIFT_SQL),
+    "normalize_dates": (cells.normalize_dates, cells_sql.NORMALIZE_DATES_SQL),
+    "format_scientific": (cells.format_scientific, cells_sql.FORMAT_SCIENTIFIC_SQL),
+    "cells_to_table": (cells.cells_to_table, cells_sql.CELLS_TO_TABLE_SQL),
+    "build_picklists": (cells.build_picklists, cells_sql.BUILD_PICKLISTS_SQL),
 }
 
 
