@@ -96,11 +96,12 @@ def late_landed_sheets(spark: SparkSession, base: str) -> DataFrame:
     return ops.late_landed_sheets(raw_cells(spark, base, ["upload_id", "sheet_name", "loaded_at"]))
 
 
-def dedupe_landed_cells(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write the landed cells without repeated loads and return the written table."""
-    out = target or f"{state_root(spark)}/tables/{dataset_tag(base)}/landed_cells"
-    raw_cells(spark, base).distinct().write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def dedupe_landed_cells(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write the landed cells without repeated loads as a new table version; return it."""
+    from cellwise.sources.sinks import VersionedTables
+
+    store = VersionedTables(spark, root or f"{state_root(spark)}/tables/{dataset_tag(base)}")
+    return store.commit("landed_cells", raw_cells(spark, base).distinct())
 
 
 def approx_value_length_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Each run takes the cells loaded after the last committed run, recomputes
 every upload that received cells from all of that upload's cells, and
-writes those uploads' results as the run's partition. The run is committed
-by writing a small commit record (run number and load-time watermark) after
-the results; readers see only committed runs, and for each upload only the
-latest committed run that recomputed it. A run stopped before its commit
-is redone in full, under the same run number, by the next run.
+writes those uploads' results under a fresh attempt folder of the run. The
+run is committed by writing a small commit record (run number, attempt and
+load-time watermark) after the results; readers see only committed
+attempts, and for each upload only the latest committed run that
+recomputed it. A run stopped before its commit is redone in full, under
+the same run number and a new attempt, by the next run; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
+from cellwise.sources.sinks import new_attempt
 
 OUTPUT_COLUMNS = (
     "upload_id", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row", "row_id",
@@ -25,7 +27,7 @@ OUTPUT_COLUMNS = (
 
 
 class IncrementalValidator:
-    """Results under ``<state>/results/run=<n>``, commit records under ``<state>/commits``."""
+    """Results under ``<state>/results/run=<n>/attempt=<id>``, commit records under ``<state>/commits``."""
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
@@ -51,9 +53,9 @@ class IncrementalValidator:
                 out.append(json.loads(data.decode("utf-8")))
         return sorted(out, key=lambda c: c["run"])
 
-    def _commit(self, run: int, watermark_micros: int) -> None:
-        body = json.dumps({"run": run, "watermark_micros": watermark_micros}).encode("utf-8")
-        tmp = self._Path(f"{self.state}/commits/_run-{run}.json.tmp")
+    def _commit(self, run: int, attempt: str, watermark_micros: int) -> None:
+        body = json.dumps({"run": run, "attempt": attempt, "watermark_micros": watermark_micros}).encode("utf-8")
+        tmp = self._Path(f"{self.state}/commits/_run-{run}-{attempt}.json.tmp")
         final = self._Path(f"{self.state}/commits/run-{run:010d}.json")
         out = self.fs.create(tmp, True)
         out.write(bytearray(body))
@@ -74,16 +76,18 @@ class IncrementalValidator:
         touched = new.where(micros <= F.lit(top)).select("upload_id").distinct()
         scope = seen.join(touched, "upload_id", "left_semi").select(*CELL_COLUMNS)
         results = validate_cells(scope, rule_set).select(*OUTPUT_COLUMNS)
-        results.write.mode("overwrite").parquet(f"{self.state}/results/run={run_no}")
-        self._commit(run_no, int(top))
+        attempt = new_attempt()
+        results.write.mode("errorifexists").parquet(f"{self.state}/results/run={run_no}/{attempt}")
+        self._commit(run_no, attempt, int(top))
         return self.current()
 
     def current(self) -> DataFrame:
         """Committed results: for each upload, those of the latest run that recomputed it."""
-        runs = [c["run"] for c in self.commits()]
-        if not runs:
+        done = self.commits()
+        if not done:
             raise LookupError("no committed run yet")
-        r = self.spark.read.parquet(f"{self.state}/results").where(F.col("run").isin(runs))
+        paths = [f"{self.state}/results/run={c['run']}/{c['attempt']}" for c in done]
+        r = self.spark.read.option("basePath", f"{self.state}/results").parquet(*paths)
         latest = r.groupBy("upload_id").agg(F.max("run").alias("run"))
         return r.join(latest, ["upload_id", "run"], "left_semi").select(*OUTPUT_COLUMNS)
 

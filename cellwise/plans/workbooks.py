@@ -59,7 +59,7 @@ def union_cells(spark: SparkSession, base: str) -> DataFrame:
     return landed.unionByName(decoded)
 
 
-def quarantine_unreadable(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+def quarantine_unreadable(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Unreadable landed sheets and unreadable workbook files, written as one table."""
     sheets = (
         raw_cells(spark, base, ["upload_id", "sheet_name", "error"])
@@ -75,9 +75,10 @@ def quarantine_unreadable(spark: SparkSession, base: str, table: str | None = No
     files = bad.join(uploads, "path", "left").select(
         F.lit("file").alias("kind"), "upload_id", F.lit(None).cast("string").alias("sheet_name"), "path", "reason"
     )
-    table = table or f"{state_root(spark)}/tables/{dataset_tag(base)}/quarantine"
-    sheets.unionByName(files).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    from cellwise.sources.sinks import VersionedTables
+
+    store = VersionedTables(spark, root or f"{state_root(spark)}/tables/{dataset_tag(base)}")
+    return store.commit("quarantine", sheets.unionByName(files))
 
 
 def reconcile_uploads_files(spark: SparkSession, base: str) -> DataFrame:

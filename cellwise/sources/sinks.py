@@ -1,9 +1,10 @@
 """Where published tables go: Parquet folders, catalog tables or a JDBC database.
 
-Every sink replaces a table as a whole (overwrite). ``VersionedTables`` adds
-merge-style updates on plain storage: each update is written as a new
-version folder and becomes visible only once the write has committed, so a
-stopped update leaves the previous version in force.
+Every sink replaces a table as a whole. On plain storage a replacement is a
+new version folder (``VersionedTables``) that becomes visible only once
+Spark's write has committed, so a stopped write leaves the previous version
+in force and no earlier files are ever deleted. Catalog and JDBC tables are
+replaced by their own overwrite.
 """
 
 from __future__ import annotations
@@ -14,19 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class ParquetSink:
-    """Tables as Parquet folders ``<root>/<schema>/<table>``."""
+    """Tables as versioned Parquet folders ``<root>/<schema>/<table>/version=<n>``.
+
+    Writing a table adds a new version; readers see the newest committed one.
+    Replacing a table therefore never deletes the files of earlier runs.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def location(self, schema: str, table: str) -> str:
-        return f"{self.root}/{schema}/{table}"
+    def _store(self, spark: SparkSession) -> "VersionedTables":
+        return VersionedTables(spark, self.root)
 
     def write(self, df: DataFrame, schema: str, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.location(schema, table))
+        self._store(df.sparkSession).commit(f"{schema}/{table}", df)
 
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.location(schema, table))
+        current = self._store(spark).current(f"{schema}/{table}")
+        if current is None:
+            raise LookupError(f"{schema}.{table} has not been published")
+        return current
 
 
 class CatalogSink:
@@ -77,7 +85,12 @@ class JdbcSink:
 
 
 class VersionedTables:
-    """Tables under ``<root>/<name>/version=<n>``; the highest committed version is current."""
+    """Tables under ``<root>/<name>/version=<n>``; the highest committed version is current.
+
+    A version is committed when Spark's write has finished (its ``_SUCCESS``
+    marker exists). A new version always gets a number above every existing
+    folder, committed or not, so no write ever replaces or deletes files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -88,28 +101,66 @@ class VersionedTables:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, ascending."""
+    def _listed(self, name: str) -> list[tuple[int, bool]]:
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             n = st.getPath().getName()
-            if n.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(n.split("=", 1)[1]))
+            if n.startswith("version="):
+                out.append((int(n.split("=", 1)[1]), fs.exists(st.getPath().suffix("/_SUCCESS"))))
         return sorted(out)
 
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of a table, ascending."""
+        return [v for v, done in self._listed(name) if done]
+
+    def path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/version={version}"
+
     def current(self, name: str) -> DataFrame | None:
         v = self.versions(name)
         if not v:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}/version={v[-1]}")
+        return self.spark.read.parquet(self.path(name, v[-1]))
 
     def commit(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it as read back."""
-        v = self.versions(name)
-        nxt = (v[-1] + 1) if v else 0
-        path = f"{self.root}/{name}/version={nxt}"
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a new version and return it as read back."""
+        listed = self._listed(name)
+        nxt = (listed[-1][0] + 1) if listed else 0
+        path = self.path(name, nxt)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def new_attempt() -> str:
+    """A fresh folder name for one attempt at writing a result."""
+    import uuid
+
+    return f"attempt={uuid.uuid4().hex}"
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """For each ``<key>=<v>`` sub-folder of ``folder``, one committed attempt folder.
+
+    Attempts of the same key hold the same rows (a redone write), so any
+    committed one serves; the first by name is taken.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for part in fs.listStatus(root):
+        if not part.isDirectory() or "=" not in part.getPath().getName():
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(part.getPath())
+            if a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if done:
+            out.append(done[0])
+    return sorted(out)

@@ -19,6 +19,7 @@ from cellwise.plans.cells import dataset_tag
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
 from cellwise.session import state_root
 from cellwise.sources import workbooks as wb
+from cellwise.sources.sinks import VersionedTables, committed_attempts, new_attempt
 from cellwise.sources.tables import CELL_KEY, table_path
 
 # Cell-store partitions: cells of one upload always fall in the same bucket,
@@ -79,7 +80,7 @@ def uploads_per_day(uploads: DataFrame, target: str, checkpoint: str, time_zone:
 
     Counts are windowed by day with no watermark, so a late row updates its
     own day instead of being dropped. The full result, small (days times
-    channels), replaces the target after each batch.
+    channels), is written as a new version of the target after each batch.
     """
     per_day = (
         uploads.dropDuplicates(["upload_id"])
@@ -89,7 +90,7 @@ def uploads_per_day(uploads: DataFrame, target: str, checkpoint: str, time_zone:
     )
 
     def replace(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(target)
+        VersionedTables(df.sparkSession, target).commit("counts", df)
 
     return (
         per_day.writeStream.outputMode("complete")
@@ -107,7 +108,8 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
     recomputes every upload the batch touched from all of that upload's
     cells so far, and records those uploads' contributions under the batch
     id. The report sums, per upload, the contribution of the latest batch
-    that touched it. A replayed batch rewrites the same contributions.
+    that touched it. A replayed batch writes the same contributions as a new
+    attempt; readers take one committed attempt per batch.
     """
     store, contrib = f"{state}/cells", f"{state}/contributions"
 
@@ -133,7 +135,7 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
             *[F.lit(None).cast("string").alias(c) for c in ("dataset_id", "field_id", "check_performed")],
             *[F.lit(0).cast("bigint").alias(c) for c in ("checks", "failed", "passed")],
         )
-        counts.unionByName(markers).write.mode("overwrite").parquet(f"{contrib}/batch={batch_id}")
+        counts.unionByName(markers).write.mode("errorifexists").parquet(f"{contrib}/batch={batch_id}/{new_attempt()}")
         touched.unpersist()
 
     return (
@@ -146,7 +148,8 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The pass/fail report from the latest contribution of every upload."""
-    c = spark.read.parquet(f"{state}/contributions")
+    paths = committed_attempts(spark, f"{state}/contributions")
+    c = spark.read.option("basePath", f"{state}/contributions").parquet(*paths)
     latest = c.groupBy("upload_id").agg(F.max("batch").alias("batch"))
     return (
         c.join(latest, ["upload_id", "batch"])
@@ -192,7 +195,7 @@ def stream_uploads_per_day(spark: SparkSession, base: str, max_files: int | None
     d = _state(spark, base, "uploads_per_day")
     tz = spark.conf.get("spark.sql.session.timeZone")
     run_to_end(uploads_per_day(table_stream(spark, base, "uploads", max_files), f"{d}/table", f"{d}/checkpoint", tz))
-    return spark.read.parquet(f"{d}/table")
+    return VersionedTables(spark, f"{d}/table").current("counts")
 
 
 def stream_validation_counts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:

@@ -68,7 +68,9 @@ def test_uploads_per_day_stream(spark, small_dir, scratch_dir):
     src = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 1).parquet(watched)
     tz = spark.conf.get("spark.sql.session.timeZone")
     streams.run_to_end(streams.uploads_per_day(src, f"{scratch_dir}/out", f"{scratch_dir}/cp", tz))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    from cellwise.sources.sinks import VersionedTables
+
+    got = sorted(tuple(r) for r in VersionedTables(spark, f"{scratch_dir}/out").current("counts").collect())
     want = sorted(
         tuple(r)
         for r in uploads.groupBy(F.to_date(F.to_utc_timestamp("submitted_at", tz)).alias("day"), "channel")
@@ -88,7 +90,7 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
         v.run(cells.where(F.col("loaded_at") <= F.lit(cut)), rs)
     # A run that wrote results but stopped before committing is redone by the next run.
     stray = validate.validate_cells(cells.limit(100), rs).select(*incremental.OUTPUT_COLUMNS)
-    stray.write.mode("overwrite").parquet(f"{scratch_dir}/inc/results/run=2")
+    stray.write.parquet(f"{scratch_dir}/inc/results/run=2/attempt=stopped")
     got = v.run(cells, rs)
     want = validate.validate_workbooks(spark, small_dir).select(*incremental.OUTPUT_COLUMNS)
     assert got.count() == want.count()
