@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellwise.functions.cells import run_id
 from cellwise.operators import cells as ops
 from cellwise.operators import rules
-from cellwise.session import state_root
+from cellwise.session import job_folder
 from cellwise.sources.tables import CELL_KEY, landed_cells, raw_cells, read_table
 
 # The run time the stamp_run job uses unless another is given.
@@ -100,7 +100,7 @@ def dedupe_landed_cells(spark: SparkSession, base: str, root: str | None = None)
     """Write the landed cells without repeated loads as a new table version; return it."""
     from cellwise.sources.sinks import VersionedTables
 
-    store = VersionedTables(spark, root or f"{state_root(spark)}/tables/{dataset_tag(base)}")
+    store = VersionedTables(spark, root or f"{job_folder(spark, base)}/tables")
     return store.commit("landed_cells", raw_cells(spark, base).distinct())
 
 
@@ -135,13 +135,6 @@ def sheets_to_json(spark: SparkSession, base: str) -> DataFrame:
     return ops.sheet_json(landed_cells(spark, base, ["value", "native_type", "error"]))
 
 
-def dataset_tag(base: str) -> str:
-    """A short stable name for a landing folder, used to keep written tables apart."""
-    import hashlib
-
-    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-
-
 def detect_table_regions(spark: SparkSession, base: str) -> DataFrame:
     """Connected blocks of non-blank cells in every landed data sheet."""
     c = ops.data_cells(raw_cells(spark, base, [*CELL_KEY, "value", "error"]))

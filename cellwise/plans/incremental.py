@@ -94,10 +94,9 @@ class IncrementalValidator:
 
 def incremental_validate(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Bring the result table of a landing folder up to date and return it."""
-    from cellwise.plans.cells import dataset_tag
-    from cellwise.session import state_root
+    from cellwise.session import job_folder
     from cellwise.sources.tables import raw_cells
 
-    state = state or f"{state_root(spark)}/incremental/{dataset_tag(base)}"
+    state = state or f"{job_folder(spark, base)}/incremental"
     cells = raw_cells(spark, base, [*CELL_COLUMNS, "loaded_at"])
     return IncrementalValidator(spark, state).run(cells, shared_rule_set(spark, base))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from cellwise.operators import datasets, regions
 from cellwise.operators.sizing import bounded_rows
-from cellwise.plans.cells import dataset_tag
 from cellwise.plans.validate import CELL_COLUMNS, validate_workbooks
-from cellwise.session import state_root
+from cellwise.session import job_folder
 from cellwise.sources.sinks import ParquetSink, VersionedTables
 from cellwise.sources.tables import raw_cells, read_table
 
@@ -78,7 +77,7 @@ def wide_tables(field_cells: DataFrame, targets: list[Target]) -> dict[str, Data
 
 
 def default_sink(spark: SparkSession, base: str) -> ParquetSink:
-    return ParquetSink(f"{state_root(spark)}/tables/{dataset_tag(base)}/published")
+    return ParquetSink(f"{job_folder(spark, base)}/tables/published")
 
 
 def _load(spark: SparkSession, base: str):
@@ -206,7 +205,7 @@ def upsert_published_returns(spark: SparkSession, base: str, store: VersionedTab
     """
     from cellwise.operators.register import current_landed_uploads
 
-    store = store or VersionedTables(spark, f"{state_root(spark)}/tables/{dataset_tag(base)}/merged")
+    store = store or VersionedTables(spark, f"{job_folder(spark, base)}/tables/merged")
     targets, tables = published_tables(spark, base)
     t = _staff_target(targets)
     landed = raw_cells(spark, base, ["upload_id"]).distinct()

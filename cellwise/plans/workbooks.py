@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.plans.cells import dataset_tag
-from cellwise.session import state_root
+from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
 from cellwise.sources.tables import raw_cells, read_table
 
@@ -39,7 +38,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, table: str) -> DataFrame
 
 
 def ingest_workbook_files(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    table = table or f"{state_root(spark)}/tables/{dataset_tag(base)}/ingested_cells"
+    table = table or f"{job_folder(spark, base)}/tables/ingested_cells"
     return ingest_files(spark, _files(spark, base), table)
 
 
@@ -77,7 +76,7 @@ def quarantine_unreadable(spark: SparkSession, base: str, root: str | None = Non
     )
     from cellwise.sources.sinks import VersionedTables
 
-    store = VersionedTables(spark, root or f"{state_root(spark)}/tables/{dataset_tag(base)}")
+    store = VersionedTables(spark, root or f"{job_folder(spark, base)}/tables")
     return store.commit("quarantine", sheets.unionByName(files))
 
 
@@ -123,7 +122,7 @@ def load_csv_staging(spark: SparkSession, base: str, table: str | None = None, r
 
     Returns the lines loaded by this run. Input files are only read.
     """
-    root = f"{state_root(spark)}/tables/{dataset_tag(base)}"
+    root = f"{job_folder(spark, base)}/tables"
     table = table or f"{root}/staff_staging"
     rejects = rejects or f"{root}/staff_staging_rejects"
     files = read_table(spark, base, "workbook_files").where(F.col("path").endswith(".csv"))

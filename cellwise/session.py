@@ -43,3 +43,15 @@ def state_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_state"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, base: str) -> str:
+    """This library's folder, under the shared state folder, for one landing folder.
+
+    Written tables, stream checkpoints and incremental state of jobs over
+    ``base`` live here, apart from other applications and other landing folders.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{state_root(spark)}/cellwise/{tag}"

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.cells import cell_type
 from cellwise.operators import reports
-from cellwise.plans.cells import dataset_tag
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
-from cellwise.session import state_root
+from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
 from cellwise.sources.sinks import VersionedTables, committed_attempts, new_attempt
 from cellwise.sources.tables import CELL_KEY, table_path
@@ -182,7 +181,7 @@ def ingest_files_stream(files: DataFrame, target: str, checkpoint: str) -> Strea
 
 
 def _state(spark: SparkSession, base: str, name: str) -> str:
-    return f"{state_root(spark)}/streams/{dataset_tag(base)}/{name}"
+    return f"{job_folder(spark, base)}/streams/{name}"
 
 
 def stream_land_cells(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
