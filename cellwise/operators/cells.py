@@ -137,24 +137,39 @@ def expand_ranges(ranges: DataFrame) -> DataFrame:
 def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every position of a merged range takes the value and format of its top-left cell.
 
-    Cells must be de-duplicated. Positions of a range with no landed cell
-    are added.
+    ``cells`` may hold repeated loads. Positions of a range with no landed
+    cell are added. Merge positions are far fewer than cells: they are
+    measured and broadcast, so the cell table is shuffled only once, to
+    remove copies; the top-left lookups and the search for positions without
+    a cell run on the raw scan and de-duplicate only their few matches.
     """
-    owned = expand_ranges(ranges)
-    tl = cells.select(
-        "upload_id", "sheet_name",
-        F.col("row_id").alias("top_row"), F.col("column_id").alias("left_col"),
-        F.col("value").alias("_tv"), F.col("native_type").alias("_tn"), F.col("number_format").alias("_tf"),
+    owned = measured_broadcast(expand_ranges(ranges))
+    corners = owned.select(
+        "upload_id", "sheet_name", F.col("top_row").alias("row_id"), F.col("left_col").alias("column_id")
+    ).distinct()
+    tl = (
+        cells.join(F.broadcast(corners), list(CELL_KEY), "left_semi")
+        .select(
+            "upload_id", "sheet_name",
+            F.col("row_id").alias("top_row"), F.col("column_id").alias("left_col"),
+            F.col("value").alias("_tv"), F.col("native_type").alias("_tn"), F.col("number_format").alias("_tf"),
+        )
+        .distinct()
     )
-    filled = owned.join(tl, ["upload_id", "sheet_name", "top_row", "left_col"], "left")
-    j = cells.join(filled, list(CELL_KEY), "full_outer")
+    filled = measured_broadcast(owned.join(tl, ["upload_id", "sheet_name", "top_row", "left_col"], "left"))
+    landed = cells.select(*CELL_KEY, "value", "native_type", "number_format").distinct()
     inside = F.col("top_row").isNotNull()
-    return j.select(
+    merged = landed.join(filled, list(CELL_KEY), "left").select(
         *CELL_KEY,
         F.when(inside, F.col("_tv")).otherwise(F.col("value")).alias("value"),
         F.when(inside, F.col("_tn")).otherwise(F.col("native_type")).alias("native_type"),
         F.when(inside, F.col("_tf")).otherwise(F.col("number_format")).alias("number_format"),
     )
+    present = cells.select(*CELL_KEY).join(F.broadcast(owned.select(*CELL_KEY)), list(CELL_KEY), "left_semi")
+    missing = filled.join(present.distinct(), list(CELL_KEY), "left_anti").select(
+        *CELL_KEY, F.col("_tv").alias("value"), F.col("_tn").alias("native_type"), F.col("_tf").alias("number_format")
+    )
+    return merged.unionByName(missing)
 
 
 def _key_at_most(cols: Sequence[str], bound: Sequence) -> Column:

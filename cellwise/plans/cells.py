@@ -56,7 +56,7 @@ def mark_failed_sheets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fill_merged_cells(spark: SparkSession, base: str) -> DataFrame:
-    c = landed_cells(spark, base, ["value", "native_type", "number_format"])
+    c = raw_cells(spark, base, [*CELL_KEY, "value", "native_type", "number_format"])
     return ops.fill_merged_cells(c, read_table(spark, base, "merged_ranges"))
 
 

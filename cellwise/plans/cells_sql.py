@@ -159,3 +159,31 @@ SELECT n.upload_id, n.column_id, n.keyword,
 FROM names n LEFT JOIN pl p ON p.upload_id = n.upload_id AND p.column_id = n.column_id AND p.row_id > 1
 GROUP BY ALL
 """
+
+FILL_MERGED_CELLS_SQL = """
+WITH c AS (SELECT DISTINCT upload_id, sheet_name, row_id, column_id, value, native_type, number_format FROM sheet_cells),
+r AS (SELECT DISTINCT * FROM merged_ranges),
+pos AS (
+  SELECT r.upload_id, r.sheet_name, r.min_row, r.min_col, t.rr AS row_id, CAST(u.cc AS INT) AS column_id
+  FROM r, range(r.min_row, r.max_row + 1) t(rr), range(r.min_col, r.max_col + 1) u(cc)
+),
+own AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, sheet_name, row_id, column_id
+                                             ORDER BY min_row, min_col) AS rn FROM pos) WHERE rn = 1
+),
+filled AS (
+  SELECT o.upload_id, o.sheet_name, o.row_id, o.column_id, t.value, t.native_type, t.number_format
+  FROM own o LEFT JOIN c t
+    ON t.upload_id = o.upload_id AND t.sheet_name = o.sheet_name AND t.row_id = o.min_row AND t.column_id = o.min_col
+)
+SELECT c.upload_id, c.sheet_name, c.row_id, c.column_id,
+       CASE WHEN f.row_id IS NOT NULL THEN f.value ELSE c.value END,
+       CASE WHEN f.row_id IS NOT NULL THEN f.native_type ELSE c.native_type END,
+       CASE WHEN f.row_id IS NOT NULL THEN f.number_format ELSE c.number_format END
+FROM c LEFT JOIN filled f
+  ON f.upload_id = c.upload_id AND f.sheet_name = c.sheet_name AND f.row_id = c.row_id AND f.column_id = c.column_id
+UNION ALL
+SELECT f.* FROM filled f
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.upload_id = f.upload_id AND c.sheet_name = f.sheet_name
+                                    AND c.row_id = f.row_id AND c.column_id = f.column_id)
+"""

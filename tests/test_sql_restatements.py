@@ -63,6 +63,7 @@ CASES = {
     "format_scientific": (cells.format_scientific, cells_sql.FORMAT_SCIENTIFIC_SQL),
     "cells_to_table": (cells.cells_to_table, cells_sql.CELLS_TO_TABLE_SQL),
     "build_picklists": (cells.build_picklists, cells_sql.BUILD_PICKLISTS_SQL),
+    "fill_merged_cells": (cells.fill_merged_cells, cells_sql.FILL_MERGED_CELLS_SQL),
 }
 
 
