@@ -308,13 +308,15 @@ def table_to_cells(df: DataFrame, order: str, session_time_zone: str) -> DataFra
     )
 
 
-def sheet_json(cells: DataFrame) -> DataFrame:
+def sheet_json(cells: DataFrame, lines: bool = False) -> DataFrame:
     """One JSON array per sheet: one object per row keyed by 0-based column number.
 
     Numbers stay numbers (floats rounded to 10 decimals), booleans become
     true/false, date-times ISO text with milliseconds, blanks null. Objects
     are built per row in parallel; only the final array of a sheet is
-    assembled in one task.
+    assembled in one task. With ``lines`` the per-row objects are returned
+    instead (``upload_id, sheet_name, row_id, json``), the form to use for
+    sheets too large to hold as one value.
     """
     nt, v = F.col("native_type"), F.col("value")
     num = fn.value_number(v)
@@ -332,6 +334,8 @@ def sheet_json(cells: DataFrame) -> DataFrame:
     rows = cells.where(F.col("error").isNull()).groupBy("upload_id", "sheet_name", "row_id").agg(
         F.concat(F.lit("{"), F.array_join(F.collect_list(entry), ","), F.lit("}")).alias("obj")
     )
+    if lines:
+        return rows.select("upload_id", "sheet_name", "row_id", F.col("obj").alias("json"))
     return rows.groupBy("upload_id", "sheet_name").agg(
         F.array_sort(F.collect_list(F.struct("row_id", "obj"))).alias("_rows")
     ).select(

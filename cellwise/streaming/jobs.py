@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.cells import cell_type
 from cellwise.operators import reports
+from cellwise.operators.sizing import measured_broadcast
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
@@ -125,7 +126,7 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
         scope = (
             spark.read.parquet(store)
             .where(F.col("bucket").isin(buckets))
-            .join(touched.select("upload_id"), "upload_id", "left_semi")
+            .join(measured_broadcast(touched.select("upload_id")), "upload_id", "left_semi")
             .select(*CELL_COLUMNS)
         )
         counts = reports.summarize_results(validate_cells(scope, rule_set))

@@ -152,3 +152,12 @@ def test_regions_match_union_find(spark, small_dir):
                   max(c[2] for c in cs), max(c[3] for c in cs), len(cs)))
     got = {tuple(r) for r in jobs.detect_table_regions(spark, small_dir).collect()}
     assert got == want
+
+
+def test_sheets_to_json_lines(spark):
+    cells = spark.createDataFrame(
+        [(1, "S", 1, 1, "1", "int", None), (1, "S", 2, 1, "x", "str", None), (1, "S", 0, 0, None, None, "bad")],
+        "upload_id long, sheet_name string, row_id long, column_id int, value string, native_type string, error string",
+    )
+    got = sorted((r["row_id"], json.loads(r["json"])) for r in ops.sheet_json(cells, lines=True).collect())
+    assert got == [(1, {"0": 1}), (2, {"0": "x"})]
