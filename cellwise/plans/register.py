@@ -43,3 +43,44 @@ def picklist_drift(spark: SparkSession, base: str) -> DataFrame:
     embedded = rules.picklists_from_cells(pl)
     shared = read_table(spark, base, "picklist_values").where(F.col("value").isNotNull())
     return register.picklist_drift(embedded, shared)
+
+
+def return_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """One row per landed upload: the outcome a submitter is sent back.
+
+    Checks run and failed (with the failure rate), datasets whose anchors
+    are missing, repeated or out of order, and sheets that could not be
+    read. Every part is first reduced to one row per upload, so the final
+    joins are between small per-upload tables.
+    """
+    from cellwise.operators import cells as cell_ops
+    from cellwise.plans import locate
+    from cellwise.plans.validate import validate_workbooks
+
+    checks = validate_workbooks(spark, base).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(F.col("result") == 0).alias("failed")
+    )
+    problems = locate.anchor_problems(spark, base).groupBy("upload_id").agg(
+        F.count_if(F.col("problem") != "ok").alias("anchor_problems")
+    )
+    unreadable = (
+        cell_ops.mark_failed_sheets(raw_cells(spark, base, [*CELL_KEY, "error"]))
+        .groupBy("upload_id")
+        .agg(F.count_distinct("sheet_name").alias("unreadable_sheets"))
+    )
+    landed = raw_cells(spark, base, ["upload_id"]).distinct()
+    uploads = read_table(spark, base, "uploads").select("upload_id", "submitter_id", "period")
+    j = (
+        landed.join(uploads, "upload_id", "left")
+        .join(checks, "upload_id", "left")
+        .join(problems, "upload_id", "left")
+        .join(unreadable, "upload_id", "left")
+    )
+    return j.select(
+        "upload_id", "submitter_id", "period",
+        F.coalesce("checks", F.lit(0)).cast("bigint").alias("checks"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        (F.col("failed") / F.col("checks")).alias("failure_rate"),
+        F.coalesce("anchor_problems", F.lit(0)).cast("bigint").alias("anchor_problems"),
+        F.coalesce("unreadable_sheets", F.lit(0)).cast("bigint").alias("unreadable_sheets"),
+    )

@@ -68,3 +68,22 @@ SELECT upload_id, list_name, value, 'shared_only' FROM (SELECT * FROM shr EXCEPT
 """
 
 SUBMISSION_COMPLETENESS_SQL = RESULTS_CTE + SUBMISSION_COMPLETENESS_SQL_TAIL
+
+RETURN_SCORECARD_SQL = RESULTS_CTE + """, base AS (
+  SELECT DISTINCT s.upload_id, d.dataset_id FROM (SELECT DISTINCT upload_id, sheet_name FROM sheet_cells) s
+  JOIN (SELECT DISTINCT dataset_id, sheet_name FROM field_specs) d ON d.sheet_name = s.sheet_name
+), sc AS (SELECT upload_id, dataset_id, count(*) AS n, min(anchor_row) AS r FROM start_hits GROUP BY ALL),
+ec AS (SELECT upload_id, dataset_id, count(*) AS n, min(end_row) AS r FROM end_hits GROUP BY ALL),
+probs AS (
+  SELECT b.upload_id,
+         count(*) FILTER (WHERE coalesce(sc.n, 0) <> 1 OR coalesce(ec.n, 0) > 1 OR (ec.n = 1 AND ec.r <= sc.r)) AS n
+  FROM base b LEFT JOIN sc USING (upload_id, dataset_id) LEFT JOIN ec USING (upload_id, dataset_id) GROUP BY ALL
+),
+bad AS (SELECT upload_id, count(DISTINCT sheet_name) AS n FROM sheet_cells WHERE error IS NOT NULL GROUP BY ALL),
+chk AS (SELECT upload_id, count(*) AS checks, count(*) FILTER (WHERE result = 0) AS failed FROM results GROUP BY ALL),
+landed AS (SELECT DISTINCT upload_id FROM sheet_cells)
+SELECT l.upload_id, u.submitter_id, u.period, coalesce(chk.checks, 0), coalesce(chk.failed, 0),
+       chk.failed / chk.checks, coalesce(probs.n, 0), coalesce(bad.n, 0)
+FROM landed l LEFT JOIN uploads u USING (upload_id) LEFT JOIN chk USING (upload_id)
+LEFT JOIN probs USING (upload_id) LEFT JOIN bad USING (upload_id)
+"""

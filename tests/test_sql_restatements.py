@@ -64,6 +64,7 @@ CASES = {
     "cells_to_table": (cells.cells_to_table, cells_sql.CELLS_TO_TABLE_SQL),
     "build_picklists": (cells.build_picklists, cells_sql.BUILD_PICKLISTS_SQL),
     "fill_merged_cells": (cells.fill_merged_cells, cells_sql.FILL_MERGED_CELLS_SQL),
+    "return_scorecard": (register.return_scorecard, register_sql.RETURN_SCORECARD_SQL),
 }
 
 
