@@ -72,3 +72,18 @@ def sheet_list(files: DataFrame) -> DataFrame:
 
 def readability(files: DataFrame) -> DataFrame:
     return decode(files, "probe")
+
+
+def read_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Dense cells of every workbook under ``path``; unreadable files give one marker row."""
+    return dense_cells(read_landing_folder(spark, path, glob))
+
+
+def read_typed_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Typed non-blank cells of every readable workbook under ``path``."""
+    return typed_cells(read_landing_folder(spark, path, glob))
+
+
+def list_sheets(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Sheets of every readable workbook under ``path``, in workbook order."""
+    return sheet_list(read_landing_folder(spark, path, glob))
