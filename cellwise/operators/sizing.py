@@ -10,16 +10,41 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows of a side small enough to ship to every executor. Configuration tables
 # hold tens of rows; anchor maps hold one row per upload, field and anchor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Estimated bytes of a side small enough to ship to every executor.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-def measured_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist ``df``, count it, and mark it for broadcast if it is small enough."""
+
+def _row_bytes(schema: T.StructType) -> int:
+    """A rough in-memory width of one row: fixed types by size, text and lists by allowance."""
+    size = 0
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            size += 48
+        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+            size += 128
+        else:
+            size += 8
+    return size + 16
+
+
+def measured_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Persist ``df``, count it, and mark it for broadcast if it is small enough.
+
+    Small enough means at most ``max_rows`` rows and an estimated size of at
+    most ``max_bytes``; otherwise the caller's join stays a shuffle join.
+    """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    n = df.count()
+    if n <= max_rows and n * _row_bytes(df.schema) <= max_bytes:
         return F.broadcast(df)
     return df
 
