@@ -14,8 +14,8 @@ CELL_SCHEMA = (
 
 LOADED = datetime(2026, 1, 1, 9, 0, 0)
 
-# (row, column) -> (value, native_type) of a 13 x 4 sheet named Survey.
-SURVEY = {
+# (row, column) -> (value, native_type) of a 13 x 4 sheet named Annual.
+HAND_SHEET = {
     (1, 1): ("Annual return", "str"),
     (3, 2): ("Age table", "str"),
     (4, 2): ("Name", "str"), (4, 3): ("Age", "str"), (4, 4): ("Joined", "str"),
@@ -30,7 +30,7 @@ SURVEY = {
 }
 
 
-def dense_rows(grid, upload_id=1, sheet="Survey", rows=13, cols=4, loaded=LOADED):
+def dense_rows(grid, upload_id=1, sheet="Annual", rows=13, cols=4, loaded=LOADED):
     out = []
     for r in range(1, rows + 1):
         for c in range(1, cols + 1):
@@ -39,16 +39,16 @@ def dense_rows(grid, upload_id=1, sheet="Survey", rows=13, cols=4, loaded=LOADED
     return out
 
 
-def survey_cells(spark, upload_id=1):
-    return spark.createDataFrame(dense_rows(SURVEY, upload_id), CELL_SCHEMA)
+def hand_cells(spark, upload_id=1):
+    return spark.createDataFrame(dense_rows(HAND_SHEET, upload_id), CELL_SCHEMA)
 
 
 FIELD_SPECS = [
-    ("Ages", "Survey", "Name", "Age table", "Team table", 2, 0, 1),
-    ("Ages", "Survey", "Age", "Age table", "Team table", 2, 1, 2),
-    ("Ages", "Survey", "Joined", "Age table", "Team table", 2, 2, 3),
-    ("Teams", "Survey", "Name", "Team table", None, 2, 0, 1),
-    ("Teams", "Survey", "Team", "Team table", None, 2, 1, 2),
+    ("Ages", "Annual", "Name", "Age table", "Team table", 2, 0, 1),
+    ("Ages", "Annual", "Age", "Age table", "Team table", 2, 1, 2),
+    ("Ages", "Annual", "Joined", "Age table", "Team table", 2, 2, 3),
+    ("Teams", "Annual", "Name", "Team table", None, 2, 0, 1),
+    ("Teams", "Annual", "Team", "Team table", None, 2, 1, 2),
 ]
 FIELD_SPEC_SCHEMA = (
     "dataset_id string, sheet_name string, field_id string, start_text string, end_text string, "
@@ -83,8 +83,8 @@ PICKLISTS = [
 ]
 PICKLIST_SCHEMA = "list_name string, position int, value string"
 
-# The pass/fail report of the Survey sheet, worked out by hand.
-SURVEY_REPORT = {
+# The pass/fail report of the Annual sheet, worked out by hand.
+HAND_REPORT = {
     ("Ages", "Age", "Null"): (1, 3),
     ("Ages", "Age", "Number"): (3, 1),
     ("Ages", "Joined", "Date"): (2, 2),

@@ -13,7 +13,7 @@ from oracle import assert_same, duck
 
 
 def test_preview_skips_copies(spark):
-    cells = fixtures.survey_cells(spark)
+    cells = fixtures.hand_cells(spark)
     twice = cells.unionByName(cells).select("upload_id", "sheet_name", "row_id", "column_id", "value")
     got = ops.preview(twice, ["upload_id", "sheet_name", "row_id", "column_id"], 5).collect()
     assert [(r["row_id"], r["column_id"]) for r in got] == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
@@ -29,7 +29,7 @@ def test_fill_merged_cells_brute_force(spark):
     grid = {(1, 1): ("x", "str"), (2, 2): ("y", "str"), (3, 3): ("z", "str")}
     cells = spark.createDataFrame(fixtures.dense_rows(grid, rows=3, cols=3), fixtures.CELL_SCHEMA)
     ranges = spark.createDataFrame(
-        [(1, "Survey", 1, 1, 2, 2), (1, "Survey", 2, 2, 4, 3), (1, "Survey", 1, 1, 2, 2)],
+        [(1, "Annual", 1, 1, 2, 2), (1, "Annual", 2, 2, 4, 3), (1, "Annual", 1, 1, 2, 2)],
         "upload_id long, sheet_name string, min_row long, min_col int, max_row long, max_col int",
     )
     got = {(r["row_id"], r["column_id"]): r["value"] for r in ops.fill_merged_cells(cells, ranges).collect()}

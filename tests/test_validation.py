@@ -18,29 +18,29 @@ def _report(df):
     }
 
 
-def test_survey_sheet_by_hand(spark):
-    cells = fixtures.survey_cells(spark)
+def test_hand_checked_sheet(spark):
+    cells = fixtures.hand_cells(spark)
     assert cells.count() == 52
     assert cells.where(F.col("value").isNotNull()).count() == 21
     rs = fixtures.rule_set(spark)
     assert validate.field_cells(cells, rs.field_specs).count() == 18
     results = validate.validate_cells(cells, rs)
     assert results.count() == 32
-    assert _report(results) == fixtures.SURVEY_REPORT
+    assert _report(results) == fixtures.HAND_REPORT
 
 
 def test_repeated_loads_count_once(spark):
-    cells = fixtures.survey_cells(spark)
+    cells = fixtures.hand_cells(spark)
     twice = cells.unionByName(cells)
     rs = fixtures.rule_set(spark)
-    assert _report(validate.validate_cells(twice, rs)) == fixtures.SURVEY_REPORT
+    assert _report(validate.validate_cells(twice, rs)) == fixtures.HAND_REPORT
 
 
 def test_uploads_are_independent(spark):
     rs = fixtures.rule_set(spark)
-    one = fixtures.survey_cells(spark, 1)
+    one = fixtures.hand_cells(spark, 1)
     # A second upload with the same sheet moved down by five rows.
-    moved = fixtures.dense_rows({(r + 5, c): v for (r, c), v in fixtures.SURVEY.items()}, upload_id=2, rows=18)
+    moved = fixtures.dense_rows({(r + 5, c): v for (r, c), v in fixtures.HAND_SHEET.items()}, upload_id=2, rows=18)
     two = spark.createDataFrame(moved, fixtures.CELL_SCHEMA)
     both = validate.validate_cells(one.unionByName(two), rs)
     per_upload = both.groupBy("upload_id").count().collect()
@@ -51,7 +51,7 @@ def test_uploads_are_independent(spark):
 
 
 def test_open_ended_switch(spark):
-    cells = fixtures.survey_cells(spark)
+    cells = fixtures.hand_cells(spark)
     specs = spark.createDataFrame(fixtures.FIELD_SPECS, fixtures.FIELD_SPEC_SCHEMA)
     closed = validate.field_cells(cells, specs, open_ended=False)
     assert closed.where("dataset_id = 'Teams'").count() == 0
@@ -59,7 +59,7 @@ def test_open_ended_switch(spark):
 
 
 def test_repeated_and_missing_anchor(spark):
-    grid = dict(fixtures.SURVEY)
+    grid = dict(fixtures.HAND_SHEET)
     grid[(1, 1)] = ("Age table", "str")  # a second start anchor above the real one
     cells = spark.createDataFrame(fixtures.dense_rows(grid), fixtures.CELL_SCHEMA)
     specs = spark.createDataFrame(fixtures.FIELD_SPECS, fixtures.FIELD_SPEC_SCHEMA)
@@ -72,7 +72,7 @@ def test_repeated_and_missing_anchor(spark):
 
 
 def test_end_above_start_gives_nothing(spark):
-    grid = dict(fixtures.SURVEY)
+    grid = dict(fixtures.HAND_SHEET)
     grid[(2, 2)] = ("Team table", "str")  # an end anchor above the start
     del grid[(9, 2)]
     cells = spark.createDataFrame(fixtures.dense_rows(grid), fixtures.CELL_SCHEMA)
