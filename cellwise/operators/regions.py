@@ -13,6 +13,7 @@ splits when one tall sheet dominates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,14 @@ def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame
         s,
         cond & (F.col("c.sheet_name") == F.col("s.sheet_name")) & (F.col("c.value") == F.col(f"s.{text_col}")),
     )
+    kind = [F.col("s.kind").alias("kind")] if "kind" in specs.columns else []
     return hits.select(
         F.col("c.upload_id").alias("upload_id"),
         F.col("s.dataset_id").alias("dataset_id"),
         F.col("c.sheet_name").alias("sheet_name"),
         F.col("c.row_id").alias("row"),
         F.col("c.column_id").alias("column"),
+        *kind,
     ).distinct()
 
 
@@ -103,6 +106,34 @@ def find_end_anchors(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
     )
 
 
+def find_anchors(cells: DataFrame, field_specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Start and end anchors from one pass over the cells.
+
+    Start and end texts are matched in the same scan and join; the matches
+    are de-duplicated once, kept, and split by kind.
+    """
+    scope = _scope(field_specs)
+    start = field_specs.where(F.col("start_text").isNotNull() & (F.col("start_text") != "")).select(
+        *scope, "dataset_id", "sheet_name", F.col("start_text").alias("text"), F.lit("start").alias("kind")
+    )
+    end = field_specs.where(F.col("end_text").isNotNull() & (F.col("end_text") != "")).select(
+        *scope, "dataset_id", "sheet_name", F.col("end_text").alias("text"), F.lit("end").alias("kind")
+    )
+    # The matches are few; keeping them once stops the kind filter from being
+    # pushed below the de-duplication into two separate scans.
+    hits = _anchor_hits(cells, start.unionByName(end).distinct(), "text").persist(StorageLevel.MEMORY_AND_DISK)
+    per_dataset = Window.partitionBy("upload_id", "dataset_id")
+    starts = hits.where(F.col("kind") == "start").select(
+        "upload_id", "dataset_id", "sheet_name",
+        F.col("row").alias("anchor_row"), F.col("column").alias("anchor_column"),
+        F.count(F.lit(1)).over(per_dataset).alias("match_count"),
+    )
+    ends = hits.where(F.col("kind") == "end").select(
+        "upload_id", "dataset_id", "sheet_name", F.col("row").alias("end_row"), F.col("column").alias("end_column")
+    )
+    return starts, ends
+
+
 def pair_anchors(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """Each start anchor with every end anchor of its upload and dataset.
 

@@ -51,8 +51,7 @@ def targets_of(publish_targets: DataFrame, data_map: DataFrame) -> list[Target]:
 
 def publish_field_cells(cells: DataFrame, field_specs: DataFrame, data_map: DataFrame, open_ended: bool = True) -> DataFrame:
     """Extracted cells of every data map field, located by the field specs' anchors."""
-    starts = regions.find_start_anchors(cells, field_specs)
-    ends = regions.find_end_anchors(cells, field_specs)
+    starts, ends = regions.find_anchors(cells, field_specs)
     pairs = regions.pair_anchors(starts, ends)
     fields = data_map.select("dataset_id", "sheet_name", "field_id", "row_offset", "column_offset")
     bounded_rows(fields, CONFIG_MAX_ROWS, "data map")

@@ -69,8 +69,7 @@ def shared_rule_set(spark: SparkSession, base: str) -> RuleSet:
 
 def field_cells(cells: DataFrame, field_specs: DataFrame, open_ended: bool = True) -> DataFrame:
     """Extracted cells of every anchored field, copies removed."""
-    starts = regions.find_start_anchors(cells, field_specs)
-    ends = regions.find_end_anchors(cells, field_specs)
+    starts, ends = regions.find_anchors(cells, field_specs)
     pairs = regions.pair_anchors(starts, ends)
     fmap = anchored_field_map(field_specs, pairs)
     return regions.extract_field_cells(declared_sheets(cells, field_specs), fmap, open_ended=open_ended)
