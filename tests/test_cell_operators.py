@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -161,3 +162,29 @@ def test_sheets_to_json_lines(spark):
     )
     got = sorted((r["row_id"], json.loads(r["json"])) for r in ops.sheet_json(cells, lines=True).collect())
     assert got == [(1, {"0": 1}), (2, {"0": "x"})]
+
+
+def test_sheets_to_json_matches_python(spark, small_dir):
+    rows = duck(small_dir).execute(
+        """SELECT DISTINCT upload_id, sheet_name, row_id, column_id, value, native_type FROM sheet_cells
+           WHERE error IS NULL"""
+    ).fetchall()
+    want: dict = {}
+    for u, s, r, c, v, t in rows:
+        if v is None:
+            item = None
+        elif t == "int":
+            item = int(v)
+        elif t == "float":
+            item = round(float(v), 10)
+        elif t == "bool":
+            item = v == "True"
+        elif t == "datetime":
+            d = datetime.fromisoformat(v)
+            item = d.strftime("%Y-%m-%dT%H:%M:%S.") + f"{d.microsecond // 1000:03d}"
+        else:
+            item = v
+        want.setdefault((u, s), {}).setdefault(r, {})[str(c - 1)] = item
+    expected = {k: [rowmap[r] for r in sorted(rowmap)] for k, rowmap in want.items()}
+    got = {(r["upload_id"], r["sheet_name"]): json.loads(r["json"]) for r in jobs.sheets_to_json(spark, small_dir).collect()}
+    assert got == expected

@@ -113,3 +113,37 @@ def test_numbering_ignores_partitioning(spark, small_dir):
     a = reports.number_results(res, block_rows=7)
     b = reports.number_results(res.repartition(3), block_rows=1000)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def _config_sheet(name, table, upload_id=1):
+    """Cells of a configuration sheet whose first row holds the column names."""
+    out = {}
+    for r, row in enumerate(table, start=1):
+        for c, v in enumerate(row, start=1):
+            if v is not None:
+                out[(r, c)] = (str(v), "str")
+    rows = len(table)
+    cols = max(len(row) for row in table)
+    return fixtures.dense_rows(out, upload_id=upload_id, sheet=name, rows=rows, cols=cols)
+
+
+def test_embedded_configuration_matches_shared(spark):
+    from cellwise.plans import embedded
+
+    dataset = [["DataSetID", "SheetName", "FieldID", "ReferenceTextStart", "ReferenceTextEnd",
+                "RowFromReferenceText", "ColumnFromReferenceText", "FieldPosition"]]
+    dataset += [list(r) for r in fixtures.FIELD_SPECS]
+    rules = [["RuleID", "DataSetID", "FieldID", "Type", "Null", "Lookup"]]
+    rules += [[r[0], r[1], r[2], r[3], r[4], r[5]] for r in fixtures.RULES]
+    palette = [["KeyWord", "CheckPerformed", "PythonFormula", "SqlFormula"]] + [list(p) for p in fixtures.PALETTE]
+    picklist = [["Colours", "Sizes"], ["Red", "S"], ["Green", "L"], ["Blue", None]]
+    rows = fixtures.dense_rows(fixtures.HAND_SHEET)
+    for name, table in (("DataSet", dataset), ("Rules", rules), ("Palette", palette), ("PickList", picklist)):
+        rows += _config_sheet(name, table)
+    cells = spark.createDataFrame(rows, fixtures.CELL_SCHEMA).select(*validate.CELL_COLUMNS)
+    config = cells.where(F.col("sheet_name").isin("DataSet", "Rules", "Palette", "PickList")).select(
+        "upload_id", "sheet_name", "row_id", "column_id", "value"
+    )
+    rs = embedded.embedded_rule_set(config)
+    got = validate.validate_cells(cells, rs)
+    assert _report(got) == fixtures.HAND_REPORT
