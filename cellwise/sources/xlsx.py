@@ -44,7 +44,7 @@ EPOCH_1904 = datetime(1904, 1, 1)
 MAX_DATE = datetime(9999, 12, 31, 23, 59, 59)
 
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]')
 
 DENSE_SCHEMA = pa.schema(
     [
@@ -83,7 +83,7 @@ def parse_ref(ref: str) -> tuple[int, int]:
 
 
 def is_date_format(code: str | None) -> bool:
-    """A format is a date format if d, m or y appear outside quotes, brackets and escapes."""
+    """A format is a date format if d, m or y appear outside quoted and bracketed parts."""
     if not code:
         return False
     return re.search("[dmy]", _LITERALS.sub("", code).lower()) is not None
