@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY = ("upload_id", "sheet_name", "row_id")
@@ -100,13 +100,18 @@ def duplicate_records(staff: DataFrame, key: str = "StaffRef") -> DataFrame:
 
 
 def first_record_per_key(records: DataFrame, key: str) -> DataFrame:
-    """For each upload and non-null key, the record on the smallest row."""
-    w = Window.partitionBy("upload_id", key).orderBy("row_id")
+    """For each upload and non-null key, the record on the smallest row.
+
+    An aggregation (combined on the map side), so a key repeated on many
+    rows of one tall sheet never gathers its rows in one task.
+    """
+    others = [c for c in records.columns if c not in ("upload_id", key)]
+    first = F.min_by(F.struct(*others), F.col("row_id")).alias("_first")
     return (
         records.where(F.col(key).isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .groupBy("upload_id", key)
+        .agg(first)
+        .select("upload_id", key, *[F.col(f"_first.{c}").alias(c) for c in others])
     )
 
 
