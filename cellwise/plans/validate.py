@@ -124,12 +124,40 @@ def validate_cells(cells: DataFrame, rule_set: RuleSet) -> DataFrame:
     return checks.evaluate_checks(planned, rule_set.predicates).select(*RESULT_COLUMNS)
 
 
-def validate_workbooks(spark: SparkSession, base: str) -> DataFrame:
-    """Validate every landed workbook under ``base`` against the shared rules."""
+def compute_results(spark: SparkSession, base: str) -> DataFrame:
+    """The per-cell results of every landed workbook, as a plan (nothing written)."""
     cells = raw_cells(spark, base, CELL_COLUMNS)
     return validate_cells(cells, shared_rule_set(spark, base))
 
 
+# Tables the per-cell results depend on; their files fingerprint a result table.
+RESULT_INPUTS = ("sheet_cells", "field_specs", "rule_matrix", "palette", "picklist_values")
+
+# Changes whenever the way results are computed changes, so older tables are not reused.
+RESULT_LAYOUT = "results-1"
+
+
+def validate_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Validate every landed workbook against the shared rules; write and return the results.
+
+    The per-cell result table and the pass/fail report are written under the
+    job folder, keyed by a fingerprint of the input files, and the result
+    table is returned as written. A later call over unchanged inputs reads
+    the written table instead of validating again; reports derive from it.
+    """
+    from cellwise.session import job_folder
+    from cellwise.sources.sinks import VersionedTables
+    from cellwise.sources.tables import files_fingerprint
+
+    key = files_fingerprint(spark, base, RESULT_INPUTS, RESULT_LAYOUT)
+    store = VersionedTables(spark, f"{job_folder(spark, base)}/validation")
+    written = store.current(f"results/{key}")
+    if written is None:
+        written = store.commit_once(f"results/{key}", compute_results(spark, base))
+        store.commit_once(f"report/{key}", reports.validation_report(written))
+    return written
+
+
 def _results(spark: SparkSession, base: str) -> DataFrame:
     return validate_workbooks(spark, base)
 

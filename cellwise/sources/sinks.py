@@ -125,6 +125,19 @@ class VersionedTables:
             return None
         return self.spark.read.parquet(self.path(name, v[-1]))
 
+    def commit_once(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the first version unless one is committed; return the current version.
+
+        When two jobs race, the one whose write fails reads the other's.
+        """
+        try:
+            return self.commit(name, df)
+        except Exception:
+            current = self.current(name)
+            if current is None:
+                raise
+            return current
+
     def commit(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version and return it as read back."""
         listed = self._listed(name)

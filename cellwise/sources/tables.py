@@ -48,3 +48,20 @@ def landed_cells(spark: SparkSession, base: str, columns: Sequence[str] | None =
     if cols:
         cols = list(dict.fromkeys(list(CELL_KEY) + cols))
     return dedupe_cells(raw_cells(spark, base, cols))
+
+
+def files_fingerprint(spark: SparkSession, base: str, names: Sequence[str], salt: str = "") -> str:
+    """A short digest of the sizes and modification times of the named tables' files."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [salt]
+    for name in names:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        fs = p.getFileSystem(conf)
+        st = fs.getFileStatus(p)
+        entries = fs.listStatus(p) if st.isDirectory() else [st]
+        for e in sorted(entries, key=lambda x: x.getPath().toString()):
+            parts.append(f"{e.getPath().toString()}|{e.getLen()}|{e.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]

@@ -30,7 +30,7 @@ def test_shuffle_fallback_gives_same_results(spark, small_dir, monkeypatch):
     from cellwise.operators import checks, regions, reports, sizing
     from cellwise.plans import validate
 
-    base = validate.validate_workbooks(spark, small_dir)
+    base = validate.compute_results(spark, small_dir)
     want = sorted(base.collect())
     numbered_want = sorted(reports.number_results(base).collect())
 
@@ -43,7 +43,7 @@ def test_shuffle_fallback_gives_same_results(spark, small_dir, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        res = validate.validate_workbooks(spark, small_dir)
+        res = validate.compute_results(spark, small_dir)
         assert sorted(res.collect()) == want
         assert sorted(reports.number_results(res).collect()) == numbered_want
     finally:

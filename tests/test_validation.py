@@ -102,6 +102,7 @@ def test_report_sums_over_a_split(spark, small_dir):
 def test_validate_matches_sql(spark, folder, request):
     base = request.getfixturevalue(folder)
     con = duck(base)
+    assert_same(validate.compute_results(spark, base), con, validate_sql.VALIDATE_WORKBOOKS_SQL)
     res = validate.validate_workbooks(spark, base)
     assert_same(res, con, validate_sql.VALIDATE_WORKBOOKS_SQL)
     assert_same(reports.number_results(res), con, validate_sql.NUMBER_RESULTS_SQL)
@@ -147,3 +148,10 @@ def test_embedded_configuration_matches_shared(spark):
     rs = embedded.embedded_rule_set(config)
     got = validate.validate_cells(cells, rs)
     assert _report(got) == fixtures.HAND_REPORT
+
+
+def test_results_are_written_once(spark, small_dir):
+    first = validate.validate_workbooks(spark, small_dir)
+    second = validate.validate_workbooks(spark, small_dir)
+    assert first.inputFiles() == second.inputFiles()
+    assert sorted(first.collect()) == sorted(validate.compute_results(spark, small_dir).collect())
