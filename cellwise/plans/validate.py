@@ -162,11 +162,15 @@ def _results(spark: SparkSession, base: str) -> DataFrame:
     return validate_workbooks(spark, base)
 
 
+def _with_rules(spark: SparkSession, base: str, results: DataFrame) -> DataFrame:
+    """Results with their rule's formula and allowed list (a broadcast join to configuration)."""
+    rules_table = shared_rule_set(spark, base).checks.select("rule_id", "rule_type", "formula", "allowed")
+    return results.join(F.broadcast(rules_table), ["rule_id", "rule_type"])
+
+
 def planned_checks_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every check to run, before evaluation."""
-    cells = raw_cells(spark, base, CELL_COLUMNS)
-    p = planned_checks(cells, shared_rule_set(spark, base))
-    return p.select(
+    """Every check to run, with its formula and allowed list, before evaluation."""
+    return _with_rules(spark, base, _results(spark, base)).select(
         "upload_id", "sheet_name", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row",
         "row_id", "column_id", "value", "rule_id", "rule_type", "keyword", "formula", "allowed",
     )
@@ -179,24 +183,20 @@ def evaluate_checks_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _single_check(spark: SparkSession, base: str, fn, cols: list[str]) -> DataFrame:
-    cells = raw_cells(spark, base, CELL_COLUMNS)
-    return fn(planned_checks(cells, shared_rule_set(spark, base))).select(*cols)
-
-
 _CHECK_HEAD = ["upload_id", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row", "row_id", "rule_id"]
 
 
 def check_type_job(spark: SparkSession, base: str) -> DataFrame:
-    return _single_check(spark, base, checks.check_type, [*_CHECK_HEAD, "keyword", "cell_type", "result"])
+    return checks.check_type(_results(spark, base)).select(*_CHECK_HEAD, "keyword", "cell_type", "result")
 
 
 def check_picklist_job(spark: SparkSession, base: str) -> DataFrame:
-    return _single_check(spark, base, checks.check_picklist, [*_CHECK_HEAD, "value", "result"])
+    lists = _with_rules(spark, base, _results(spark, base).where(F.col("keyword") == "PickList"))
+    return checks.check_picklist(lists).select(*_CHECK_HEAD, "value", "result")
 
 
 def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:
-    return _single_check(spark, base, checks.check_not_null, [*_CHECK_HEAD, "value", "result"])
+    return checks.check_not_null(_results(spark, base)).select(*_CHECK_HEAD, "value", "result")
 
 
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
