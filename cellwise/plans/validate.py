@@ -216,15 +216,10 @@ def number_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_formulas(spark: SparkSession, base: str) -> DataFrame:
-    """Keywords whose rules reach at least one extracted cell, with their formula.
-
-    Only the (dataset, field) pairs that hold a cell are needed, so the
-    extracted cells are reduced to those pairs before meeting the rules.
-    """
-    rs = shared_rule_set(spark, base)
-    cells = raw_cells(spark, base, CELL_COLUMNS)
-    reached = field_cells(cells, rs.field_specs).select("dataset_id", "field_id").distinct()
-    return rs.checks.join(reached, ["dataset_id", "field_id"], "left_semi").select("keyword", "formula").distinct()
+    """Keywords applied to at least one extracted cell, with their palette formula."""
+    palette = F.broadcast(read_table(spark, base, "palette").select("keyword", "formula"))
+    used = _results(spark, base).select("keyword").distinct()
+    return used.join(palette, "keyword", "left").select("keyword", "formula")
 
 
 def invalid_value_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
