@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.functions import cells as fn
-from cellwise.operators.sizing import bounded_rows, measured_broadcast
+from cellwise.operators.sizing import bounded_rows, written
 from cellwise.sources.tables import CELL_KEY
 
 # Day counts of the two workbook date systems, as seconds from 1970-01-01.
@@ -79,7 +79,7 @@ def normalize_dates(cells: DataFrame, date1904: DataFrame, session_time_zone: st
     ``date1904`` maps upload_id to its workbook date system; it is broadcast
     only after its size is measured.
     """
-    systems = measured_broadcast(date1904.select("upload_id", "date1904"))
+    systems = written(date1904.select("upload_id", "date1904"))
     c = cells.where(F.col("value").isNotNull()).join(systems, "upload_id", "left")
     nt = F.col("native_type")
     is_serial = nt.isin("int", "float") & F.coalesce(fn.date_format_strict(F.col("number_format")), F.lit(False))
@@ -143,7 +143,7 @@ def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     remove copies; the top-left lookups and the search for positions without
     a cell run on the raw scan and de-duplicate only their few matches.
     """
-    owned = measured_broadcast(expand_ranges(ranges))
+    owned = written(expand_ranges(ranges))
     corners = owned.select(
         "upload_id", "sheet_name", F.col("top_row").alias("row_id"), F.col("left_col").alias("column_id")
     ).distinct()
@@ -156,7 +156,7 @@ def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    filled = measured_broadcast(owned.join(tl, ["upload_id", "sheet_name", "top_row", "left_col"], "left"))
+    filled = written(owned.join(tl, ["upload_id", "sheet_name", "top_row", "left_col"], "left"))
     landed = cells.select(*CELL_KEY, "value", "native_type", "number_format").distinct()
     inside = F.col("top_row").isNotNull()
     merged = landed.join(filled, list(CELL_KEY), "left").select(
@@ -389,7 +389,7 @@ def detect_table_regions(cells: DataFrame, band_rows: int = REGION_BAND_ROWS) ->
 
     cloudpickle.register_pickle_by_value(unionfind)
     scope = ["upload_id", "sheet_name"]
-    segs = row_segments(cells).withColumn("band", F.floor(F.col("row_id") / F.lit(band_rows))).persist()
+    segs = written(row_segments(cells).withColumn("band", F.floor(F.col("row_id") / F.lit(band_rows))))
     n = cells.sparkSession.sparkContext.defaultParallelism
     local = (
         segs.select(*unionfind.COLUMNS)

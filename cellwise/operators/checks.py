@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.functions.cells import cell_type, value_number
-from cellwise.operators.sizing import measured_broadcast
+from cellwise.operators.sizing import written
 
 CHECK_KEY = (
     "upload_id", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row", "row_id", "rule_id", "rule_type",
@@ -32,7 +32,7 @@ def with_cell_readings(cells: DataFrame) -> DataFrame:
 
 def plan_checks(field_cells: DataFrame, rules: DataFrame, keys: Iterable[str] = ("dataset_id", "field_id")) -> DataFrame:
     """One row per extracted cell and rule of its dataset and field."""
-    r = measured_broadcast(rules)
+    r = written(rules)
     return field_cells.join(r, list(keys))
 
 

@@ -6,7 +6,8 @@ Beyond", SoCC 2014) turns every component into a star around its smallest
 node in a logarithmic number of rounds. Each round is an aggregation (the
 minimum neighbour of each node) and a join, so no node's neighbourhood is
 ever collected into one task; a hub node only skews a join, which adaptive
-execution splits. Lineage is cut with reliable checkpoints every round.
+execution splits. Every round's edges are written to the shared state folder, which
+cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from cellwise.operators.sizing import written
 
 
 def _both_ways(edges: DataFrame, scope: list[str]) -> DataFrame:
@@ -41,6 +42,12 @@ def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     return to_min.unionByName(self_edge).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free digest of a set of edges: equal when a round changed nothing."""
+    h = F.xxhash64(*edges.columns)
+    return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.sum(F.shiftright(h, 20))).first())
+
+
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Component of every node that has an edge: ``(scope..., node, component)``.
 
@@ -50,17 +57,13 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     scope = list(scope)
     e = edges.select(*scope, "u", "v").where(F.col("u") != F.col("v")).distinct()
-    e = e.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e, scope), scope).checkpoint(eager=True)
-        keys = [*scope, "u", "v"]
-        diff = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), keys, "full_outer")
-        changed = diff.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
+    e = written(e)
+    state = _fingerprint(e)
+    while state[0]:
+        e = written(_small_star(_large_star(e, scope), scope))
+        before, state = state, _fingerprint(e)
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     stars = e.select(*scope, F.col("u").alias("node"), F.col("v").alias("component"))
     centres = e.select(*scope, F.col("v").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(centres).groupBy(*scope, "node").agg(F.min("component").alias("component"))

@@ -13,11 +13,10 @@ splits when one tall sheet dominates.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.operators.sizing import bounded_rows, measured_broadcast
+from cellwise.operators.sizing import bounded_rows, written
 
 CONFIG_MAX_ROWS = 100_000
 
@@ -40,7 +39,7 @@ def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame
     per_upload = "upload_id" in specs.columns
     c = cells
     if per_upload:
-        s = measured_broadcast(specs).alias("s")
+        s = written(specs).alias("s")
         cond = F.col("c.upload_id") == F.col("s.upload_id")
     else:
         rows = bounded_rows(specs, CONFIG_MAX_ROWS, "anchor specification")
@@ -121,7 +120,7 @@ def find_anchors(cells: DataFrame, field_specs: DataFrame) -> tuple[DataFrame, D
     )
     # The matches are few; keeping them once stops the kind filter from being
     # pushed below the de-duplication into two separate scans.
-    hits = _anchor_hits(cells, start.unionByName(end).distinct(), "text").persist(StorageLevel.MEMORY_AND_DISK)
+    hits = written(_anchor_hits(cells, start.unionByName(end).distinct(), "text"))
     per_dataset = Window.partitionBy("upload_id", "dataset_id")
     starts = hits.where(F.col("kind") == "start").select(
         "upload_id", "dataset_id", "sheet_name",
@@ -218,7 +217,7 @@ def extract_field_cells(
         "upload_id", "sheet_name", "dataset_id", "field_id",
         "anchor_row", "anchor_column", "end_row", "start_row", "field_column",
     ).distinct()
-    m = measured_broadcast(m).alias("m")
+    m = written(m).alias("m")
     c = cells
     if "error" in c.columns:
         c = c.where(F.col("error").isNull())
@@ -292,7 +291,7 @@ def header_conformance(cells: DataFrame, field_map: DataFrame, starts: DataFrame
     want = fm.select(
         "upload_id", "sheet_name", (F.col("start_row") - 1).alias("row_id"), F.col("field_column").alias("column_id")
     ).distinct()
-    want = measured_broadcast(want)
+    want = written(want)
     headers = cells.join(want, ["upload_id", "sheet_name", "row_id", "column_id"]).select(
         "upload_id", "sheet_name", "row_id", "column_id", F.col("value").alias("header")
     ).dropDuplicates(["upload_id", "sheet_name", "row_id", "column_id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.operators.sizing import measured_broadcast
+from cellwise.operators.sizing import written
 
 def _latest():
     return F.struct("submitted_at", "upload_id")
@@ -62,7 +62,7 @@ PERIOD_PATTERN = r"^[0-9]{4}-Q[1-4]\z"
 
 def check_upload_register(uploads: DataFrame, submitters: DataFrame) -> DataFrame:
     """Uploads with a missing or unknown submitter or a malformed period."""
-    known = measured_broadcast(submitters.select(F.col("submitter_id").alias("_known")).distinct())
+    known = written(submitters.select(F.col("submitter_id").alias("_known")).distinct())
     j = uploads.join(known, uploads.submitter_id == known._known, "left")
     problems = F.array_compact(
         F.array(

@@ -8,11 +8,10 @@ counts are combined.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.operators.sizing import measured_broadcast
+from cellwise.operators.sizing import written
 
 RESULT_DETAIL_COLUMNS = (
     "upload_id", "sheet_name", "dataset_id", "field_id", "row_id", "column_id",
@@ -66,16 +65,17 @@ def number_results(results: DataFrame, block_rows: int = NUMBER_BLOCK_ROWS) -> D
     task ever holds a whole upload, and the results are computed once.
     """
     block_cols = ["upload_id", "sheet_name", "dataset_id", "field_id", "_block"]
-    df = results.withColumn("_block", F.floor(F.col("row_id") / F.lit(block_rows)))
+    df = results.select(
+        "upload_id", "sheet_name", "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row",
+        "row_id", "column_id", "rule_id", "rule_type", "result",
+    ).withColumn("_block", F.floor(F.col("row_id") / F.lit(block_rows)))
     within = Window.partitionBy(*block_cols).orderBy(
         "row_id", "column_id", "rule_id", "rule_type", "anchor_row", "anchor_column",
         F.col("end_row").asc_nulls_last(),
     )
     whole = Window.partitionBy(*block_cols)
-    numbered = (
-        df.withColumn("_pos", F.row_number().over(within) - 1)
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = written(
+        df.withColumn("_pos", F.row_number().over(within) - 1).withColumn("_n", F.count(F.lit(1)).over(whole))
     )
     before = Window.partitionBy("upload_id").orderBy(
         "sheet_name", "dataset_id", "field_id", "_block"
@@ -83,7 +83,7 @@ def number_results(results: DataFrame, block_rows: int = NUMBER_BLOCK_ROWS) -> D
     offsets = numbered.where(F.col("_pos") == 0).select(
         *block_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return numbered.join(measured_broadcast(offsets), block_cols).select(
+    return numbered.join(offsets, block_cols).select(
         "upload_id",
         (F.col("_offset") + F.col("_pos")).cast("bigint").alias("result_id"),
         "dataset_id", "field_id", "anchor_row", "anchor_column", "end_row",

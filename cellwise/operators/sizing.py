@@ -1,52 +1,28 @@
-"""Join-side sizing.
-
-A side is broadcast only after its row count has been measured and found
-under a limit; above the limit the caller's join stays a shuffle join, and
-adaptive query execution splits skewed partitions at run time.
+"""Join sides and intermediate tables of a known size.
+
+A DataFrame that is read more than once, or that should be joined by its real
+size, is written to the shared state folder under a fresh name and read back.
+Spark then knows how large it is and picks the join itself: a broadcast for a
+small side, a shuffle join with skew splitting for a large one. Nothing stays
+cached in the session, so files that land later are never hidden by old data,
+and an executor that is lost takes nothing with it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows of a side small enough to ship to every executor. Configuration tables
-# hold tens of rows; anchor maps hold one row per upload, field and anchor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Estimated bytes of a side small enough to ship to every executor.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-
-
-def _row_bytes(schema: T.StructType) -> int:
-    """A rough in-memory width of one row: fixed types by size, text and lists by allowance."""
-    size = 0
-    for f in schema.fields:
-        t = f.dataType
-        if isinstance(t, (T.StringType, T.BinaryType)):
-            size += 48
-        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
-            size += 128
-        else:
-            size += 8
-    return size + 16
-
-
-def measured_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """Persist ``df``, count it, and mark it for broadcast if it is small enough.
-
-    Small enough means at most ``max_rows`` rows and an estimated size of at
-    most ``max_bytes``; otherwise the caller's join stays a shuffle join.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    if n <= max_rows and n * _row_bytes(df.schema) <= max_bytes:
-        return F.broadcast(df)
-    return df
+
+from cellwise.session import state_root
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared state folder, and read back."""
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/cellwise/written/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:

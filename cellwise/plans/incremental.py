@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
-from cellwise.operators.sizing import measured_broadcast
+from cellwise.operators.sizing import written
 from cellwise.sources.sinks import new_attempt
 
 OUTPUT_COLUMNS = (
@@ -74,7 +74,7 @@ class IncrementalValidator:
         if top is None:
             return self.current()
         seen = cells.where(micros <= F.lit(top))
-        touched = measured_broadcast(new.where(micros <= F.lit(top)).select("upload_id").distinct())
+        touched = written(new.where(micros <= F.lit(top)).select("upload_id").distinct())
         scope = seen.join(touched, "upload_id", "left_semi").select(*CELL_COLUMNS)
         results = validate_cells(scope, rule_set).select(*OUTPUT_COLUMNS)
         attempt = new_attempt()

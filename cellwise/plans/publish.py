@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators import datasets, regions
-from cellwise.operators.sizing import bounded_rows
+from cellwise.operators.sizing import bounded_rows, written
 from cellwise.plans.validate import CELL_COLUMNS, validate_workbooks
 from cellwise.session import job_folder
 from cellwise.sources.sinks import ParquetSink, VersionedTables
@@ -89,7 +88,7 @@ def _load(spark: SparkSession, base: str):
 
 def published_tables(spark: SparkSession, base: str, typed: bool = False) -> tuple[list[Target], dict[str, DataFrame]]:
     cells, field_specs, data_map, targets = _load(spark, base)
-    fc = publish_field_cells(cells, field_specs, data_map).persist(StorageLevel.MEMORY_AND_DISK)
+    fc = written(publish_field_cells(cells, field_specs, data_map))
     tables = wide_tables(fc, targets)
     if typed:
         tables = {t.dataset_id: datasets.type_columns(tables[t.dataset_id], dict(zip(t.columns, t.types))) for t in targets}
@@ -103,8 +102,8 @@ def publish_datasets(spark: SparkSession, base: str, sink=None, typed: bool = Fa
     manifest = []
     for t in targets:
         sink.write(tables[t.dataset_id], t.schema_name, t.table_name)
-        written = sink.read(spark, t.schema_name, t.table_name)
-        manifest.append((t.dataset_id, t.schema_name, t.table_name, written.count(), written.columns))
+        published = sink.read(spark, t.schema_name, t.table_name)
+        manifest.append((t.dataset_id, t.schema_name, t.table_name, published.count(), published.columns))
     return spark.createDataFrame(
         manifest,
         "dataset_id string, schema_name string, table_name string, row_count bigint, column_names array<string>",

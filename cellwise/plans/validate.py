@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators import checks, regions, reports, rules
-from cellwise.operators.sizing import bounded_rows, measured_broadcast
+from cellwise.operators.sizing import bounded_rows, written
 from cellwise.sources.tables import raw_cells, read_table
 
 RESULT_COLUMNS = (
@@ -101,7 +101,7 @@ def anchored_field_map(field_specs: DataFrame, pairs: DataFrame) -> DataFrame:
         bounded_rows(fields, regions.CONFIG_MAX_ROWS, "field configuration")
         fields = F.broadcast(fields)
     else:
-        fields = measured_broadcast(fields)
+        fields = written(fields)
     p = pairs.select("upload_id", "dataset_id", "anchor_row", "anchor_column", "end_row")
     return p.join(fields, keys).select(
         "upload_id", "dataset_id", "sheet_name", "field_id", "field_position",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwise.operators.sizing import written
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
 from cellwise.sources.tables import raw_cells, read_table
@@ -126,7 +127,7 @@ def load_csv_staging(spark: SparkSession, base: str, table: str | None = None, r
     table = table or f"{root}/staff_staging"
     rejects = rejects or f"{root}/staff_staging_rejects"
     files = read_table(spark, base, "workbook_files").where(F.col("path").endswith(".csv"))
-    parsed = staff_csv_lines(files).persist()
+    parsed = written(staff_csv_lines(files))
     good = parsed.where(F.col("fields") == len(STAFF_CSV_COLUMNS))
 
     def blank_to_null(c: str):

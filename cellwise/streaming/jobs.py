@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.cells import cell_type
 from cellwise.operators import reports
-from cellwise.operators.sizing import measured_broadcast
+from cellwise.operators.sizing import written
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
@@ -117,7 +117,7 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
         b = batch.select(*CELL_COLUMNS).withColumn(
             "bucket", F.pmod(F.xxhash64("upload_id"), F.lit(UPLOAD_BUCKETS)).cast("int")
         )
-        touched = b.select("upload_id", "bucket").distinct().persist()
+        touched = written(b.select("upload_id", "bucket").distinct())
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
@@ -126,7 +126,7 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
         scope = (
             spark.read.parquet(store)
             .where(F.col("bucket").isin(buckets))
-            .join(measured_broadcast(touched.select("upload_id")), "upload_id", "left_semi")
+            .join(touched, "upload_id", "left_semi")
             .select(*CELL_COLUMNS)
         )
         counts = reports.summarize_results(validate_cells(scope, rule_set))
@@ -136,7 +136,6 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
             *[F.lit(0).cast("bigint").alias(c) for c in ("checks", "failed", "passed")],
         )
         counts.unionByName(markers).write.mode("errorifexists").parquet(f"{contrib}/batch={batch_id}/{new_attempt()}")
-        touched.unpersist()
 
     return (
         cells.writeStream.foreachBatch(process)

@@ -1,23 +1,20 @@
-"""Broadcast decisions follow measured sizes."""
+"""Join sides written to the shared folder, and global numbering on top of them."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from cellwise.operators.sizing import bounded_rows, measured_broadcast
+from cellwise.operators.sequence import global_row_number
+from cellwise.operators.sizing import bounded_rows, written
 
 
-def _is_broadcast(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-
-
-def test_small_side_is_broadcast(spark):
-    assert _is_broadcast(measured_broadcast(spark.range(10)))
-
-
-def test_large_side_is_not(spark):
-    assert not _is_broadcast(measured_broadcast(spark.range(100), max_rows=10))
-    assert not _is_broadcast(measured_broadcast(spark.range(100), max_bytes=100))
+def test_written_keeps_rows_and_schema(spark):
+    df = spark.createDataFrame([(1, "a", [1.5]), (2, None, None)], "id long, name string, xs array<double>")
+    back = written(df)
+    assert back.schema == df.schema
+    assert sorted(back.collect()) == sorted(df.collect())
+    assert written(df.where("id > 5")).collect() == []
 
 
 def test_configuration_bound(spark):
@@ -26,26 +23,11 @@ def test_configuration_bound(spark):
         bounded_rows(spark.range(6), 5, "t")
 
 
-def test_shuffle_fallback_gives_same_results(spark, small_dir, monkeypatch):
-    from cellwise.operators import checks, regions, reports, sizing
-    from cellwise.plans import validate
-
-    base = validate.compute_results(spark, small_dir)
-    want = sorted(base.collect())
-    numbered_want = sorted(reports.number_results(base).collect())
-
-    def never(df, max_rows=0, max_bytes=0):
-        return sizing.measured_broadcast(df, max_rows=-1)
-
-    for mod in (regions, checks, reports, validate):
-        if hasattr(mod, "measured_broadcast"):
-            monkeypatch.setattr(mod, "measured_broadcast", never)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        res = validate.compute_results(spark, small_dir)
-        assert sorted(res.collect()) == want
-        assert sorted(reports.number_results(res).collect()) == numbered_want
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_row_numbers_are_unique_and_gap_free(spark):
+    n = 1_500_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"))
+    got = global_row_number(df, ["k"], partitions=9).agg(
+        F.count_distinct("row_number"), F.min("row_number"), F.max("row_number"),
+        F.sum((F.col("row_number") != F.col("k") + 1).cast("int")),
+    ).first()
+    assert tuple(got) == (n, 1, n, 0)
