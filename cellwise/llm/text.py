@@ -1,10 +1,10 @@
-"""Text rules shared by the corpus operators, as column expressions."""
+"""Text rules and column names shared by the corpus operators."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The white space of the corpus rules: [\x20\x09-\x0D].
@@ -19,3 +19,11 @@ def ascii_lower(col: Column) -> Column:
 def without_spaces(col: Column) -> Column:
     """The text with every white space character deleted."""
     return F.translate(col, SPACES, "")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
