@@ -5,9 +5,9 @@ that also starts somewhere else goes. Comparing the passages at all positions
 would move eight bytes for each byte of text, so most are settled together:
 
 1. Each passage is named by its key, the smallest hash among the shorter strings
-   inside it. Equal passages have equal keys wherever they stand. Neighbouring
-   passages mostly share their key and form a run, about a hundred bytes apart,
-   and only runs are shuffled.
+   inside it. Equal passages have equal keys in equal places. Neighbouring
+   passages mostly take theirs from the same string and form a run of about a
+   hundred, and only runs are shuffled.
 2. A key that occurs once is the end of it: its passages are unique. Runs with
    the same key and the same bytes repeat as a whole.
 3. What is left are runs with the same key but different bytes, at the edges of
@@ -36,6 +36,9 @@ MIN_BYTES = 400
 # Texts hashed together; a longer text is hashed by itself.
 BUFFER_BYTES = 1 << 19
 
+# Bits of a hash that give way to a position in its buffer when the smallest is sought.
+POSITION = np.uint64(2**31 - 1)
+
 _BYTE_WORDS = np.random.Generator(np.random.PCG64(42)).integers(0, 2**64, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -85,7 +88,7 @@ def _smallest(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """Runs of passages with a common key: first position, number of passages, key, hash of all their bytes.
+    """Runs of passages named by the same string: first position, number of passages, key, hash of all their bytes.
 
     ``ends`` are the ends of the texts in ``data``; passages never cross them.
     """
@@ -95,23 +98,23 @@ def runs(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray
     if len(data) < min_bytes:
         return none, none, none.view(np.uint64), none.view(np.uint64)
     hashes = Hashes(data)
-    key = _smallest(hashes.of_all(inner), width)
-    inside = np.ones(len(key), bool)
+    shorter = hashes.of_all(inner)
+    # The position in the low bits makes the smallest one the leftmost of equal ones.
+    ranked = (shorter & ~POSITION) | np.arange(len(shorter), dtype=np.uint64)
+    lowest = (_smallest(ranked, width) & POSITION).astype(np.int64)
+    inside = np.ones(len(lowest), bool)
     for e in ends[:-1]:
         inside[max(0, e - min_bytes + 1) : e] = False
     at = np.flatnonzero(inside)
     if not len(at):
         return none, none, none.view(np.uint64), none.view(np.uint64)
     new = np.ones(len(at), bool)
-    new[1:] = (key[at[1:]] != key[at[:-1]]) | (np.diff(at) != 1)
-    start = np.flatnonzero(new)
-    # One string is the smallest for at most ``width`` passages: a longer run holds it more than once.
-    new |= (np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % width == 0
+    new[1:] = (lowest[at[1:]] != lowest[at[:-1]]) | (np.diff(at) != 1)
     start = np.flatnonzero(new)
     count = np.diff(np.append(start, len(at)))
     first = at[start]
     content = _mixed(hashes.of(first, count + (min_bytes - 1)) + count.astype(np.uint64))
-    return first, count, key[first], content
+    return first, count, shorter[lowest[first]], content
 
 
 def _text_id(text: Column) -> list[Column]:
