@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwise.operators import reports
 from cellwise.operators.sizing import written
+from cellwise.plans.publish import published_tables
+from cellwise.plans.validate import RESULT_COLUMNS, shared_rule_set, validate_cells
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
+from cellwise.sources.sinks import VersionedTables
 from cellwise.sources.tables import raw_cells, read_table
 
 DENSE_COLUMNS = ("path", "sheet_name", "row_id", "column_id", "value", "native_type", "cell_type", "error")
@@ -20,15 +24,16 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p.suffix("/_SUCCESS"))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(f.getPath().getName().startswith("part-") for f in fs.listStatus(p))
 
 
 def ingest_files(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
     """Append the dense cells of files not yet in ``table``; return the table's rows for ``files``.
 
     Files already landed are skipped, so a rerun after a stop adds only the
-    files the stopped run did not commit. Each run's rows are committed by
-    Spark's file commit protocol as one unit.
+    files the stopped run did not commit. A file is decoded by one task, so its
+    rows are committed together even when a run is stopped while it commits.
     """
     todo = files
     if _exists(spark, table):
@@ -43,6 +48,29 @@ def ingest_workbook_files(spark: SparkSession, base: str, table: str | None = No
     return ingest_files(spark, _files(spark, base), table)
 
 
+def process_workbook_files(spark: SparkSession, base: str) -> DataFrame:
+    """Decode every workbook file, check it, report on it and publish its datasets; return the results per cell.
+
+    Files take the place of uploads: all tables have ``path`` instead of
+    ``upload_id``. They are written under their own folder, so those of landed
+    uploads stay as they are. Files that cannot be read are written to
+    ``unreadable`` with the reason.
+    """
+    store = VersionedTables(spark, f"{job_folder(spark, base)}/tables/processed_files")
+    decoded = written(wb.decode(_files(spark, base), "dense"))
+    store.commit("unreadable", decoded.where(F.col("error").isNotNull()).select("path", "error"))
+    cells = decoded.where(F.col("error").isNull()).withColumnRenamed("path", "upload_id")
+    results = store.commit(
+        "results",
+        validate_cells(cells, shared_rule_set(spark, base)).select(*RESULT_COLUMNS).withColumnRenamed("upload_id", "path"),
+    )
+    store.commit("report", reports.validation_report(results))
+    targets, tables = published_tables(spark, base, cells=cells)
+    for t in targets:
+        store.commit(f"{t.schema_name}/{t.table_name}", tables[t.dataset_id].withColumnRenamed("upload_id", "path"))
+    return results
+
+
 def read_typed_cells(spark: SparkSession, base: str) -> DataFrame:
     return wb.typed_cells(_files(spark, base))
 
@@ -107,13 +135,14 @@ def staff_csv_lines(files: DataFrame) -> DataFrame:
     """Lines of headerless CSV files parsed into the six staff fields, as text.
 
     ``fields`` counts the comma-separated fields outside double quotes; a
-    line of another width is malformed.
+    line of another width is malformed, an empty one too. A line that is not
+    UTF-8 text has no fields, whatever the other lines of its file are.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select("path", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")).where(
-        F.length("line") > 0
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n\z", "")
+    lines = files.where(F.length("content") > 0).select("path", F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"))
+    width = F.when(F.contains("line", F.lit("\ufffd")), 0).otherwise(
+        F.size(F.split(F.regexp_replace("line", r'"[^"]*"', ""), ",", -1))
     )
-    width = F.size(F.split(F.regexp_replace("line", r'"[^"]*"', ""), ",", -1))
     schema = ", ".join(f"{c} string" for c in STAFF_CSV_COLUMNS)
     return lines.withColumn("fields", width).withColumn("_p", F.from_csv("line", schema))
 

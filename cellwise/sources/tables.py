@@ -60,8 +60,10 @@ def files_fingerprint(spark: SparkSession, base: str, names: Sequence[str], salt
     for name in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
         fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        entries = fs.listStatus(p) if st.isDirectory() else [st]
-        for e in sorted(entries, key=lambda x: x.getPath().toString()):
-            parts.append(f"{e.getPath().toString()}|{e.getLen()}|{e.getModificationTime()}")
+        files = fs.listFiles(p, True)  # partition folders included
+        found = []
+        while files.hasNext():
+            e = files.next()
+            found.append(f"{e.getPath().toString()}|{e.getLen()}|{e.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]

@@ -2,9 +2,8 @@
 
 Files arrive as rows shaped like Spark's ``binaryFile`` source (path,
 modification_time, length, content), so a landing folder can be read with
-``spark.read.format("binaryFile")`` or from a table of stored files. Files
-are spread over partitions by path before decoding, so decoding runs in
-parallel across files; each file is one unit of work.
+``spark.read.format("binaryFile")`` or from a table of stored files. Each
+file is decoded on its own, by the task that reads it, so no file's bytes are shuffled.
 """
 
 from __future__ import annotations
@@ -42,15 +41,13 @@ def workbook_files(files: DataFrame, suffix: str = ".xlsx") -> DataFrame:
     return files.where(F.col("path").endswith(suffix))
 
 
-def decode(files: DataFrame, mode: str, partitions: int | None = None) -> DataFrame:
+def decode(files: DataFrame, mode: str) -> DataFrame:
     """Decode every file on its own; see ``cellwise.sources.xlsx`` for the modes."""
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("path", "content").repartition(n, "path")
 
     def run(batches):
         return xlsx.decode_batches(batches, mode)
 
-    return spread.mapInArrow(run, _SCHEMAS[mode])
+    return files.select("path", "content").mapInArrow(run, _SCHEMAS[mode])
 
 
 def dense_cells(files: DataFrame) -> DataFrame:

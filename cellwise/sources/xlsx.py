@@ -5,6 +5,9 @@ sheets in order, ``xl/_rels/workbook.xml.rels`` maps them to their parts,
 ``xl/sharedStrings.xml`` holds shared text and ``xl/styles.xml`` the number
 formats. Each file is decoded on its own inside ``mapInArrow``; a file that
 cannot be decoded yields one marker row and never affects other files.
+Elements are matched by their local names, so Strict Open XML workbooks, which
+use other namespaces, read like any other. A sheet is parsed row by row and its
+rows are passed on one at a time; only its filled cells are held in memory.
 
 Two readings are offered:
 
@@ -29,10 +32,6 @@ from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 
-MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-
 # Number-format ids that ECMA-376 Part 1 (18.8.30) predefines as dates or times.
 BUILTIN_DATE_FORMAT_IDS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
 
@@ -65,7 +64,50 @@ BATCH_ROWS = 50_000
 
 
 def _q(tag: str) -> str:
-    return f"{{{MAIN_NS}}}{tag}"
+    return f"{{*}}{tag}"
+
+
+def _is(el, tag: str) -> bool:
+    return el.tag.rpartition("}")[2] == tag
+
+
+# A cell reference in a formula, alone or as part of a range; function names and names with digits are none.
+_FORMULA_PART = re.compile(
+    r'"(?:[^"]|"")*"|\'(?:[^\']|\'\')*\'|\[[^\]]*\]'
+    r"|(?<![A-Za-z0-9_.$])(\$?)([A-Z]{1,3})(\$?)([0-9]{1,7})(?![A-Za-z0-9_.(!])"
+    r"|(?<![A-Za-z0-9_.$])(\$?)([A-Z]{1,3}):(\$?)([A-Z]{1,3})(?![A-Za-z0-9_.(!])"
+    r"|(?<![A-Za-z0-9_.$])(\$?)([0-9]{1,7}):(\$?)([0-9]{1,7})(?![A-Za-z0-9_.(!])"
+)
+
+
+def column_letters(n: int) -> str:
+    out = ""
+    while n > 0:
+        n, k = divmod(n - 1, 26)
+        out = chr(65 + k) + out
+    return out
+
+
+def shifted_formula(text: str, rows: int, columns: int) -> str:
+    """A formula as it reads when filled ``rows`` down and ``columns`` to the right: parts without ``$`` move."""
+
+    def column(fixed: str, name: str) -> str:
+        return fixed + (name if fixed else column_letters(column_number(name) + columns))
+
+    def row(fixed: str, name: str) -> str:
+        return fixed + (name if fixed else str(int(name) + rows))
+
+    def move(m: re.Match) -> str:
+        g = m.groups()
+        if g[1]:
+            return column(*g[0:2]) + row(*g[2:4])
+        if g[5]:
+            return column(*g[4:6]) + ":" + column(*g[6:8])
+        if g[9]:
+            return row(*g[8:10]) + ":" + row(*g[10:12])
+        return m.group()
+
+    return _FORMULA_PART.sub(move, text)
 
 
 def column_number(letters: str) -> int:
@@ -94,13 +136,15 @@ def serial_to_datetime(serial: float, date1904: bool) -> datetime | None:
 
     1904 system: days from 1904-01-01. 1900 system: days from 1899-12-30, and
     from 1899-12-31 for serials from 1 to below 60 (before the fictitious
-    29 February 1900); serials in [0, 1) are times on 1899-12-30.
+    29 February 1900). In both, serials in [0, 1) are times on 1899-12-30.
     """
     if serial < 0 or math.isnan(serial) or math.isinf(serial):
         return None
-    if date1904:
+    if serial < 1:
+        base = EPOCH_1900
+    elif date1904:
         base = EPOCH_1904
-    elif 1 <= serial < 60:
+    elif serial < 60:
         base = EPOCH_1900 + timedelta(days=1)
     else:
         base = EPOCH_1900
@@ -130,14 +174,14 @@ class Workbook:
         self.sheets: list[tuple[str, str]] = []
         sheets = root.find(_q("sheets"))
         for s in sheets if sheets is not None else []:
-            rid = s.get(f"{{{REL_NS}}}id")
+            rid = next(v for k, v in s.attrib.items() if k.endswith("}id"))
             self.sheets.append((s.get("name"), self._part(rels[rid])))
         self.shared = self._shared_strings()
         self.date_styles = self._date_styles()
 
     def _rels(self, name: str) -> dict[str, str]:
         root = ET.fromstring(self.zip.read(name))
-        return {r.get("Id"): r.get("Target") for r in root.iter(f"{{{PKG_REL_NS}}}Relationship")}
+        return {r.get("Id"): r.get("Target") for r in root.findall(_q("Relationship"))}
 
     @staticmethod
     def _part(target: str) -> str:
@@ -149,7 +193,7 @@ class Workbook:
         if "xl/sharedStrings.xml" not in self.zip.namelist():
             return []
         root = ET.fromstring(self.zip.read("xl/sharedStrings.xml"))
-        return [_text_of(si) for si in root.iter(_q("si"))]
+        return [_text_of(si) for si in root.findall(_q("si"))]
 
     def _date_styles(self) -> list[bool]:
         if "xl/styles.xml" not in self.zip.namelist():
@@ -170,47 +214,72 @@ class Workbook:
         """Cells of a sheet as (kind, raw value, formula, is_date) by position, and its merges."""
         cells: dict[tuple[int, int], tuple] = {}
         merges: list[tuple[int, int, int, int]] = []
-        root = ET.fromstring(self.zip.read(part))
-        data = root.find(_q("sheetData"))
+        shared: dict[str, tuple[str, int, int]] = {}
         row_no = 0
-        for row in data if data is not None else []:
-            row_no = int(row.get("r")) if row.get("r") else row_no + 1
-            col_no = 0
-            for c in row.iter(_q("c")):
-                ref = c.get("r")
-                if ref:
-                    r, col_no = parse_ref(ref)
-                else:
-                    r, col_no = row_no, col_no + 1
-                t = c.get("t", "n")
-                v = c.find(_q("v"))
-                f = c.find(_q("f"))
-                text = v.text if v is not None else None
-                if t == "inlineStr":
-                    is_ = c.find(_q("is"))
-                    text = _text_of(is_) if is_ is not None else None
-                elif t == "s" and text is not None:
-                    text = self.shared[int(text)]
-                style = int(c.get("s", "0"))
-                is_date = style < len(self.date_styles) and self.date_styles[style]
-                formula = f.text if f is not None else None
-                cells[(r, col_no)] = (t, text, formula, is_date)
-        mc = root.find(_q("mergeCells"))
-        for m in mc if mc is not None else []:
-            a, _, b = m.get("ref").partition(":")
-            r1, c1 = parse_ref(a)
-            r2, c2 = parse_ref(b or a)
-            merges.append((r1, c1, r2, c2))
+        with self.zip.open(part) as stream:
+            for _, el in ET.iterparse(stream):
+                if _is(el, "row"):
+                    row_no = int(el.get("r")) if el.get("r") else row_no + 1
+                    self._read_row(el, row_no, cells, shared)
+                    el.clear()
+                elif _is(el, "mergeCell"):
+                    a, _, b = el.get("ref").partition(":")
+                    merges.append((*parse_ref(a), *parse_ref(b or a)))
         return cells, merges
 
+    def _read_row(self, row, row_no: int, cells: dict, shared: dict) -> None:
+        col_no = 0
+        for c in row.findall(_q("c")):
+            ref = c.get("r")
+            r, col_no = parse_ref(ref) if ref else (row_no, col_no + 1)
+            t = c.get("t", "n")
+            v = c.find(_q("v"))
+            text = v.text if v is not None else None
+            if t == "inlineStr":
+                is_ = c.find(_q("is"))
+                text = _text_of(is_) if is_ is not None else None
+            elif t == "s" and text is not None:
+                text = self.shared[int(text)]
+            style = int(c.get("s", "0"))
+            is_date = style < len(self.date_styles) and self.date_styles[style]
+            cells[(r, col_no)] = (t, text, self._formula(c.find(_q("f")), r, col_no, shared), is_date)
+
+    @staticmethod
+    def _formula(f, row: int, column: int, shared: dict) -> str | None:
+        """The cell's formula; one filled down or across is stored with its first cell only."""
+        if f is None:
+            return None
+        if f.get("t") == "shared":
+            if f.text:
+                shared[f.get("si")] = (f.text, row, column)
+            elif f.get("si") in shared:
+                text, r, c = shared[f.get("si")]
+                return shifted_formula(text, row - r, column - c)
+        return f.text
+
+
+def _covering(merges: list[tuple[int, int, int, int]], cells: dict) -> dict[tuple[int, int], tuple[int, int]]:
+    """For filled positions covered by a merge, its top-left cell."""
+    out = {}
+    for r1, c1, r2, c2 in merges:
+        size = (r2 - r1 + 1) * (c2 - c1 + 1)
+        inside = (
+            ((r, c) for r in range(r1, r2 + 1) for c in range(c1, c2 + 1)) if size < len(cells)
+            else (p for p in cells if r1 <= p[0] <= r2 and c1 <= p[1] <= c2)
+        )
+        for p in inside:
+            if p in cells and p != (r1, c1):
+                out[p] = (r1, c1)
+    return out
+
 
 def _text_of(el) -> str:
     """Concatenated text runs of a string item, leaving out phonetic runs."""
     parts = []
     for child in el:
-        if child.tag == _q("t"):
+        if _is(child, "t"):
             parts.append(child.text or "")
-        elif child.tag == _q("r"):
+        elif _is(child, "r"):
             t = child.find(_q("t"))
             if t is not None:
                 parts.append(t.text or "")
@@ -267,58 +336,67 @@ def typed_value(cell: tuple, date1904: bool) -> tuple[str | None, str | None]:
     return v, nt
 
 
+def _dense_sheet(wb: Workbook, part: str) -> tuple[dict, int, int]:
+    """Landed values by position, with the last row and column that hold something."""
+    cells, merges = wb.raw_cells(part)
+    for covered in _covering(merges, cells):
+        del cells[covered]
+    landed = {}
+    max_row = max_col = 0
+    for pos, cell in cells.items():
+        value, nt, occupied = dense_value(cell, wb.date1904)
+        if occupied:
+            landed[pos] = (value, nt)
+            max_row, max_col = max(max_row, pos[0]), max(max_col, pos[1])
+    return landed, max_row, max_col
+
+
 def decode_dense(path: str, content: bytes) -> Iterator[tuple]:
     wb = Workbook(content)
-    for name, part in wb.sheets:
-        cells, _ = wb.raw_cells(part)
-        landed = {}
-        max_row = max_col = 0
-        for pos, cell in cells.items():
-            value, nt, occupied = dense_value(cell, wb.date1904)
-            if occupied:
-                landed[pos] = (value, nt)
-                max_row = max(max_row, pos[0])
-                max_col = max(max_col, pos[1])
-        for r in range(1, max_row + 1):
-            for c in range(1, max_col + 1):
-                value, nt = landed.get((r, c), (None, None))
-                yield (path, name, r, c, value, nt, None)
+    sheets = [(name, *_dense_sheet(wb, part)) for name, part in wb.sheets]
+    return (
+        (path, name, r, c, *landed.get((r, c), (None, None)), None)
+        for name, landed, max_row, max_col in sheets
+        for r in range(1, max_row + 1)
+        for c in range(1, max_col + 1)
+    )
 
 
 def decode_typed(path: str, content: bytes) -> Iterator[tuple]:
     wb = Workbook(content)
+    sheets = []
     for name, part in wb.sheets:
         cells, merges = wb.raw_cells(part)
-        for r1, c1, r2, c2 in merges:
-            top = cells.get((r1, c1))
-            for r in range(r1, r2 + 1):
-                for c in range(c1, c2 + 1):
-                    if (r, c) == (r1, c1):
-                        continue
-                    if top is None:
-                        cells.pop((r, c), None)
-                    else:
-                        cells[(r, c)] = top
-        for (r, c), cell in sorted(cells.items()):
-            value, nt = typed_value(cell, wb.date1904)
-            if value is not None:
-                yield (path, name, r, c, value, nt)
+        for covered in _covering(merges, cells):
+            del cells[covered]
+        values = {p: v for p, cell in cells.items() if (v := typed_value(cell, wb.date1904))[0] is not None}
+        sheets.append((name, values, [m for m in merges if m[:2] in values]))
+
+    def rows() -> Iterator[tuple]:
+        for name, values, filled in sheets:
+            for (r, c), value in sorted(values.items()):
+                yield (path, name, r, c, *value)
+            for r1, c1, r2, c2 in filled:
+                for r in range(r1, r2 + 1):
+                    for c in range(c1, c2 + 1):
+                        if (r, c) != (r1, c1):
+                            yield (path, name, r, c, *values[r1, c1])
+
+    return rows()
 
 
 def list_sheets(path: str, content: bytes) -> Iterator[tuple]:
-    wb = Workbook(content)
-    for i, (name, _) in enumerate(wb.sheets):
-        yield (path, i, name)
+    return ((path, i, name) for i, (name, _) in enumerate(Workbook(content).sheets))
 
 
 def probe(path: str, content: bytes) -> Iterator[tuple]:
-    """Whether a file decodes as a workbook: every sheet part is parsed."""
-    wb = Workbook(content)
-    for _, part in wb.sheets:
-        wb.raw_cells(part)
-    yield (path, True, None)
+    """Whether a file can be landed: all its cells are decoded."""
+    decode_dense(path, content)
+    return iter([(path, True, None)])
 
 
+# Each reader decodes the whole file before it returns, so a bad file fails as a
+# whole, and then passes on its rows one by one.
 READERS = {
     "dense": (decode_dense, DENSE_SCHEMA),
     "typed": (decode_typed, TYPED_SCHEMA),
@@ -349,11 +427,10 @@ def decode_batches(batches: Iterator[pa.RecordBatch], mode: str) -> Iterator[pa.
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
-            rows: list[tuple] = []
             try:
-                rows = list(reader(path, content))
+                rows = reader(path, content)
             except Exception as exc:  # any decoding failure isolates this file only
-                fail = _failure_row(mode, path, f"unreadable workbook: {type(exc).__name__}: {exc}"[:500])
+                fail = _failure_row(mode, path, f"unreadable workbook: {type(exc).__name__}: {exc}")
                 rows = [fail] if fail else []
             for row in rows:
                 buf.append(row)
