@@ -8,7 +8,7 @@ the rest of the stage. Nothing runs in Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +36,17 @@ def plan_checks(field_cells: DataFrame, rules: DataFrame, keys: Iterable[str] =
     return field_cells.join(r, list(keys))
 
 
-def check_result(predicates: Iterable[str]) -> Column:
+def check_result(predicates: Iterable[str] | Mapping[str, str]) -> Column:
     """1 when the row's predicate holds, 0 when false or null, 1 without predicate.
 
-    ``predicates`` lists every predicate text that can occur; each is compiled
-    once and selected by comparing the row's ``predicate`` text.
+    ``predicates`` lists every predicate text that can occur, or maps it to the
+    predicate evaluated in its place; each is compiled once and selected by
+    comparing the row's ``predicate`` text.
     """
     branches = F.when(F.col("predicate").isNull(), F.lit(1))
-    for p in sorted(set(predicates)):
-        branches = branches.when(F.col("predicate") == p, F.when(F.expr(f"({p})"), F.lit(1)).otherwise(F.lit(0)))
+    evaluated = predicates if isinstance(predicates, Mapping) else {p: p for p in predicates}
+    for text, p in sorted(evaluated.items()):
+        branches = branches.when(F.col("predicate") == text, F.when(F.expr(f"({p})"), F.lit(1)).otherwise(F.lit(0)))
     return branches.otherwise(F.raise_error(F.concat(F.lit("unplanned predicate: "), F.col("predicate")))).cast("int")
 
 

@@ -145,8 +145,7 @@ def test_embedded_configuration_matches_shared(spark):
     config = cells.where(F.col("sheet_name").isin("DataSet", "Rules", "Palette", "PickList")).select(
         "upload_id", "sheet_name", "row_id", "column_id", "value"
     )
-    rs = embedded.embedded_rule_set(config)
-    got = validate.validate_cells(cells, rs)
+    got = embedded.validate_by_own_config(cells, config)
     assert _report(got) == fixtures.HAND_REPORT
 
 
