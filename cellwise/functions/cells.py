@@ -140,6 +140,14 @@ def run_id(at: datetime) -> str:
     return "R" + at.strftime("%Y%m%d%H%M%S") + f"{at.microsecond:06d}"
 
 
-def utc_text(ts: Column, session_time_zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp as UTC wall-clock text whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, session_time_zone), fmt)
+def clock_text(seconds: Column, between: str = " ") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of whole seconds since 1970, free of any time zone and its clock changes."""
+    day = 86_400
+    since = F.make_dt_interval(F.floor(seconds / day).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(day)).cast("decimal(18,6)"))
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
+    return text if between == " " else F.replace(text, F.lit(" "), F.lit(between))
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp as UTC wall-clock text to the second, whatever the session time zone."""
+    return clock_text(F.unix_seconds(ts))

@@ -16,6 +16,11 @@ EPOCH_1900 = -2209161600  # 1899-12-30, the base of serials from 60 on
 EPOCH_1900_EARLY = -2209075200  # 1899-12-31, the base of serials 1 to 59
 EPOCH_1904 = -2082844800  # 1904-01-01
 END_OF_YEAR_9999 = 253402300800  # 10000-01-01
+# Above any serial of a four-digit year.
+MAX_SERIAL = 3_000_000
+
+# Rows of a merged range expanded by one task.
+MERGE_BAND_ROWS = 10_000
 
 
 def select_cells(cells: DataFrame, sheet: str, row: int | None = None, column: int | None = None) -> DataFrame:
@@ -56,35 +61,35 @@ def flag_date_formats(cells: DataFrame) -> DataFrame:
     )
 
 
-def serial_to_iso(serial: Column, date1904: Column, session_time_zone: str) -> Column:
+def serial_to_iso(serial: Column, date1904: Column) -> Column:
     """ISO date-time text of a serial day count, or null when out of range.
 
     1904 system: days from 1904-01-01. 1900 system: days from 1899-12-30,
-    except serials from 1 to below 60, which count from 1899-12-31; serials
-    in [0, 1) are times of day on 1899-12-30. Rounded to the nearest second.
+    except serials from 1 to below 60, which count from 1899-12-31. In both,
+    serials in [0, 1) are times of day on 1899-12-30. Rounded to the nearest second.
     """
     base = (
-        F.when(date1904, F.lit(EPOCH_1904))
-        .when((serial >= 1) & (serial < 60), F.lit(EPOCH_1900_EARLY))
+        F.when(serial < 1, F.lit(EPOCH_1900))
+        .when(date1904, F.lit(EPOCH_1904))
+        .when(serial < 60, F.lit(EPOCH_1900_EARLY))
         .otherwise(F.lit(EPOCH_1900))
     )
-    seconds = base + F.round(serial * 86400).cast("bigint")
-    text = fn.utc_text(F.timestamp_seconds(seconds), session_time_zone, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when((serial >= 0) & (seconds < END_OF_YEAR_9999), text)
+    # Huge numbers are told apart before they are turned into seconds.
+    seconds = base + F.when((serial >= 0) & (serial < MAX_SERIAL), F.round(serial * 86400)).cast("bigint")
+    return F.when(seconds < END_OF_YEAR_9999, fn.clock_text(seconds, "T"))
 
 
-def normalize_dates(cells: DataFrame, date1904: DataFrame, session_time_zone: str) -> DataFrame:
+def normalize_dates(cells: DataFrame, date1904: DataFrame) -> DataFrame:
     """Date-formatted serials and native date-times become ISO text of type datetime.
 
-    ``date1904`` maps upload_id to its workbook date system; it is broadcast
-    only after its size is measured.
+    ``date1904`` maps upload_id to its workbook date system.
     """
     systems = written(date1904.select("upload_id", "date1904"))
     c = cells.where(F.col("value").isNotNull()).join(systems, "upload_id", "left")
     nt = F.col("native_type")
     is_serial = nt.isin("int", "float") & F.coalesce(fn.date_format_strict(F.col("number_format")), F.lit(False))
     serial = fn.value_number(F.col("value"))
-    iso = serial_to_iso(serial, F.coalesce(F.col("date1904"), F.lit(False)), session_time_zone)
+    iso = serial_to_iso(serial, F.coalesce(F.col("date1904"), F.lit(False)))
     converted = F.when(is_serial, iso)
     value = (
         F.when(nt == "datetime", F.regexp_replace(F.col("value"), r"^(\S+)\s+", "$1T"))
@@ -119,10 +124,14 @@ def expand_ranges(ranges: DataFrame) -> DataFrame:
     Where ranges overlap, the range with the smallest top row, then left
     column, owns the position.
     """
-    r = ranges.distinct()
-    pos = r.select(
+    bands = ranges.distinct().select(
+        "upload_id", "sheet_name", "min_row", "min_col", "max_row", "max_col",
+        F.explode(F.sequence("min_row", "max_row", F.lit(MERGE_BAND_ROWS).cast("bigint"))).alias("_from"),
+    )
+    # A merge down a whole column is cut into bands, which are spread over tasks before they are expanded.
+    pos = bands.repartition("upload_id", "sheet_name", "_from").select(
         "upload_id", "sheet_name", "min_row", "min_col",
-        F.explode(F.sequence("min_row", "max_row")).alias("row_id"),
+        F.explode(F.sequence("_from", F.least("max_row", F.col("_from") + (MERGE_BAND_ROWS - 1)))).alias("row_id"),
         F.sequence(F.col("min_col"), F.col("max_col")).alias("_cols"),
     ).select("upload_id", "sheet_name", "min_row", "min_col", "row_id", F.explode("_cols").alias("column_id"))
     owner = pos.groupBy("upload_id", "sheet_name", "row_id", "column_id").agg(
@@ -138,9 +147,8 @@ def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every position of a merged range takes the value and format of its top-left cell.
 
     ``cells`` may hold repeated loads. Positions of a range with no landed
-    cell are added. Merge positions are far fewer than cells: they are
-    measured and broadcast, so the cell table is shuffled only once, to
-    remove copies; the top-left lookups and the search for positions without
+    cell are added. Merge positions are written first, so Spark joins them by
+    their real size; the top-left lookups and the search for positions without
     a cell run on the raw scan and de-duplicate only their few matches.
     """
     owned = written(expand_ranges(ranges))
@@ -148,7 +156,7 @@ def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
         "upload_id", "sheet_name", F.col("top_row").alias("row_id"), F.col("left_col").alias("column_id")
     ).distinct()
     tl = (
-        cells.join(F.broadcast(corners), list(CELL_KEY), "left_semi")
+        cells.join(corners, list(CELL_KEY), "left_semi")
         .select(
             "upload_id", "sheet_name",
             F.col("row_id").alias("top_row"), F.col("column_id").alias("left_col"),
@@ -165,7 +173,7 @@ def fill_merged_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
         F.when(inside, F.col("_tn")).otherwise(F.col("native_type")).alias("native_type"),
         F.when(inside, F.col("_tf")).otherwise(F.col("number_format")).alias("number_format"),
     )
-    present = cells.select(*CELL_KEY).join(F.broadcast(owned.select(*CELL_KEY)), list(CELL_KEY), "left_semi")
+    present = cells.select(*CELL_KEY).join(owned.select(*CELL_KEY), list(CELL_KEY), "left_semi")
     missing = filled.join(present.distinct(), list(CELL_KEY), "left_anti").select(
         *CELL_KEY, F.col("_tv").alias("value"), F.col("_tn").alias("native_type"), F.col("_tf").alias("number_format")
     )
@@ -284,21 +292,21 @@ def cells_to_table(cells: DataFrame, sheet: str, names: Sequence[str]) -> DataFr
     )
 
 
-def text_of(col: Column, dtype: str, session_time_zone: str) -> Column:
+def text_of(col: Column, dtype: str) -> Column:
     """Cell text of a typed value: digits for integers, UTC text for timestamps."""
     if dtype == "timestamp":
-        return fn.utc_text(col, session_time_zone)
+        return fn.utc_text(col)
     return col.cast("string")
 
 
-def table_to_cells(df: DataFrame, order: str, session_time_zone: str) -> DataFrame:
+def table_to_cells(df: DataFrame, order: str) -> DataFrame:
     """Flatten a table into cells; rows numbered from 2 by ``order``, columns from 1."""
     from cellwise.operators.sequence import global_row_number
 
     types = dict(df.dtypes)
     entries = F.array(
         *[
-            F.struct(F.lit(i + 1).alias("column_id"), text_of(F.col(c), types[c], session_time_zone).alias("value"))
+            F.struct(F.lit(i + 1).alias("column_id"), text_of(F.col(c), types[c]).alias("value"))
             for i, c in enumerate(df.columns)
         ]
     )
@@ -320,8 +328,10 @@ def sheet_json(cells: DataFrame, lines: bool = False) -> DataFrame:
     """
     nt, v = F.col("native_type"), F.col("value")
     num = fn.value_number(v)
-    quoted = F.regexp_extract(F.to_json(F.array(v)), r"^\[(.*)\]$", 1)
-    iso = F.date_format(F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")), "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    in_array = F.to_json(F.array(v))
+    quoted = F.substring(in_array, F.lit(2), F.length(in_array) - 2)
+    is_time = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z") & v.try_cast("timestamp_ntz").isNotNull()
+    iso = F.when(is_time, F.concat(v.substr(1, 10), F.lit("T"), v.substr(12, 8), F.lit("."), F.rpad(v.substr(21, 3), 3, "0")))
     json_value = (
         F.when(v.isNull(), F.lit("null"))
         .when((nt == "int") & num.isNotNull(), v)
@@ -389,15 +399,17 @@ def detect_table_regions(cells: DataFrame, band_rows: int = REGION_BAND_ROWS) ->
 
     cloudpickle.register_pickle_by_value(unionfind)
     scope = ["upload_id", "sheet_name"]
-    segs = written(row_segments(cells).withColumn("band", F.floor(F.col("row_id") / F.lit(band_rows))))
-    n = cells.sparkSession.sparkContext.defaultParallelism
-    local = (
-        segs.select(*unionfind.COLUMNS)
-        .repartition(n, *scope, "band")
+    segs_rooted = written(
+        row_segments(cells)
+        .withColumn("band", F.floor(F.col("row_id") / F.lit(band_rows)))
+        .select(*unionfind.COLUMNS)
+        .repartition(*scope, "band")
         .sortWithinPartitions(*scope, "band", "row_id", "c1")
-        .mapInPandas(unionfind.band_roots, "upload_id long, sheet_name string, node long, root long")
+        .mapInPandas(
+            unionfind.band_roots,
+            "upload_id long, sheet_name string, row_id long, c1 int, c2 int, n long, root long",
+        )
     )
-    segs_rooted = segs.join(local, [*scope, "node"])
     last = segs_rooted.where(F.col("row_id") % band_rows == band_rows - 1).select(
         *scope, "row_id", F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("root").alias("u")
     )

@@ -70,8 +70,7 @@ def typed_value(value: Column, column_type: str) -> Column:
     if t == "date":
         return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"), F.try_to_date(v.substr(1, 10), "yyyy-MM-dd"))
     if t == "timestamp":
-        ts = F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))
-        return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), ts.cast("timestamp_ntz"))
+        return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), v.try_cast("timestamp_ntz"))
     if t == "boolean":
         return F.when(F.lower(v) == "true", F.lit(True)).when(F.lower(v) == "false", F.lit(False))
     if st == "double":

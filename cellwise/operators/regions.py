@@ -2,13 +2,12 @@
 
 A dataset starts at the cell holding its start text and, optionally, ends at
 the row of the cell holding its end text. Each field is a column at a fixed
-offset from the start anchor. The anchor search is a broadcast join of the
-cells against the (fixed-size) anchor texts, with the texts also pushed into
-the Parquet scan as an ``IN`` filter, so only matching cells leave the scan.
-Extraction is an equi-join on (upload, sheet, column) with the row interval
-as a residual condition; the field map side is broadcast only when its
-measured size allows, otherwise it is a shuffle join that adaptive execution
-splits when one tall sheet dominates.
+offset from the start anchor. The anchor search joins the cells to the
+(fixed-size) anchor texts, with the texts also pushed into the Parquet scan as
+an ``IN`` filter, so only matching cells leave the scan. Extraction is an
+equi-join on (upload, sheet, column) with the row interval as a residual
+condition. The field map is written first, so Spark chooses the join by its real
+size and splits a tall sheet that dominates a shuffle join.
 """
 
 from __future__ import annotations
@@ -32,9 +31,8 @@ def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame
     """Cells whose sheet and exact text match a spec; one row per distinct cell.
 
     Shared specs (no ``upload_id``) are configuration: their texts are pushed
-    into the scan and the specs broadcast. Per-upload specs, read from each
-    workbook, grow with the uploads: they join on the upload as well and are
-    broadcast only when their measured size allows.
+    into the scan. Per-upload specs, read from each workbook, grow with the
+    uploads: they join on the upload as well.
     """
     per_upload = "upload_id" in specs.columns
     c = cells
@@ -46,7 +44,7 @@ def _anchor_hits(cells: DataFrame, specs: DataFrame, text_col: str) -> DataFrame
         texts = sorted({r[text_col] for r in rows})
         sheets = sorted({r["sheet_name"] for r in rows})
         c = c.where(F.col("value").isin(texts) & F.col("sheet_name").isin(sheets))
-        s = F.broadcast(specs).alias("s")
+        s = specs.alias("s")
         cond = F.lit(True)
     c = c.alias("c")
     hits = c.join(
@@ -161,7 +159,7 @@ def _place(uploads: DataFrame, fields: DataFrame, pairs: DataFrame, carry: list[
     grid = per_upload(uploads, datasets, "dataset_id")
     p = pairs.select("upload_id", "dataset_id", "anchor_row", "anchor_column", "end_row")
     placed = grid.join(p, ["upload_id", "dataset_id"], "left")
-    joined = placed.join(F.broadcast(fields), "dataset_id")
+    joined = placed.join(fields, "dataset_id")
     return joined.select(
         "upload_id",
         "dataset_id",
@@ -253,7 +251,7 @@ def anchor_problems(sheets: DataFrame, field_specs: DataFrame, starts: DataFrame
     """Per upload and dataset: missing, repeated or misplaced anchors."""
     ds = field_specs.select("dataset_id", "sheet_name").distinct()
     bounded_rows(ds, CONFIG_MAX_ROWS, "dataset list")
-    base = sheets.select("upload_id", "sheet_name").distinct().join(F.broadcast(ds), "sheet_name")
+    base = sheets.select("upload_id", "sheet_name").distinct().join(ds, "sheet_name")
     s = starts.groupBy("upload_id", "dataset_id").agg(
         F.count(F.lit(1)).alias("start_matches"), F.min("anchor_row").alias("first_start")
     )
@@ -279,7 +277,7 @@ def anchor_problems(sheets: DataFrame, field_specs: DataFrame, starts: DataFrame
     )
 
 
-def _squash(c):
+def squash(c):
     """Lower-case text with all white space removed."""
     return F.lower(F.regexp_replace(c, r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]+", ""))
 
@@ -306,7 +304,7 @@ def header_conformance(cells: DataFrame, field_map: DataFrame, starts: DataFrame
     status = (
         F.when(F.col("header").isNull(), "missing")
         .when(F.col("header") == F.col("field_id"), "exact")
-        .when(_squash(F.col("header")) == _squash(F.col("field_id")), "loose")
+        .when(squash(F.col("header")) == squash(F.col("field_id")), "loose")
         .otherwise("mismatch")
     )
     return j.select(fm.upload_id, fm.dataset_id, fm.field_id, F.col("header"), status.alias("status"))

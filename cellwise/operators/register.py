@@ -121,34 +121,23 @@ def rows_with_values(field_cells: DataFrame, dataset_ids: list[str]) -> DataFram
     )
 
 
-def picklist_drift(embedded: DataFrame, shared: DataFrame) -> DataFrame:
+def picklist_drift(uploads: DataFrame, embedded: DataFrame, shared: DataFrame) -> DataFrame:
     """Values found in only one of an upload's embedded lists and the shared lists.
 
+    ``uploads`` are those with a PickList sheet, whether or not it holds a list;
     ``embedded`` is (upload_id, keyword, allowed); ``shared`` is (list_name,
-    value) of the shared lists' non-null values, configuration-sized: it is
-    attached to each upload with a PickList sheet as a literal array.
+    value) of the shared lists' non-null values. Lists are compared as wholes,
+    so only differing values become rows.
     """
-    uploads = embedded.select("upload_id").distinct()
-    e = embedded.select("upload_id", F.col("keyword").alias("list_name"), F.explode("allowed").alias("value")).distinct()
-    s_vals = shared.select("list_name", "value").distinct()
-    s = _attach_to_uploads(uploads, s_vals)
-    keys = ["upload_id", "list_name", "value"]
-    embedded_only = e.join(s, keys, "left_anti").withColumn("side", F.lit("embedded_only"))
-    shared_only = s.join(e, keys, "left_anti").withColumn("side", F.lit("shared_only"))
-    return embedded_only.unionByName(shared_only)
-
+    own = embedded.select("upload_id", F.col("keyword").alias("list_name"), F.explode("allowed").alias("value")).select(
+        "upload_id", F.struct("list_name", "value").alias("item")
+    )
+    lists = uploads.join(own.groupBy("upload_id").agg(F.collect_set("item").alias("own")), "upload_id", "left")
+    common = shared.select(F.struct("list_name", "value").alias("item")).agg(F.collect_set("item").alias("common"))
+    none = F.array().cast(common.schema["common"].dataType)
+    both = lists.select("upload_id", F.coalesce("own", none).alias("own"), common.scalar().alias("common"))
 
-def _attach_to_uploads(uploads: DataFrame, config: DataFrame) -> DataFrame:
-    """Every upload paired with every row of a configuration-sized table.
+    def only(a: str, b: str, side: str) -> DataFrame:
+        return both.select("upload_id", F.inline(F.array_except(a, b))).withColumn("side", F.lit(side))
 
-    The configuration rows are gathered into one literal array and exploded
-    per upload, so the pairing is a projection, not a join.
-    """
-    from cellwise.operators.sizing import bounded_rows
-
-    rows = bounded_rows(config, 100_000, "configuration")
-    cols = config.columns
-    arr = F.array(*[F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in config.dtypes]) for r in rows])
-    if not rows:
-        return uploads.select("upload_id", *[F.lit(None).cast(t).alias(c) for c, t in config.dtypes]).limit(0)
-    return uploads.select("upload_id", F.inline(arr)).select("upload_id", *cols)
+    return only("own", "common", "embedded_only").unionByName(only("common", "own", "shared_only"))

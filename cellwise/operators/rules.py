@@ -79,13 +79,13 @@ def shared_picklists(picklist_values: DataFrame) -> DataFrame:
 
 def attach_picklists(rules: DataFrame, picklists: DataFrame) -> DataFrame:
     """Add the allowed values of the list whose name equals the keyword."""
-    lists = F.broadcast(picklists.select("list_name", "allowed"))
+    lists = picklists.select("list_name", "allowed")
     return rules.join(lists, rules.keyword == lists.list_name, "left").drop("list_name")
 
 
 def bind_rules(rules: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Rules of declared fields; list rules take the keyword PickList."""
-    declared = F.broadcast(field_specs.select("dataset_id", "field_id").distinct())
+    declared = field_specs.select("dataset_id", "field_id").distinct()
     return rules.join(declared, ["dataset_id", "field_id"], "left_semi").withColumn(
         "keyword", F.when(F.col("allowed").isNotNull(), F.lit("PickList")).otherwise(F.col("keyword"))
     ).select("rule_id", "dataset_id", "field_id", "rule_type", "keyword", "allowed")
@@ -93,7 +93,7 @@ def bind_rules(rules: DataFrame, field_specs: DataFrame) -> DataFrame:
 
 def attach_palette(rules: DataFrame, palette: DataFrame, how: str = "inner") -> DataFrame:
     """Add check text and formulas; an inner join drops unknown keywords."""
-    p = F.broadcast(palette.select("keyword", "check_performed", "python_formula", "formula"))
+    p = palette.select("keyword", "check_performed", "python_formula", "formula")
     return rules.join(p, "keyword", how).select(
         "rule_id", "dataset_id", "field_id", "rule_type", "keyword", "allowed",
         "check_performed", "python_formula", "formula",
@@ -102,7 +102,7 @@ def attach_palette(rules: DataFrame, palette: DataFrame, how: str = "inner") ->
 
 def distinct_keywords(resolved_rules: DataFrame, palette: DataFrame) -> DataFrame:
     """Keywords in use, with how many rules use each and whether the palette knows it."""
-    known = F.broadcast(palette.select(F.col("keyword").alias("_k")).distinct())
+    known = palette.select(F.col("keyword").alias("_k")).distinct()
     counts = resolved_rules.groupBy("keyword").agg(F.count(F.lit(1)).alias("rules"))
     return counts.join(known, counts.keyword == known._k, "left").select(
         "keyword", "rules", F.col("_k").isNotNull().alias("in_palette")

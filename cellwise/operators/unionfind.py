@@ -12,8 +12,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-COLUMNS = ("upload_id", "sheet_name", "band", "row_id", "c1", "c2", "node")
-OUT_COLUMNS = ["upload_id", "sheet_name", "node", "root"]
+COLUMNS = ("upload_id", "sheet_name", "band", "row_id", "c1", "c2", "node", "n")
+OUT_COLUMNS = ["upload_id", "sheet_name", "row_id", "c1", "c2", "n", "root"]
 
 
 def _roots(rows: list[tuple]) -> list[int]:
@@ -58,7 +58,7 @@ def band_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def flush():
         for r, root in zip(group, _roots(group)):
-            out.append((r[0], r[1], r[6], root))
+            out.append((r[0], r[1], r[3], r[4], r[5], r[7], root))
 
     for batch in batches:
         for row in zip(*[batch[c].tolist() for c in COLUMNS]):

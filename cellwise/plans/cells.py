@@ -22,10 +22,6 @@ from cellwise.sources.tables import CELL_KEY, landed_cells, raw_cells, read_tabl
 DEFAULT_RUN_TIME = datetime(2026, 3, 1, 12, 34, 56, 789012, tzinfo=timezone.utc)
 
 
-def _tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def classify_cells(spark: SparkSession, base: str) -> DataFrame:
     c = landed_cells(spark, base, ["value", "error"])
     return ops.classify_cells(c).select(*CELL_KEY, "value", "cell_type")
@@ -43,7 +39,7 @@ def flag_date_formats(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
     c = landed_cells(spark, base, ["value", "native_type", "number_format"])
-    return ops.normalize_dates(c, read_table(spark, base, "uploads"), _tz(spark))
+    return ops.normalize_dates(c, read_table(spark, base, "uploads"))
 
 
 def format_scientific(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +108,7 @@ def table_to_cells(spark: SparkSession, base: str) -> DataFrame:
     subs = read_table(spark, base, "submitters").select(
         "submitter_id", "org_name", "sector", "region_code", "contact_email", "registered_at"
     )
-    return ops.table_to_cells(subs, "submitter_id", _tz(spark))
+    return ops.table_to_cells(subs, "submitter_id")
 
 
 DATASET_SHEET_HEADERS = (

@@ -111,7 +111,7 @@ WITH c AS (
   FROM c LEFT JOIN uploads u USING (upload_id)
 ), k AS (
   SELECT *, CASE WHEN native_type IN ('int', 'float') AND strict AND x >= 0 AND x < 3000000 THEN
-              CASE WHEN d1904 THEN TIMESTAMP '1904-01-01' WHEN x >= 1 AND x < 60 THEN TIMESTAMP '1899-12-31'
+              CASE WHEN x < 1 THEN TIMESTAMP '1899-12-30' WHEN d1904 THEN TIMESTAMP '1904-01-01' WHEN x < 60 THEN TIMESTAMP '1899-12-31'
                    ELSE TIMESTAMP '1899-12-30' END + to_seconds(CAST(round(x * 86400) AS BIGINT)) END AS ts
   FROM j
 ), m AS (

@@ -6,7 +6,8 @@ writes those uploads' results under a fresh attempt folder of the run. The
 run is committed by writing a small commit record (run number, attempt and
 load-time watermark) after the results; readers see only committed
 attempts, and for each upload only the latest committed run that
-recomputed it. A run stopped before its commit is redone in full, under
+recomputed it, even if that run found nothing: every attempt also lists the
+uploads it recomputed. A run stopped before its commit is redone in full, under
 the same run number and a new attempt, by the next run; nothing is deleted.
 """
 
@@ -78,6 +79,7 @@ class IncrementalValidator:
         scope = seen.join(touched, "upload_id", "left_semi").select(*CELL_COLUMNS)
         results = validate_cells(scope, rule_set).select(*OUTPUT_COLUMNS)
         attempt = new_attempt()
+        touched.write.mode("errorifexists").parquet(f"{self.state}/uploads/run={run_no}/{attempt}")
         results.write.mode("errorifexists").parquet(f"{self.state}/results/run={run_no}/{attempt}")
         self._commit(run_no, attempt, int(top))
         return self.current()
@@ -87,9 +89,13 @@ class IncrementalValidator:
         done = self.commits()
         if not done:
             raise LookupError("no committed run yet")
-        paths = [f"{self.state}/results/run={c['run']}/{c['attempt']}" for c in done]
-        r = self.spark.read.option("basePath", f"{self.state}/results").parquet(*paths)
-        latest = r.groupBy("upload_id").agg(F.max("run").alias("run"))
+
+        def committed(kind: str) -> DataFrame:
+            paths = [f"{self.state}/{kind}/run={c['run']}/{c['attempt']}" for c in done]
+            return self.spark.read.option("basePath", f"{self.state}/{kind}").parquet(*paths)
+
+        r = committed("results")
+        latest = committed("uploads").groupBy("upload_id").agg(F.max("run").alias("run"))
         return r.join(latest, ["upload_id", "run"], "left_semi").select(*OUTPUT_COLUMNS)
 
 

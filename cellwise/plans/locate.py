@@ -23,7 +23,12 @@ def find_end_anchors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_anchors(spark: SparkSession, base: str) -> DataFrame:
-    return regions.pair_anchors(find_start_anchors(spark, base), find_end_anchors(spark, base))
+    return regions.pair_anchors(*_anchors(spark, base))
+
+
+def _anchors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Start and end anchors from one scan of the cells."""
+    return regions.find_anchors(_cells(spark, base), read_table(spark, base, "field_specs"))
 
 
 def build_field_map(spark: SparkSession, base: str) -> DataFrame:
@@ -46,11 +51,12 @@ def extract_field_cells(spark: SparkSession, base: str) -> DataFrame:
 def anchor_problems(spark: SparkSession, base: str) -> DataFrame:
     specs = read_table(spark, base, "field_specs")
     sheets = raw_cells(spark, base, ["upload_id", "sheet_name"]).distinct()
-    return regions.anchor_problems(
-        sheets, specs, find_start_anchors(spark, base), find_end_anchors(spark, base)
-    )
+    return regions.anchor_problems(sheets, specs, *_anchors(spark, base))
 
 
 def header_conformance(spark: SparkSession, base: str) -> DataFrame:
-    fmap = build_field_map(spark, base)
-    return regions.header_conformance(_cells(spark, base), fmap, find_start_anchors(spark, base))
+    from cellwise.plans.validate import anchored_field_map
+
+    starts, ends = _anchors(spark, base)
+    fmap = anchored_field_map(read_table(spark, base, "field_specs"), regions.pair_anchors(starts, ends))
+    return regions.header_conformance(_cells(spark, base), fmap, starts)

@@ -49,13 +49,16 @@ def targets_of(publish_targets: DataFrame, data_map: DataFrame) -> list[Target]:
 
 
 def publish_field_cells(cells: DataFrame, field_specs: DataFrame, data_map: DataFrame, open_ended: bool = True) -> DataFrame:
-    """Extracted cells of every data map field, located by the field specs' anchors."""
+    """Extracted cells of every data map field, located by the field specs' anchors.
+
+    Copies from repeated loads stay: the tables made from them take one value per row and column.
+    """
     starts, ends = regions.find_anchors(cells, field_specs)
     pairs = regions.pair_anchors(starts, ends)
     fields = data_map.select("dataset_id", "sheet_name", "field_id", "row_offset", "column_offset")
     bounded_rows(fields, CONFIG_MAX_ROWS, "data map")
     fmap = pairs.select("upload_id", "dataset_id", "anchor_row", "anchor_column", "end_row").join(
-        F.broadcast(fields), "dataset_id"
+        fields, "dataset_id"
     ).select(
         "upload_id", "dataset_id", "sheet_name", "field_id", "anchor_row", "anchor_column",
         (F.col("anchor_row") + F.col("row_offset")).alias("start_row"),
@@ -64,7 +67,7 @@ def publish_field_cells(cells: DataFrame, field_specs: DataFrame, data_map: Data
     )
     from cellwise.plans.validate import declared_sheets
 
-    return regions.extract_field_cells(declared_sheets(cells, data_map), fmap, open_ended=open_ended)
+    return regions.extract_field_cells(declared_sheets(cells, data_map), fmap, open_ended=open_ended, deduplicate=False)
 
 
 def wide_tables(field_cells: DataFrame, targets: list[Target]) -> dict[str, DataFrame]:
@@ -86,8 +89,16 @@ def _load(spark: SparkSession, base: str):
     return cells, field_specs, data_map, targets
 
 
-def published_tables(spark: SparkSession, base: str, typed: bool = False) -> tuple[list[Target], dict[str, DataFrame]]:
-    cells, field_specs, data_map, targets = _load(spark, base)
+def published_tables(
+    spark: SparkSession, base: str, typed: bool = False, cells: DataFrame | None = None, dataset_id: str | None = None
+) -> tuple[list[Target], dict[str, DataFrame]]:
+    """Every target's wide table, from the landed cells or from ``cells``; only one dataset's if ``dataset_id`` is given."""
+    landed, field_specs, data_map, targets = _load(spark, base)
+    cells = landed if cells is None else cells
+    if dataset_id:
+        wanted = F.col("dataset_id") == dataset_id
+        field_specs, data_map = field_specs.where(wanted), data_map.where(wanted)
+        targets = [t for t in targets if t.dataset_id == dataset_id]
     fc = written(publish_field_cells(cells, field_specs, data_map))
     tables = wide_tables(fc, targets)
     if typed:
@@ -124,10 +135,10 @@ def pivot_dataset(spark: SparkSession, base: str, dataset_id: str = "Staff") ->
     """The dataset as a wide table, one column per declared field in field order."""
     from cellwise.plans.validate import field_cells
 
-    specs = read_table(spark, base, "field_specs")
-    rows = bounded_rows(specs.where(F.col("dataset_id") == dataset_id), CONFIG_MAX_ROWS, "field specs")
+    specs = read_table(spark, base, "field_specs").where(F.col("dataset_id") == dataset_id)
+    rows = bounded_rows(specs, CONFIG_MAX_ROWS, "field specs")
     fields = [r["field_id"] for r in sorted(rows, key=lambda r: (r["field_position"], r["field_id"]))]
-    fc = field_cells(raw_cells(spark, base, CELL_COLUMNS), specs)
+    fc = field_cells(raw_cells(spark, base, CELL_COLUMNS), specs, deduplicate=False)
     return datasets.pivot_dataset(fc, dataset_id, list(dict.fromkeys(fields)))
 
 
@@ -177,7 +188,7 @@ def _staff_target(targets: list[Target]) -> Target:
 def validated_publish(spark: SparkSession, base: str, sink=None) -> DataFrame:
     """Publish Staff rows whose every check passed; quarantine the others with their failed checks."""
     sink = sink or default_sink(spark, base)
-    targets, tables = published_tables(spark, base)
+    targets, tables = published_tables(spark, base, dataset_id="Staff")
     t = _staff_target(targets)
     staff = tables["Staff"]
     failed = (
@@ -196,15 +207,17 @@ def validated_publish(spark: SparkSession, base: str, sink=None) -> DataFrame:
 def upsert_published_returns(spark: SparkSession, base: str, store: VersionedTables | None = None) -> DataFrame:
     """Merge landed returns so each submitter and period keeps only its latest upload's rows.
 
-    The merged table is versioned: the new version keeps existing rows of
-    uploads that are still current, adds rows of current uploads not yet in
-    it, and drops rows of superseded uploads. Rows of an upload depend only
-    on that upload, so merging again, or in another order, gives the same table.
+    The merged table is versioned: the new version holds the landed rows of
+    current uploads and keeps existing rows of current uploads whose cells are
+    no longer landed here. An upload that is landed is replaced as a whole, so
+    cells that arrive later, or rows that vanish, are never mixed with what an
+    earlier merge saw. Rows of an upload depend only on that upload, so merging
+    again, or in another order, gives the same table.
     """
     from cellwise.operators.register import current_landed_uploads
 
     store = store or VersionedTables(spark, f"{job_folder(spark, base)}/tables/merged")
-    targets, tables = published_tables(spark, base)
+    targets, tables = published_tables(spark, base, dataset_id="Staff")
     t = _staff_target(targets)
     landed = raw_cells(spark, base, ["upload_id"]).distinct()
     current = current_landed_uploads(read_table(spark, base, "uploads"), landed)
@@ -216,9 +229,12 @@ def upsert_published_returns(spark: SparkSession, base: str, store: VersionedTab
     if existing is None:
         merged = incoming
     else:
-        kept = existing.join(current.select("upload_id"), "upload_id", "left_semi")
-        new_uploads = incoming.join(existing.select("upload_id").distinct(), "upload_id", "left_anti")
-        merged = kept.unionByName(new_uploads)
+        known = read_table(spark, base, "uploads")
+        archived = existing.join(landed, "upload_id", "left_anti").select("upload_id").distinct()
+        still_current = current_landed_uploads(known, landed.unionByName(archived)).select("upload_id")
+        merged = incoming.unionByName(existing.join(archived, "upload_id", "left_semi")).join(
+            still_current, "upload_id", "left_semi"
+        )
     return store.commit(name, merged.select(*incoming.columns))
 
 
@@ -232,7 +248,7 @@ def staff_hours_by_role(spark: SparkSession, base: str) -> DataFrame:
         (F.col("list_name") == "Roles") & F.col("value").isNotNull()
     ).select(F.col("value").alias("role")).distinct()
     bounded_rows(roles, CONFIG_MAX_ROWS, "roles list")
-    counted = merged.join(F.broadcast(roles), "role", "left_semi").where(F.col("weekly_hours").isNotNull())
+    counted = merged.join(roles, "role", "left_semi").where(F.col("weekly_hours").isNotNull())
     return counted.groupBy("period", "role").agg(
         F.count(F.lit(1)).alias("staff"), F.sum("weekly_hours").alias("total_hours")
     )

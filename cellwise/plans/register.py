@@ -42,7 +42,7 @@ def picklist_drift(spark: SparkSession, base: str) -> DataFrame:
     pl = raw_cells(spark, base, [*CELL_KEY, "value"]).where(F.col("sheet_name") == "PickList").distinct()
     embedded = rules.picklists_from_cells(pl)
     shared = read_table(spark, base, "picklist_values").where(F.col("value").isNotNull())
-    return register.picklist_drift(embedded, shared)
+    return register.picklist_drift(pl.select("upload_id").distinct(), embedded, shared)
 
 
 def return_scorecard(spark: SparkSession, base: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 The plan, end to end:
 
-1. anchors: a broadcast join of the raw cells against the anchor texts
-   (pushed into the scan), then a distinct over the few matching cells;
+1. anchors: the raw cells joined to the anchor texts (pushed into the scan),
+   then a distinct over the few matching cells;
 2. field map: anchor pairings joined to the field specs (configuration);
-3. extraction: the raw cells joined to the measured, broadcast field map on
+3. extraction: the raw cells joined to the written field map on
    (upload, sheet, column) with the row range as a residual condition, then
    copies of repeated loads removed on the narrow extracted rows;
-4. checks: a broadcast join to the resolved rules and one ``CASE`` over the
+4. checks: a join to the resolved rules and one ``CASE`` over the
    palette predicates.
 
 The cell table is scanned twice (anchors, extraction) but shuffled only
@@ -62,17 +62,17 @@ def shared_rule_set(spark: SparkSession, base: str) -> RuleSet:
     field_specs = read_table(spark, base, "field_specs")
     palette = rules.palette_predicates(read_table(spark, base, "palette"))
     bound = resolved_rules(read_table(spark, base, "rule_matrix"), read_table(spark, base, "picklist_values"), field_specs)
-    attached = bound.join(F.broadcast(palette.select("keyword", "check_performed", "python_formula", "formula", "predicate")), "keyword")
+    attached = bound.join(palette.select("keyword", "check_performed", "python_formula", "formula", "predicate"), "keyword")
     preds = [r["predicate"] for r in bounded_rows(palette.select("predicate").distinct(), 10_000, "palette") if r["predicate"]]
     return RuleSet(field_specs, attached, preds)
 
 
-def field_cells(cells: DataFrame, field_specs: DataFrame, open_ended: bool = True) -> DataFrame:
-    """Extracted cells of every anchored field, copies removed."""
+def field_cells(cells: DataFrame, field_specs: DataFrame, open_ended: bool = True, deduplicate: bool = True) -> DataFrame:
+    """Extracted cells of every anchored field, copies removed unless the caller does not mind them."""
     starts, ends = regions.find_anchors(cells, field_specs)
     pairs = regions.pair_anchors(starts, ends)
     fmap = anchored_field_map(field_specs, pairs)
-    return regions.extract_field_cells(declared_sheets(cells, field_specs), fmap, open_ended=open_ended)
+    return regions.extract_field_cells(declared_sheets(cells, field_specs), fmap, open_ended=open_ended, deduplicate=deduplicate)
 
 
 def declared_sheets(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
@@ -90,17 +90,14 @@ def declared_sheets(cells: DataFrame, field_specs: DataFrame) -> DataFrame:
 def anchored_field_map(field_specs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Field placements for anchored datasets only (no null rows).
 
-    Shared specs are configuration and broadcast; per-upload specs also join
-    on the upload and are broadcast only after measuring them.
+    Per-upload specs also join on the upload; they are written first, so Spark
+    knows their size.
     """
     keys = ["upload_id", "dataset_id"] if "upload_id" in field_specs.columns else ["dataset_id"]
     fields = field_specs.select(
         *keys, "sheet_name", "field_id", "field_position", "row_offset", "column_offset"
     ).distinct()
-    if len(keys) == 1:
-        bounded_rows(fields, regions.CONFIG_MAX_ROWS, "field configuration")
-        fields = F.broadcast(fields)
-    else:
+    if len(keys) > 1:
         fields = written(fields)
     p = pairs.select("upload_id", "dataset_id", "anchor_row", "anchor_column", "end_row")
     return p.join(fields, keys).select(
@@ -151,11 +148,13 @@ def validate_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
     key = files_fingerprint(spark, base, RESULT_INPUTS, RESULT_LAYOUT)
     store = VersionedTables(spark, f"{job_folder(spark, base)}/validation")
-    written = store.current(f"results/{key}")
-    if written is None:
-        written = store.commit_once(f"results/{key}", compute_results(spark, base))
-        store.commit_once(f"report/{key}", reports.validation_report(written))
-    return written
+    results = store.current(f"results/{key}")
+    if results is None:
+        results = store.commit_once(f"results/{key}", compute_results(spark, base))
+    # A run stopped between the two writes leaves the report to the next one.
+    if store.current(f"report/{key}") is None:
+        store.commit_once(f"report/{key}", reports.validation_report(results))
+    return results
 
 
 def _results(spark: SparkSession, base: str) -> DataFrame:
@@ -163,9 +162,9 @@ def _results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _with_rules(spark: SparkSession, base: str, results: DataFrame) -> DataFrame:
-    """Results with their rule's formula and allowed list (a broadcast join to configuration)."""
+    """Results with their rule's formula and allowed list ."""
     rules_table = shared_rule_set(spark, base).checks.select("rule_id", "rule_type", "formula", "allowed")
-    return results.join(F.broadcast(rules_table), ["rule_id", "rule_type"])
+    return results.join(rules_table, ["rule_id", "rule_type"])
 
 
 def planned_checks_job(spark: SparkSession, base: str) -> DataFrame:
@@ -217,7 +216,7 @@ def number_results(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_formulas(spark: SparkSession, base: str) -> DataFrame:
     """Keywords applied to at least one extracted cell, with their palette formula."""
-    palette = F.broadcast(read_table(spark, base, "palette").select("keyword", "formula"))
+    palette = read_table(spark, base, "palette").select("keyword", "formula")
     used = _results(spark, base).select("keyword").distinct()
     return used.join(palette, "keyword", "left").select("keyword", "formula")
 
@@ -247,14 +246,14 @@ def failure_rate_by_submitter(spark: SparkSession, base: str) -> DataFrame:
 
 def _profile_cells(spark: SparkSession, base: str) -> DataFrame:
     cells = raw_cells(spark, base, CELL_COLUMNS)
-    fc = field_cells(cells, read_table(spark, base, "field_specs"))
-    return fc.select("upload_id", "dataset_id", "field_id", "row_id", "column_id", "value").distinct()
+    fc = field_cells(cells, read_table(spark, base, "field_specs"), deduplicate=False)
+    return fc.select("upload_id", "dataset_id", "field_id", "row_id", "column_id", "value")
 
 
 def field_profile(spark: SparkSession, base: str) -> DataFrame:
     from cellwise.functions.cells import cell_type
 
-    fc = _profile_cells(spark, base).withColumn("cell_type", cell_type(F.col("value")))
+    fc = _profile_cells(spark, base).distinct().withColumn("cell_type", cell_type(F.col("value")))
     return fc.groupBy("dataset_id", "field_id").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("value").isNull()).alias("blanks"),

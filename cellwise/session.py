@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +35,16 @@ def local_session(
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, incremental state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local run) does it fall back to a folder under the session's warehouse.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local run without that
+    setting falls back to a folder under the session's warehouse; on a cluster
+    every executor would write to a disk of its own there.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_state"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

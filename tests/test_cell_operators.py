@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import fixtures
 from cellwise.operators import cells as ops
+from cellwise.operators import datasets
 from cellwise.plans import cells as jobs
 from oracle import assert_same, duck
 
@@ -188,3 +189,25 @@ def test_sheets_to_json_matches_python(spark, small_dir):
     expected = {k: [rowmap[r] for r in sorted(rowmap)] for k, rowmap in want.items()}
     got = {(r["upload_id"], r["sheet_name"]): json.loads(r["json"]) for r in jobs.sheets_to_json(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    """02:30 on 2021-03-14 does not exist in New York; texts keep it all the same."""
+    schema = "upload_id long, sheet_name string, row_id long, column_id int, value string, native_type string, number_format string, error string"
+    df = spark.createDataFrame(
+        [(1, "S", 1, 1, "44269.104166667", "float", "yyyy-mm-dd", None), (1, "S", 1, 2, "2021-03-14 02:30:00", "datetime", None, None),
+         (1, "S", 1, 3, "1e300", "float", "yyyy-mm-dd", None), (1, "S", 1, 4, "a\u0085b ", "str", None, None)], schema,
+    )
+    systems = spark.createDataFrame([(1, False)], "upload_id long, date1904 boolean")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        dates = {r.column_id: r.value for r in ops.normalize_dates(df, systems).collect()}
+        text = ops.sheet_json(df).collect()[0].json
+        typed = datasets.type_columns(df.where("column_id = 2").select("value"), {"value": "timestamp"}).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert dates == {1: "2021-03-14T02:30:00", 2: "2021-03-14T02:30:00", 3: "1e300", 4: "a\u0085b "}
+    row = json.loads(text)[0]
+    assert row["1"] == "2021-03-14T02:30:00.000" and row["3"] == "a\u0085b "
+    assert str(typed[0].value) == "2021-03-14 02:30:00"

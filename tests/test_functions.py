@@ -62,12 +62,12 @@ def test_date_format_flags(spark, fmt, loose, strict):
 @pytest.mark.parametrize(
     "serial,d1904,iso",
     [(45000.5, False, "2023-03-15T12:00:00"), (59.0, False, "1900-02-28T00:00:00"), (61.0, False, "1900-03-01T00:00:00"),
-     (1.0, True, "1904-01-02T00:00:00"), (0.25, False, "1899-12-30T06:00:00"), (-1.0, False, None),
+     (1.0, True, "1904-01-02T00:00:00"), (0.25, True, "1899-12-30T06:00:00"), (1e300, False, None), (0.25, False, "1899-12-30T06:00:00"), (-1.0, False, None),
      (2958466.0, False, None)],
 )
 def test_serial_dates(spark, serial, d1904, iso):
     df = spark.createDataFrame([(serial, d1904)], "s double, b boolean")
-    got = df.select(ops.serial_to_iso(F.col("s"), F.col("b"), spark.conf.get("spark.sql.session.timeZone"))).collect()
+    got = df.select(ops.serial_to_iso(F.col("s"), F.col("b"))).collect()
     assert got[0][0] == iso
 
 
