@@ -146,10 +146,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
 
     given = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     # The sample has a fixed bound, so it may go to every executor; the texts stay where they are.
-    sample = given.join(F.broadcast(known), "id").select("y", "text").mapInPandas(describe, "y double, x array<double>").toPandas()
-    x = np.stack(sample["x"].to_list()) if len(sample) else np.zeros((0, N_STATISTICS))
-    order = np.lexsort((*x.T, sample["y"]))  # the same trees whichever task answers first
-    return grow(x[order], sample["y"].to_numpy(float)[order])
+    sample = given.join(F.broadcast(known), "id").select("y", "text").mapInPandas(describe, "y double, x array<double>").toArrow()
+    y = sample["y"].to_numpy()
+    x = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in sample["x"].chunks)]).reshape(-1, N_STATISTICS)
+    order = np.lexsort((*x.T, y))  # the same trees whichever task answers first
+    return grow(x[order], y[order])
 
 
 def with_scores(docs: DataFrame, trees: Trees, text: str = "text", into: str = "score") -> DataFrame:
