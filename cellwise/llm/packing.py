@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ POOL_TOKENS = 1 << 21
 # Cost of a piece of n tokens: n + n * n / QUADRATIC_AT. The two parts are equal at that length.
 QUADRATIC_AT = 4096
 # Distinct words whose ids a worker remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 # White space before a run of other characters. The tokenizer never joins
 # characters across such a boundary, so runs can be encoded one by one.
@@ -44,26 +45,24 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
 PIECES = "doc_id {id}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of whole texts, remembering the ids of words seen before."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[word] = ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return ids
 
     def ids(self, text: str) -> np.ndarray:
-        words = WORD.findall(text)
-        new = list(set(words) - self.known.keys())
-        if new:
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), "<u4")
 
 
 _encoders: dict[int, WordEncoder] = {}
