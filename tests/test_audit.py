@@ -116,6 +116,7 @@ def old_template(spark, scratch_dir):
     cells += table(1, "DataMap", [
         ["DataSetID", "SheetName", "FieldID", "RowFromReferenceText", "ColumnFromReferenceText", "ColumnName"],
         ["Staff", "Staff", "StaffRef", "2", "0", "ref"], ["Staff", "Staff", "Age", "2", "2", None], ["Staff", "Staff", "Name", "two", "1", "name"],
+        ["Staff", "Staff", "Role", "2", "3", "AGE"], ["Staff", "Staff", "Hours", "2", "5", "row_id"],
     ])
     rules = [("R1", "Staff", "Age", "Number", None, None, None, None)]
     return landed(
@@ -134,7 +135,7 @@ def test_check_embedded_config(spark, old_template):
 def test_publish_with_embedded_config(spark, old_template):
     got = embedded.publish_with_embedded_config(spark, old_template).select("schema_name", "table_name", "row_id", "column_name", "value").collect()
     assert sorted(tuple(r) for r in got) == [
-        ("own", "../people", r, c, v) for r, n in ((5, "1"), (6, "2")) for c, v in (("Age", "40"), ("ref", n))
+        ("own", "../people", r, c, v) for r, n in ((5, "1"), (6, "2")) for c, v in (("AGE", "Cook"), ("Age", "40"), ("ref", n), ("row_id", "37"))
     ]
 
 
