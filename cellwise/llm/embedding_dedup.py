@@ -5,7 +5,7 @@ is a grid of cells. Every vector lies in the cell of its nearest codewords and
 visits further cells by growing distance, the sum of its distances to the two
 codewords. How many cells to visit is measured, not guessed: a set of query
 vectors is compared with all vectors, and the visits go on until they would have
-found the wanted share of those links. Each visited cell's vectors are then
+found the wanted share of each query's links. Each visited cell's vectors are then
 compared exactly.
 
 Cells are worked on in blocks of bounded size, so a cell that holds a large
@@ -87,28 +87,44 @@ class MultiIndex:
         return np.take_along_axis(by_a[:, i] * len(self.second) + by_b[:, j], order, 1)
 
 
+def _visits(found: np.ndarray, weights: np.ndarray, recall: float) -> int:
+    """Visits after which the weighted mean share of what each query finds reaches ``recall``; ``found`` is by query and visit."""
+    shares = found / found.sum(axis=1, keepdims=True)
+    return int(np.searchsorted((weights @ shares).cumsum(), recall * weights.sum())) + 1
+
+
 def visits_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray, min_cosine: float, recall: float) -> int:
-    """Cells a vector must visit so that the queries would find ``recall`` of their links to all vectors."""
+    """Cells a vector must visit so that the queries would find ``recall`` of their links to all vectors.
+
+    The share is reached whether each link, each query or each group of near copies counts the same, so
+    one large group does not hide what isolated pairs need.
+    """
     rank = index.nearest_cells(queries, index.cells).argsort(axis=1)  # by query and cell
     shared = vectors.sparkSession.sparkContext.broadcast((index, queries, rank))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, queries, rank = shared.value
-        found = np.zeros(index.cells, np.int64)
+        found = np.zeros(rank.size, np.int64)
         for b in batches:
             x = unit(np.stack(b["embedding"].to_list())) if len(b) else queries[:0]
             for k in range(0, len(x), BLOCK_ROWS):
                 part = x[k : k + BLOCK_ROWS]
                 q, i = np.nonzero(queries @ part.T >= min_cosine)
-                found += np.bincount(rank[q, index.nearest_cells(part, 1)[i, 0]], minlength=index.cells)
-        yield pd.DataFrame({"visit": np.flatnonzero(found), "n": found[found > 0]})
-
-    counts = vectors.select("embedding").mapInPandas(count, "visit int, n bigint").groupBy("visit").agg(F.sum("n").alias("n")).toPandas()
-    found = np.bincount(counts["visit"], counts["n"], index.cells)
-    found[0] -= len(queries)  # each query finds itself in its own cell
-    if found.sum() <= 0:
+                at, n = np.unique(q * index.cells + rank[q, index.nearest_cells(part, 1)[i, 0]], return_counts=True)
+                found[at] += n
+        at = np.flatnonzero(found)
+        yield pd.DataFrame({"at": at, "n": found[at]})
+
+    counts = vectors.select("embedding").mapInPandas(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    found = np.zeros(rank.size, np.int64)
+    found[counts["at"]] = counts["n"]
+    found = found.reshape(rank.shape)
+    found[:, 0] -= 1  # each query finds itself in its own cell
+    links = found.sum(axis=1)
+    found, links = found[links > 0], links[links > 0]
+    if not len(found):
         return min(LEAST_CELLS, index.cells)
-    return int(np.searchsorted(found.cumsum(), recall * found.sum())) + 1
+    return max(_visits(found, weights, recall) for weights in (links, np.ones(len(links)), 1 / (links + 1)))
 
 
 def _compare(min_cosine: float):

@@ -55,3 +55,27 @@ def test_recall_on_stored_vectors(spark, small_dir):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(spark, small_dir).collect()}
     assert all(got[i][0] <= want[i][0] for i in want)
     assert sum(n for n, _ in got.values()) >= 0.9 * sum(n for n, _ in want.values())
+
+
+def _near(x: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """A vector at the given cosine to each row."""
+    side = rng.normal(size=x.shape)
+    side = embedding_dedup.unit(side - (side * x).sum(axis=1, keepdims=True) * x)
+    return cosine * x + math.sqrt(1 - cosine**2) * side
+
+
+def _found(index: embedding_dedup.MultiIndex, x: np.ndarray, y: np.ndarray, visits: int) -> float:
+    """Share of the pairs of which one vector visits the cell of the other."""
+    a, b = index.nearest_cells(x, visits), index.nearest_cells(y, visits)
+    return float(np.mean((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)))
+
+
+def test_isolated_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    one = embedding_dedup.unit(rng.normal(size=(600, 64)))
+    other = _near(one, 0.93, rng)
+    index = embedding_dedup.MultiIndex(one)
+    group = embedding_dedup.unit(np.concatenate([index.first[0], index.second[0]]) + rng.normal(size=(3000, 64)) * 1e-4)
+    vectors = spark.createDataFrame([(x.tolist(),) for x in np.vstack([one, other, group])], "embedding array<double>")
+    visits = embedding_dedup.visits_for_recall(vectors, index, np.vstack([one[:300], group[:700]]), 0.9, 0.995)
+    assert _found(index, one, other, visits) > 0.97
