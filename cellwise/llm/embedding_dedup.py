@@ -5,7 +5,8 @@ is a grid of cells. Every vector lies in the cell of its nearest codewords and
 visits further cells by growing distance, the sum of its distances to the two
 codewords. How many cells to visit is measured, not guessed: a set of query
 vectors is compared with all vectors, and the visits go on until they would have
-found the wanted share of each query's links. Each visited cell's vectors are then
+found the wanted share of each query's links, and of made-up near copies of the
+queries, since links can be too rare for the queries to have any. Each visited cell's vectors are then
 compared exactly.
 
 Cells are worked on in blocks of bounded size, so a cell that holds a large
@@ -32,9 +33,9 @@ TARGET_RECALL = 0.995
 # Vectors that the codebooks are fitted on, and codewords per half.
 SAMPLE_ROWS = 20_000
 CODEWORDS = 32
-# Vectors compared with all others to measure how many cells must be visited, and the visits if none has a link.
+# Vectors compared with all others to measure how many cells must be visited, and near copies made of each.
 QUERY_ROWS = 1_000
-LEAST_CELLS = 4
+NEAR_COPIES = 8
 # Vectors of one cell compared at once, on either side.
 BLOCK_ROWS = 2_048
 
@@ -93,11 +94,32 @@ def _visits(found: np.ndarray, weights: np.ndarray, recall: float) -> int:
     return int(np.searchsorted((weights @ shares).cumsum(), recall * weights.sum())) + 1
 
 
+def _near_copies(x: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """A vector at the given cosine to each row: every other seed moves in any direction, the rest as the rows differ."""
+    rng = np.random.default_rng(seed)
+    side = rng.normal(size=x.shape) if seed % 2 else rng.normal(size=(len(x), len(x))) @ (x - x.mean(axis=0))
+    side -= (side * x).sum(axis=1, keepdims=True) * x
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-9)
+    return unit(cosine * x + np.sqrt(max(1 - cosine**2, 0)) * side)
+
+
+def visits_for_near_copies(index: MultiIndex, queries: np.ndarray, rank: np.ndarray, weights: np.ndarray, min_cosine: float, recall: float) -> int:
+    """Cells to visit so that the queries and vectors at the least cosine to them would find each other."""
+    home = index.nearest_cells(queries, 1)
+    found = np.zeros((2, *rank.shape))
+    for seed in range(NEAR_COPIES):
+        near = _near_copies(queries, min_cosine, seed)
+        there = np.take_along_axis(rank, index.nearest_cells(near, 1), 1)[:, 0]
+        back = (index.nearest_cells(near, index.cells) == home).argmax(axis=1)
+        found[seed % 2, np.arange(len(queries)), np.minimum(there, back)] += 1  # one of the two visits is enough
+    return max(_visits(f, weights, recall) for f in found)
+
+
 def visits_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray, min_cosine: float, recall: float) -> int:
     """Cells a vector must visit so that the queries would find ``recall`` of their links to all vectors.
 
     The share is reached whether each link, each query or each group of near copies counts the same, so
-    one large group does not hide what isolated pairs need.
+    one large group does not hide what isolated pairs need. Links that no query has are stood for by near copies.
     """
     rank = index.nearest_cells(queries, index.cells).argsort(axis=1)  # by query and cell
     shared = vectors.sparkSession.sparkContext.broadcast((index, queries, rank))
@@ -121,10 +143,11 @@ def visits_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray
     found = found.reshape(rank.shape)
     found[:, 0] -= 1  # each query finds itself in its own cell
     links = found.sum(axis=1)
+    visits = visits_for_near_copies(index, queries, rank, 1 / (links + 1), min_cosine, recall)
     found, links = found[links > 0], links[links > 0]
     if not len(found):
-        return min(LEAST_CELLS, index.cells)
-    return max(_visits(found, weights, recall) for weights in (links, np.ones(len(links)), 1 / (links + 1)))
+        return visits
+    return max(visits, *(_visits(found, weights, recall) for weights in (links, np.ones(len(links)), 1 / (links + 1))))
 
 
 def _compare(min_cosine: float):

@@ -79,3 +79,12 @@ def test_isolated_pairs_beside_a_large_group(spark):
     vectors = spark.createDataFrame([(x.tolist(),) for x in np.vstack([one, other, group])], "embedding array<double>")
     visits = embedding_dedup.visits_for_recall(vectors, index, np.vstack([one[:300], group[:700]]), 0.9, 0.995)
     assert _found(index, one, other, visits) > 0.97
+
+
+def test_rare_links_are_found_too(spark):
+    rng = np.random.default_rng(5)
+    x = embedding_dedup.unit(rng.normal(size=(3000, 64)))
+    index = embedding_dedup.MultiIndex(x)
+    vectors = spark.createDataFrame([(v.tolist(),) for v in x], "embedding array<double>")  # no two are near
+    visits = embedding_dedup.visits_for_recall(vectors, index, x[:1000], 0.9, 0.995)
+    assert _found(index, x, _near(x, 0.91, rng), visits) > 0.98
