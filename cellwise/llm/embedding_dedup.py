@@ -11,7 +11,8 @@ compared exactly.
 
 Cells are worked on in blocks of bounded size, so a cell that holds a large
 share of all vectors becomes many tasks. A block returns counts and one
-link per vector, never its pairs. Identical vectors are compared once.
+link per vector, never its pairs. Identical vectors are compared once. Each length
+of vectors has cells of its own, a single one if a block holds them all.
 """
 
 from __future__ import annotations
@@ -179,24 +180,32 @@ def _compare(min_cosine: float):
     return block
 
 
+def _fitted(vectors: DataFrame, min_cosine: float, recall: float) -> tuple[MultiIndex, int]:
+    """The index of vectors of one length, and how many of its cells each must visit."""
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    sample = unit(np.stack(sample.to_list()))
+    index = MultiIndex(sample)
+    return index, visits_for_recall(vectors, index, sample[:QUERY_ROWS], min_cosine, recall)
+
+
 def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
     """``(id, links, root)``: partial counts of links and links that connect the groups.
 
-    ``vectors`` has ``id``, ``copies`` and distinct, finite, non-zero ``embedding`` arrays of one length.
+    ``vectors`` has ``id``, ``copies`` and distinct, finite, non-zero ``embedding`` arrays. Those of different lengths never link.
     """
-    by_chance = vectors.orderBy(F.xxhash64("id"), "id")
-    sample = by_chance.limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    if not len(sample):
-        return vectors.select("id", F.lit(0).cast("bigint").alias("links"), F.col("id").alias("root")).limit(0)
-    sample = unit(np.stack(sample.to_list()))
-    index = MultiIndex(sample)
-    visits = visits_for_recall(vectors, index, sample[:QUERY_ROWS], min_cosine, recall)
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    grids, cells = {}, 0  # by length: the first cell, the index and the visits
+    for n, count in sorted(map(tuple, vectors.groupBy(F.size("embedding")).count().collect())):
+        index, visits = _fitted(vectors.where(F.size("embedding") == n), min_cosine, recall) if count > BLOCK_ROWS else (None, 1)
+        grids[n] = cells, index, visits
+        cells += index.cells if index else 1
+    shared = vectors.sparkSession.sparkContext.broadcast(grids)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(b):
-                yield b.assign(cells=list(shared.value.nearest_cells(unit(np.stack(b["embedding"].to_list())), visits)))
+            for n, part in b.groupby(b["embedding"].str.len()):
+                first, index, visits = shared.value[n]
+                near = index.nearest_cells(unit(np.stack(part["embedding"].to_list())), visits) if index else np.zeros((len(part), 1), int)
+                yield part.assign(cells=list(first + near))
 
     placed = written(vectors.mapInPandas(visit, "id bigint, copies bigint, embedding array<double>, cells array<int>"))
     visitors = placed.select("*", F.explode("cells").alias("cell"))
@@ -223,7 +232,7 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors that are null, empty or zero, or hold null or non-finite components,
-    link with nothing, nor do vectors of another length than most have. Repeated
+    link with nothing, and vectors link only with those of their length. Repeated
     rows are linked with each other. A null id is never the smallest of a group.
     """
     finite = "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)"
@@ -233,9 +242,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
             F.col(embedding).cast("array<double>").alias("embedding"),
         ).withColumn("embedding", F.when(F.expr(finite), F.col("embedding")))
     )
-    usual = rows.where("embedding is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = rows.where(F.size("embedding") == (usual["n"] if usual else 0))
-    distinct = written(usable.groupBy("embedding").agg(F.min("row").alias("id"), F.count("*").alias("copies"), F.min("vec_id").alias("least")))
+    distinct = written(
+        rows.where("embedding is not null").groupBy("embedding")
+        .agg(F.min("row").alias("id"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
+    )
     found = written(vector_links(distinct.select("id", "copies", "embedding")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     comps = connected_components(found.select(F.col("id").alias("u"), F.col("root").alias("v")))

@@ -88,3 +88,15 @@ def test_rare_links_are_found_too(spark):
     vectors = spark.createDataFrame([(v.tolist(),) for v in x], "embedding array<double>")  # no two are near
     visits = embedding_dedup.visits_for_recall(vectors, index, x[:1000], 0.9, 0.995)
     assert _found(index, x, _near(x, 0.91, rng), visits) > 0.98
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(6)
+    usual = rng.normal(size=(2100, 16))
+    rows = [x.tolist() for x in usual] + [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.1], [-1.0, 0.0, 0.0], [5.0], [7.0], [-7.0], usual[0].tolist()]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.near_duplicates(vectors).collect()}
+    assert [got[i] for i in range(2100, 2107)] == [
+        (2, 2100, True), (2, 2100, False), (2, 2100, False), (0, 2103, True), (1, 2104, True), (1, 2104, False), (0, 2106, True),
+    ]
+    assert got[0][0] >= 1 and got[2107] == (got[0][0], 0, False)
