@@ -36,8 +36,6 @@ SPREAD = 32
 GROUP_SIZES = (1, 2, 3)
 # A slot with a larger share of its text inside links is a menu.
 LINKED_SHARE = 0.6
-# The main region of a template without an article element holds this share of the text left.
-REGION_SHARE = 0.7
 
 RAW = "script|style|noscript|template|iframe|object|svg|math|head|select|textarea|button"
 TOKEN = re.compile(
@@ -53,7 +51,6 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base col embed hr link meta param source track".split())
-HEADING = re.compile(r"h[1-6]\b")
 # A start tag of these ends an open element of the same kind.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = {"article", "main"}
@@ -248,21 +245,7 @@ def content_slots(wrapper: list) -> list[str]:
     left = {p: c for p, (c, linked) in total.items() if not _beside(p) and (_in_main(p) or linked <= LINKED_SHARE * c)}
     if main := [p for p in left if _in_main(p)]:
         return ["/".join(p) for p in main]
-    region: tuple[str, ...] = ()
-    while True:  # go down while one element holds most of the text
-        share: dict[tuple, int] = {}
-        for p, c in left.items():
-            if len(p) > len(region) + 1 and p[: len(region)] == region:
-                share[p[: len(region) + 1]] = share.get(p[: len(region) + 1], 0) + c
-        best = max(share, key=share.get, default=None)
-        if best is None or share[best] < REGION_SHARE * sum(left.values()):
-            break
-        region = best
-    # Headings beside the elements on the way down belong to the text as well.
-    return [
-        "/".join(p) for p in left
-        if p[: len(region)] == region or (HEADING.match(p[-1]) and p[:-1] == region[: len(p) - 1])
-    ]
+    return ["/".join(p) for p in left]
 
 
 def main_text(html: str | None, slots: set[str]) -> str:

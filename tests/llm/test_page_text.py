@@ -69,3 +69,9 @@ def test_stored_pages(spark, small_dir):
         parts = [re.sub(r"<br>", " ", x) for x in re.split(r"</?(?:p|h1)>", inner)]
         lines = [" ".join(unescape(re.sub(r"</?b>", "", x)).split()) for x in parts]
         assert r.text == "\n".join(x for x in lines if x) and r.n_chars == len(r.text)
+
+
+def test_text_beside_the_largest_part_stays():
+    page = "<body><nav>menu</nav><div class=post><p>lead</p><div class=text><p>" + "long " * 50 + "</p></div><div class=more><p>second part</p></div></div></body>"
+    slots = set(page_text.content_slots(page_text.page_wrapper(page)))
+    assert page_text.main_text(page, slots).split("\n") == ["lead", ("long " * 50).strip(), "second part"]
