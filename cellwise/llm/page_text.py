@@ -61,6 +61,8 @@ ASIDE = set(
     "popup modal dialog comment comments reply replies disqus respond related recommended recommendations share sharing social "
     "breadcrumb breadcrumbs pagination pager widget toolbar copyright contentinfo".split()
 )
+# Elements that never hold an article, however much text they have.
+NEVER_MAIN = {"nav", "footer", "aside"}
 # These are parts of the page outside an article, and parts of the article inside one.
 PAGE_ONLY = {"header"}
 
@@ -220,29 +222,56 @@ def _slots(node: list, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str,
         yield from _slots(k, path)
 
 
+def _words(signature: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", signature))
+
+
+def _is_main(signature: str) -> bool:
+    words = _words(signature)
+    return signature.split(".", 1)[0] in MAIN or bool(words & MAIN and not words & ASIDE)
+
+
 def _in_main(path: tuple[str, ...]) -> bool:
-    return any(MAIN & set(re.split(r"[^a-z]+", s)) for s in path)
+    return any(map(_is_main, path))
+
 
+def _around_main(total: dict[tuple, list[int]]) -> set[tuple[str, ...]]:
+    """Elements that hold most of the text of the article elements, or of all text where there are none.
 
-def _beside(path: tuple[str, ...]) -> bool:
-    """Whether an element around the text holds something other than an article."""
+    Their names describe the layout of the page, as in "with-sidebar", not what they hold.
+    """
+    inside = {p: c for p, (c, _) in total.items() if _in_main(p)} or {p: c for p, (c, _) in total.items()}
+    held: dict[tuple, int] = {}
+    for path, chars in inside.items():
+        for i, signature in enumerate(path):
+            if signature.split(".", 1)[0] in NEVER_MAIN:
+                break
+            held[path[: i + 1]] = held.get(path[: i + 1], 0) + chars
+            if _is_main(signature):
+                break
+    return {p for p, chars in held.items() if 2 * chars > sum(inside.values())}
+
+
+def _beside(path: tuple[str, ...], around: set[tuple[str, ...]]) -> bool:
+    """Whether an element around the text, other than those ``around`` the article, holds something else."""
     inside = False
-    for signature in path:
-        words = set(re.split(r"[^a-z]+", signature))
-        if words & ASIDE or (words & PAGE_ONLY and not inside):
+    for i, signature in enumerate(path):
+        words = _words(signature)
+        if path[: i + 1] not in around and (words & ASIDE or (words & PAGE_ONLY and not inside)):
             return True
-        inside = inside or bool(words & MAIN)
+        inside = inside or _is_main(signature)
     return False
 
 
-def content_slots(wrapper: list) -> list[str]:
-    """The text slots that hold the main text, as paths of elements."""
+def content_slots(wrapper: list, around: set[tuple[str, ...]] | None = None) -> list[str]:
+    """The text slots that hold the main text, as paths of elements; ``around`` are known elements around it."""
     total: dict[tuple, list[int]] = {}
     for path, chars, linked in _slots(wrapper):
         both = total.setdefault(path, [0, 0])
         both[0] += chars
         both[1] += linked
-    left = {p: c for p, (c, linked) in total.items() if not _beside(p) and (_in_main(p) or linked <= LINKED_SHARE * c)}
+    around = _around_main(total) if around is None else around
+    left = {p: c for p, (c, linked) in total.items() if not _beside(p, around) and (_in_main(p) or linked <= LINKED_SHARE * c)}
     if main := [p for p in left if _in_main(p)]:
         return ["/".join(p) for p in main]
     return ["/".join(p) for p in left]
@@ -253,7 +282,8 @@ def main_text(html: str | None, slots: set[str]) -> str:
     found = [(("/".join(path)), text) for path, text, _ in blocks(html or "")]
     kept = [text for path, text in found if path in slots]
     if found and not kept:
-        own = set(content_slots(page_wrapper(html)))
+        paths = [tuple(s.split("/")) for s in slots]
+        own = set(content_slots(page_wrapper(html), {p[:i] for p in paths for i in range(1, len(p) + 1)}))
         kept = [text for path, text in found if path in own]
     return "\n".join(kept)
 

@@ -75,3 +75,13 @@ def test_text_beside_the_largest_part_stays():
     page = "<body><nav>menu</nav><div class=post><p>lead</p><div class=text><p>" + "long " * 50 + "</p></div><div class=more><p>second part</p></div></div></body>"
     slots = set(page_text.content_slots(page_text.page_wrapper(page)))
     assert page_text.main_text(page, slots).split("\n") == ["lead", ("long " * 50).strip(), "second part"]
+
+
+def test_layout_names_around_the_text_do_not_exclude_it():
+    for tag in ("article", "div"):
+        page = (
+            f"<body class='right-sidebar'><div class='content with-sidebar'><{tag}><h1>Head</h1><p>Some longer text</p></{tag}>"
+            "<div class=sidebar><p>Other</p></div></div></body>"
+        )
+        slots = set(page_text.content_slots(page_text.page_wrapper(page)))
+        assert page_text.main_text(page, slots) == "Head\nSome longer text"
