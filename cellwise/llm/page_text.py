@@ -5,7 +5,8 @@ and texts; the streams of a host are aligned one after another into a wrapper, a
 regular expression without alternatives. Where two streams differ, the
 difference becomes a text slot, an optional element or a repeated group. The
 wrapper adds up what each text slot holds on all pages, which tells the slot of an
-article from menus and notices.
+article from menus and notices. Texts that all pages of a host repeat word for word
+in the same slot belong to the template and are left out.
 
 Wrappers are first aligned where the pages are read, so only one small wrapper
 per host and task is shuffled, however many pages a host has.
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Set
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -32,6 +34,8 @@ from cellwise.sources.tables import read_table
 TASK_HOSTS = 5_000
 # Partial wrappers of a host are aligned in so many groups first.
 SPREAD = 32
+# Pages with text from which on a text that all of them have counts as part of the template.
+TEMPLATE_PAGES = 5
 # Siblings that may form one repeated group.
 GROUP_SIZES = (1, 2, 3)
 # A slot with a larger share of its text inside links is a menu.
@@ -184,9 +188,13 @@ def _folded(nodes: list[list]) -> list[list]:
 
 def page_wrapper(html: str) -> list:
     """The wrapper of a single page."""
+    return _wrapper_of(blocks(html))
+
+
+def _wrapper_of(texts: Iterable[tuple[tuple[str, ...], str, int]]) -> list:
     root = ["", "", 0, 0, []]
     open_nodes, open_path = [root], ()
-    for path, text, linked in blocks(html):
+    for path, text, linked in texts:
         same = 0
         while same < min(len(path), len(open_path)) and path[same] == open_path[same]:
             same += 1
@@ -208,6 +216,22 @@ def page_wrapper(html: str) -> list:
     return fold(root)
 
 
+def _digest(path: str, text: str) -> str:
+    return blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def read_page(html: str) -> list:
+    """``[wrapper, texts, pages]`` of one page: its wrapper, the digests of its texts and 1, or 0 if it has no text."""
+    found = list(blocks(html))
+    return [_wrapper_of(found), sorted({_digest("/".join(path), text) for path, text, _ in found}), int(bool(found))]
+
+
+def join_pages(a: list, b: list) -> list:
+    """The same of several pages: one wrapper, and the texts that all pages with text have."""
+    texts = sorted(set(a[1]) & set(b[1])) if a[2] and b[2] else a[1] or b[1]
+    return [_merged(a[0], b[0]), texts, a[2] + b[2]]
+
+
 def expression(node: list) -> str:
     """A wrapper as a regular expression: ``#`` is a text slot, ``?``, ``+`` and ``*`` follow an element or group."""
     inside = " ".join([*(["#"] if node[2] else []), *map(expression, node[4])])
@@ -277,10 +301,16 @@ def content_slots(wrapper: list, around: set[tuple[str, ...]] | None = None) ->
     return ["/".join(p) for p in left]
 
 
-def main_text(html: str | None, slots: set[str]) -> str:
-    """The page's texts in the given slots, one line each; a page that has none of them falls back to its own wrapper."""
+def main_text(html: str | None, slots: set[str], template: Set[str] = frozenset()) -> str:
+    """The page's texts in the given slots, one line each; a page that has none of them falls back to its own wrapper.
+
+    Texts of the ``template`` are left out, unless they are most of the text: then the pages are copies of one.
+    """
     found = [(("/".join(path)), text) for path, text, _ in blocks(html or "")]
     kept = [text for path, text in found if path in slots]
+    if template:
+        own = [text for path, text in found if path in slots and _digest(path, text) not in template]
+        kept = own if 2 * sum(map(len, own)) >= sum(map(len, kept)) else kept
     if found and not kept:
         paths = [tuple(s.split("/")) for s in slots]
         own = set(content_slots(page_wrapper(html), {p[:i] for p in paths for i in range(1, len(p) + 1)}))
@@ -292,14 +322,14 @@ def main_text(html: str | None, slots: set[str]) -> str:
 
 
 def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(host, wrapper, slots)``: the wrapper of each host and the paths of its main text."""
+    """``(host, wrapper, slots, template)``: the wrapper of each host, the paths of its main text and the digests of repeated texts."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list] = {}
         for b in batches:
             for host, page in zip(b["host"], b["html"]):
-                one = page_wrapper(page)
-                held[host] = _merged(held[host], one) if host in held else one
+                one = read_page(page)
+                held[host] = join_pages(held[host], one) if host in held else one
             if len(held) > TASK_HOSTS:
                 yield packed(held)
                 held = {}
@@ -311,13 +341,13 @@ def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFram
     def joined(part: pd.DataFrame) -> pd.DataFrame:
         whole, *others = map(json.loads, sorted(part["wrapper"]))
         for other in others:
-            whole = _merged(whole, other)
+            whole = join_pages(whole, other)
         return pd.DataFrame({"host": [part["host"].iloc[0]], "wrapper": [json.dumps(whole)]})
 
     def finished(part: pd.DataFrame) -> pd.DataFrame:
         one = joined(part)
-        whole = json.loads(one["wrapper"][0])
-        return one.assign(wrapper=expression(whole), slots=[content_slots(whole)])
+        whole, texts, n = json.loads(one["wrapper"][0])
+        return one.assign(wrapper=expression(whole), slots=[content_slots(whole)], template=[texts if n >= TEMPLATE_PAGES else []])
 
     given = pages.select(host_of(F.col(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     partial = given.mapInPandas(read, "host string, wrapper string")
@@ -325,7 +355,7 @@ def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFram
         partial.withColumn("part", F.pmod(F.hash("wrapper"), F.lit(SPREAD)))
         .groupBy("host", "part").applyInPandas(joined, "host string, wrapper string")
     )
-    return fewer.groupBy("host").applyInPandas(finished, "host string, wrapper string, slots array<string>")
+    return fewer.groupBy("host").applyInPandas(finished, "host string, wrapper string, slots array<string>, template array<string>")
 
 
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text") -> DataFrame:
@@ -335,15 +365,16 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", into:
     menus and notices. Pages without a host share one wrapper. Repeated rows
     give repeated results.
     """
-    slots = written(wrappers(pages, url, html).select(F.col("host").alias("_host"), F.col("slots").alias("_slots")))
+    slots = written(wrappers(pages, url, html).select(F.col("host").alias("_host"), F.struct("slots", "template").alias("_slots")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets: dict[tuple, set] = {}
             found = []
-            for page, paths in zip(b.column(html), b.column("_slots")):
-                paths = tuple(paths.as_py() or ())
-                found.append(main_text(page.as_py(), sets.setdefault(paths, set(paths))))
+            for page, known in zip(b.column(html), b.column("_slots")):
+                known = known.as_py() or {"slots": (), "template": ()}
+                paths, template = tuple(known["slots"]), frozenset(known["template"])
+                found.append(main_text(page.as_py(), sets.setdefault(paths, set(paths)), template))
             names = [n for n in b.schema.names if n != "_slots"]
             yield pa.RecordBatch.from_arrays([*(b.column(n) for n in names), pa.array(found, pa.string())], names=[*names, into])
 

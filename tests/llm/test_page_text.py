@@ -85,3 +85,13 @@ def test_layout_names_around_the_text_do_not_exclude_it():
         )
         slots = set(page_text.content_slots(page_text.page_wrapper(page)))
         assert page_text.main_text(page, slots) == "Head\nSome longer text"
+
+
+def test_text_repeated_on_all_pages_is_left_out(spark):
+    page = "<body><div class=box><p>Same words everywhere</p></div><div class=post><p>{0}</p></div></body>"
+    own = [f"Text number {i} " + "and more " * 5 for i in range(6)]
+    rows = [(i, "http://a/", page.format(x)) for i, x in enumerate(own)] + [(6, "http://a/", "")]
+    rows += [(10 + i, "http://copies/", page.format(own[0])) for i in range(6)]
+    got = {r.page_id: r.main_text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(7)] == [*map(str.strip, own), ""]
+    assert {got[10 + i] for i in range(6)} == {"Same words everywhere\n" + own[0].strip()}
