@@ -3,11 +3,11 @@
 A labelled table names the domain of some documents. A classifier trained on them gives
 every document a probability for each domain, and a document's tokens count
 towards the domains in these shares. The rates at which documents are read are
-then fitted by least squares: starting from one reading of everything, they move
-along the gradient and are projected back to the allowed range until the
+then fitted by least squares: starting from one reading of everything, damped
+Newton steps change one pull per domain, and rates are clipped to the allowed range, until the
 expected tokens of every domain match the targets as nearly as they can.
 
-The gradient of all documents has one component per domain, so a round is one
+A step needs a few sums per domain, so a round is one
 aggregation over the corpus and the rates themselves are never collected: they
 follow from a document's probabilities and a few numbers.
 """
