@@ -14,8 +14,8 @@ writes to. Memory is bounded by one file's text, or by the longest document.
 from __future__ import annotations
 
 import os
+import re
 import struct
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellwise.llm.words import CACHE_WORDS, WordIds, word_ids
 from cellwise.operators.sizing import written
 from cellwise.sources.tables import read_table
 
@@ -37,10 +38,10 @@ MIN_USES = 16
 MIN_GAIN = 0.02
 # Pairs are counted in 2**PAIR_BITS buckets. Pairs that share one wait for the next round.
 PAIR_BITS = 18
-# Distinct words whose ids a worker remembers.
-CACHE_WORDS = 500_000
 # Files that one task may write, as bits of the file number.
 TASK_BITS = 32
+# Words that stay as long as they are in lower case and composed form: Latin letters, digits and signs.
+PLAIN = re.compile(r"[\x21-\x7e\xa1-\xff]+")
 
 HEADER = struct.Struct("<4sIQQQQ")
 MAGIC = b"RPTF"
@@ -157,37 +158,24 @@ class TokenFile:
         return self._expand(s[a:b])[start - before : stop - before]
 
 
-class WordIds(dict):
-    """Ids of whole texts by a tokenizer that joins nothing across white space, remembering words."""
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each with ``END_ID`` behind it, and where each text stops."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
-        if len(self) > CACHE_WORDS:
-            self.clear()
-        distinct = coded.dictionary.to_pylist() + [None]
-        self[None] = array("I", [END_ID]).tobytes()
-        unseen = [w for w in distinct if w not in self]
-        for k in range(0, len(unseen), 10_000):
-            part = unseen[k : k + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
-        ids = [self[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, begins = np.frombuffer(b"".join(ids), "<u4"), sizes.cumsum() - sizes
-        stops = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
-        word = np.insert(coded.indices.to_numpy(), stops, len(ids) - 1)
-        after = sizes[word].cumsum()
-        places = np.repeat(begins[word] - after + sizes[word], sizes[word]) + np.arange(after[-1] if len(after) else 0)
-        return flat[places], after[stops + np.arange(len(stops))]
+def encode(known: WordIds, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each with ``END_ID`` behind it, and where each text stops."""
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    if len(known) > CACHE_WORDS:
+        known.clear()
+    distinct = coded.dictionary.to_pylist()
+    unseen = [w for w in distinct if w not in known]
+    plain = list(map(PLAIN.fullmatch, unseen))
+    known.learn((w for w, p in zip(unseen, plain) if p), (w for w, p in zip(unseen, plain) if not p), " ")
+    ids = [*map(known.__getitem__, distinct), np.uint32(END_ID).tobytes()]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat, begins = np.frombuffer(b"".join(ids), "<u4"), sizes.cumsum() - sizes
+    stops = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+    word = np.insert(coded.indices.to_numpy(), stops, len(distinct))
+    after = sizes[word].cumsum()
+    places = np.repeat(begins[word] - after + sizes[word], sizes[word]) + np.arange(after[-1] if len(after) else 0)
+    return flat[places], after[stops + np.arange(len(stops))]
 
 
 def write_token_files(
@@ -205,13 +193,13 @@ def write_token_files(
         definition = docs.sparkSession.sparkContext.broadcast(f.read())  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, file = WordIds(definition.value), TaskContext.get().partitionId() << TASK_BITS
+        words, file = word_ids(definition.value), TaskContext.get().partitionId() << TASK_BITS
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             full = (size.cumsum() - size) // file_text
             cuts = [*np.flatnonzero(np.diff(full, prepend=-1)), len(size)]
             for a, b in zip(cuts, cuts[1:]):
-                ids, ends = words.encode(batch.column(1).slice(a, b - a))
+                ids, ends = encode(words, batch.column(1).slice(a, b - a))
                 names = batch.column(0).slice(a, b - a)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file]), pa.array([len(ids)]), pa.ListArray.from_arrays([0, len(names)], names), pa.array([compress(ids, ends)])],
