@@ -17,7 +17,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwise.llm.words import CACHE_WORDS, WordIds, word_ids
 from cellwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -34,46 +34,28 @@ END_ID = 0
 POOL_TOKENS = 1 << 21
 # Cost of a piece of n tokens: n + n * n / QUADRATIC_AT. The two parts are equal at that length.
 QUADRATIC_AT = 4096
-# Distinct words whose ids a worker remembers.
-CACHE_WORDS = 1_000_000
 
 # White space before a run of other characters. The tokenizer never joins
 # characters across such a boundary, so runs can be encoded one by one.
 # Characters 1C to 1F are white space to Python but not to the tokenizer.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
+# Words with white space in front mean the same in any text; others begin or end one.
+INNER = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]")
+# Texts encoded together.
+TEXTS = 64
 
 PIECES = "doc_id {id}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-class WordEncoder(dict):
-    """Token ids of whole texts, remembering the ids of words seen before."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return ids
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), "<u4")
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(definition: str) -> WordEncoder:
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+def encode(known: WordIds, texts: list[str]) -> list[np.ndarray]:
+    """Token ids of whole texts."""
+    if len(known) > CACHE_WORDS:
+        known.clear()
+    split = list(map(WORD.findall, texts))
+    unseen = {w for words in split for w in words if w not in known}
+    inner = set(filter(INNER.match, unseen))
+    known.learn(inner, unseen - inner)
+    return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
 
 def capacities(tokens: int, size: int = SEQUENCE_TOKENS) -> list[int]:
@@ -111,20 +93,22 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
 
     ``tokenizer`` is the path of a tokenizer definition that the caller can read;
     executors get its content. Every document ends with ``END_ID``, so a null or empty text has one
-    token. ``ids`` holds little-endian unsigned 32-bit ids. Repeated rows are
+    token. Names of special tokens in a text become those tokens. ``ids`` holds little-endian unsigned 32-bit ids. Repeated rows are
     packed as often as they come. Rows with a null id are packed like others.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        known = word_ids(definition.value)
         sequence = TaskContext.get().partitionId() << 33
         names, ids, held = [], [], 0
         for batch in batches:
-            for name, body in zip(batch.column(0), batch.column(1)):
+            texts = (batch.column(1).slice(k, TEXTS).to_pylist() for k in range(0, len(batch), TEXTS))
+            coded = (x for part in texts for x in encode(known, [t or "" for t in part]))
+            for name, found in zip(batch.column(0), coded):
                 names.append(name)
-                ids.append(np.append(encoder.ids(body.as_py() or ""), np.uint32(END_ID)))
+                ids.append(np.append(found, np.uint32(END_ID)))
                 held += len(ids[-1])
                 if held >= POOL_TOKENS:
                     yield from packed(names, ids, sequence)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -29,17 +30,17 @@ def whole(tokenizer):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer)
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
 def test_words_encode_like_whole_texts(tokenizer, whole):
-    encoder = packing.WordEncoder(open(tokenizer, encoding="utf-8").read())
+    known = packing.WordIds(open(tokenizer, encoding="utf-8").read())
     rng = random.Random(3)
     signs = ["a", "The", "'s", "'", "12", "½", "²", "é", "_", "-", ".", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x1f", "\x85", " ", " ", "​", "﻿", "😀", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(4000)] + [t or "" for _, t in ODD]
-    for t in texts:
-        assert encoder.ids(t).tolist() == whole(t), repr(t)
+    for k in range(0, len(texts), 50):
+        for t, ids in zip(texts[k:], packing.encode(known, texts[k : k + 50])):
+            assert ids.tolist() == whole(t), repr(t)
 
 
 def test_capacities_hold_every_token():
@@ -80,3 +81,16 @@ def test_round_trip(spark, tokenizer, whole):
             assert {n for _, _, n in pieces[i]} == {len(want)}
     assert sum(r.length for r in rows) == sum(len(whole(t)) + 1 for _, t in ODD)
     assert packing.pack(docs.limit(0), tokenizer).collect() == []
+
+
+def test_packed_documents(spark, tokenizer, whole, small_dir):
+    """Every piece's checksum is that of the document's ids at its place."""
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    ids = {i: np.array([*whole(t), 0], "<u4") for i, t in texts.items()}
+    rows = packing.packed_documents(spark, small_dir).collect()
+    for r in rows:
+        assert r.doc_tokens == len(ids[r.doc_id]) and r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
+    covered = defaultdict(int)
+    for r in rows:
+        covered[r.doc_id] += r.length
+    assert covered == {i: len(x) for i, x in ids.items()}
