@@ -286,7 +286,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             )
 
     gone = written(
-        repeated_runs(docs, text, min_bytes).groupBy(*TEXT_ID).agg(F.collect_list(F.struct("first", "passages")).alias("runs"))
+        repeated_runs(docs, text, min_bytes).groupBy(*TEXT_ID).agg(F.collect_set(F.struct("first", "passages")).alias("runs"))
     )
     affected = maybe_among(gone)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -302,11 +302,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes before and removed, and the digest of what stays, for every document of the folder."""
+    """Bytes before and removed, and what stays with its digest, for every document of the folder."""
     return without_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A removed passage can begin or end inside a character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )

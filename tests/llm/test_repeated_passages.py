@@ -67,5 +67,16 @@ def test_short_passages_of_edited_copies(spark):
 
 def test_documents(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").collect()]
-    got = sorted((tuple(r) for r in repeated_passages.documents_without_repeats(spark, small_dir).collect()), key=str)
+    found = repeated_passages.documents_without_repeats(spark, small_dir).collect()
+    got = sorted((tuple(r)[:5] for r in found), key=str)
     assert got == plain(rows) and any(r[2] for r in got)
+    texts = dict(rows)
+    assert all(r.kept_text == (texts[r.doc_id] or "") for r in found if not r.n_removed)
+    assert all("\ufffd" in r.kept_text or len(r.kept_text.encode()) == r.n_bytes - r.n_removed for r in found)
+
+
+def test_many_copies_of_a_text_have_its_runs_once(spark):
+    text = _words(random.Random(6), 2000)
+    docs = spark.createDataFrame([(i, text) for i in range(1500)], "doc_id long, text string")
+    got = repeated_passages.without_repeats(docs)
+    assert [tuple(r) for r in got.selectExpr("length(kept) AS n", "size(spans) AS spans").groupBy("n", "spans").count().collect()] == [(0, 1, 1500)]
