@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwise.functions.cells import value_number
 from cellwise.operators import cells as cell_ops
 from cellwise.operators import regions, rules
+from cellwise.operators.formulas import column_number, formula_dependencies as linked_formulas
 from cellwise.operators.sizing import written
 from cellwise.plans import embedded, locate
 from cellwise.plans.publish import STAFF_COMPARED, pivot_dataset
@@ -41,8 +42,9 @@ def match_unknown_submitters(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _column_number(letters: Column) -> Column:
-    return F.aggregate(F.regexp_extract_all(letters, F.lit("[A-Z]"), F.lit(0)), F.lit(0).cast("bigint"), lambda n, c: n * 26 + F.ascii(c) - 64)
+def formula_dependencies(spark: SparkSession, base: str) -> DataFrame:
+    """How many formulas each formula refers to, how deep its chain of references goes and whether it is circular."""
+    return linked_formulas(raw_cells(spark, base, [*CELL_KEY, "cell_formula"]))
 
 
 def recheck_sum_formulas(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +53,7 @@ def recheck_sum_formulas(spark: SparkSession, base: str) -> DataFrame:
     part = lambda n: F.regexp_extract(text, SUM_OF_RANGE, n)
     formulas = landed_cells(spark, base, ["cell_formula", "value", "native_type"]).where(text.rlike(SUM_OF_RANGE)).select(
         *CELL_KEY, "cell_formula", value_number(F.col("value"), F.col("native_type")).alias("stored"),
-        *[f(_column_number(part(1)), _column_number(part(3))).alias(n) for f, n in ((F.least, "c1"), (F.greatest, "c2"))],
+        *[f(column_number(part(1)), column_number(part(3))).alias(n) for f, n in ((F.least, "c1"), (F.greatest, "c2"))],
         *[f(part(2).cast("bigint"), part(4).cast("bigint")).alias(n) for f, n in ((F.least, "r1"), (F.greatest, "r2"))],
     )
     formulas = written(formulas)

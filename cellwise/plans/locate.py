@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwise.operators import regions
+from cellwise.operators import headers, regions
 from cellwise.sources.tables import CELL_KEY, raw_cells, read_table
 
 ANCHOR_COLUMNS = (*CELL_KEY, "value")
@@ -60,3 +60,16 @@ def header_conformance(spark: SparkSession, base: str) -> DataFrame:
     starts, ends = _anchors(spark, base)
     fmap = anchored_field_map(read_table(spark, base, "field_specs"), regions.pair_anchors(starts, ends))
     return regions.header_conformance(_cells(spark, base), fmap, starts)
+
+
+def match_shifted_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The header cell that most likely belongs to each declared field, also in templates with moved or renamed columns."""
+    return headers.match_fields(_cells(spark, base), read_table(spark, base, "field_specs"))
+
+
+def recover_lost_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """Records of datasets whose start text is missing, found by their column headers."""
+    specs = read_table(spark, base, "field_specs")
+    lost = anchor_problems(spark, base).where("problem = 'missing_start'").select("upload_id", "dataset_id")
+    matched = match_shifted_fields(spark, base).join(lost, ["upload_id", "dataset_id"], "left_semi")
+    return headers.cells_below_headers(_cells(spark, base), matched, find_end_anchors(spark, base), specs)
