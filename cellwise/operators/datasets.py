@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = ("upload_id", "sheet_name", "row_id")
@@ -150,3 +150,32 @@ def record_changes(records: DataFrame, pairs: DataFrame, key: str, compared: Seq
         F.coalesce(F.col(key), F.col("_ok")).alias("staff_ref"),
         change.alias("change"),
     ).where(F.col("change").isNotNull())
+
+
+def record_history(records: DataFrame, uploads: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Versions of records with the time they held: ``submitter_id, period, key, compared..., valid_from, valid_to``.
+
+    ``records`` has one row per upload and key. The uploads of a submitter and period replace one
+    another in order of submission; of those submitted at one instant the greatest id counts. A version ends with the first
+    upload that changes or lacks the record, and a record that comes back starts a new one.
+    """
+    version = ["submitter_id", "period"]
+    counted = uploads.where("submitter_id is not null").groupBy(*version, "submitted_at").agg(F.max("upload_id").alias("upload_id"))
+    in_order = Window.partitionBy(*version).orderBy("submitted_at")  # a return has few versions
+    steps = counted.withColumn("step", F.row_number().over(in_order)).withColumn("replaced_at", F.lead("submitted_at").over(in_order))
+    held = records.select("upload_id", key, *compared).join(steps, "upload_id")
+    own = Window.partitionBy(*version, key).orderBy("step")
+    same = F.lag("step").over(own) == F.col("step") - 1
+    for c in compared:
+        same = same & F.lag(c).over(own).eqNullSafe(F.col(c))
+    runs = held.withColumn("starts", F.when(same, 0).otherwise(1)).withColumn("run", F.sum("starts").over(own))
+    return runs.groupBy(*version, key, "run").agg(
+        *[F.min_by(c, "step").alias(c) for c in compared],
+        F.min("submitted_at").alias("valid_from"), F.max_by("replaced_at", "step").alias("valid_to"),
+    ).drop("run")
+
+
+def state_at(history: DataFrame, moment) -> DataFrame:
+    """The versions that held at ``moment``."""
+    at = F.lit(moment)
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
