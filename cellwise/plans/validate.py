@@ -265,10 +265,20 @@ def field_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Up to so many distinct values are counted exactly.
+EXACT_DISTINCT = 10
+
+
 def approx_distinct_values(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct values of each field, within a few in a hundred, and exactly where there are few."""
     fc = _profile_cells(spark, base).where(F.col("value").isNotNull())
-    return fc.groupBy("dataset_id", "field_id").agg(
-        F.approx_count_distinct("value", 0.01).alias("approx_distinct")
+    sketched = F.approx_count_distinct("value", 0.01).alias("approx_distinct")
+    counted = written(fc.groupBy("dataset_id", "field_id").agg(sketched))
+    # The sketch is far off only for many values, so a field that it takes for small is counted exactly.
+    small = counted.where(F.col("approx_distinct") <= 2 * EXACT_DISTINCT).select("dataset_id", "field_id")
+    exact = fc.join(F.broadcast(small), ["dataset_id", "field_id"]).groupBy("dataset_id", "field_id").agg(F.count_distinct("value").alias("exact"))
+    return counted.join(exact, ["dataset_id", "field_id"], "left").select(
+        "dataset_id", "field_id", F.coalesce("exact", "approx_distinct").alias("approx_distinct")
     )
 
 
