@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.operators import checks, regions, reports, rules
+from cellwise.operators import checks, regions, reports, rules, suggestions
 from cellwise.operators.sizing import bounded_rows, written
 from cellwise.sources.tables import raw_cells, read_table
 
@@ -194,6 +194,13 @@ def check_picklist_job(spark: SparkSession, base: str) -> DataFrame:
     return checks.check_picklist(lists).select(*_CHECK_HEAD, "value", "result")
 
 
+def suggest_allowed_values(spark: SparkSession, base: str) -> DataFrame:
+    """The allowed value that was probably meant, for each entry that fails its list check."""
+    failed = check_picklist_job(spark, base).where("result = 0 and value is not null")
+    lists = shared_rule_set(spark, base).checks.where("keyword = 'PickList'").groupBy("rule_id").agg(F.min("allowed").alias("allowed"))
+    return suggestions.suggest_values(failed, lists, "rule_id").select(*_CHECK_HEAD, "value", "suggestion", "distance")
+
+
 def check_not_null_job(spark: SparkSession, base: str) -> DataFrame:
     return checks.check_not_null(_results(spark, base)).select(*_CHECK_HEAD, "value", "result")
 

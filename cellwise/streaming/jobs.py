@@ -9,6 +9,9 @@ checkpoint without losing or repeating input.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -158,6 +161,55 @@ def current_counts(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
+def overdue_sheets(cells: DataFrame, sheets: Sequence[str], state: str, checkpoint: str, allowed: str = "INTERVAL 24 HOURS") -> StreamingQuery:
+    """Watch when each upload's expected sheets land, and report those that are due and missing.
+
+    Spark keeps one row per upload in its state: the earliest and latest load and each sheet's first.
+    Uploads that a batch changed are written under ``seen``. The latest load of any upload is the clock. What has become overdue is
+    written under ``reports`` once: a replayed batch writes a new attempt, and readers take one attempt per batch.
+    """
+    landed = F.map_from_arrays(
+        F.array(*map(F.lit, sheets)), F.array(*[F.min(F.when(F.col("sheet_name") == s, F.col("loaded_at"))) for s in sheets])
+    )
+    per_upload = cells.groupBy("upload_id").agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), landed.alias("landed")
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.parquet(f"{state}/seen/batch={batch_id}/{new_attempt()}")
+        due = current_overdue(spark, state, allowed)
+        earlier = [p for p in committed_attempts(spark, f"{state}/reports") if int(re.search(r"batch=(\d+)", p)[1]) < batch_id]
+        if earlier:
+            known = spark.read.parquet(*earlier).select("upload_id", "sheet_name")
+            due = due.join(known, ["upload_id", "sheet_name"], "left_anti")
+        due.write.parquet(f"{state}/reports/batch={batch_id}/{new_attempt()}")
+
+    return (
+        per_upload.writeStream.outputMode("update").foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def current_overdue(spark: SparkSession, state: str, allowed: str = "INTERVAL 24 HOURS") -> DataFrame:
+    """Expected sheets that are due and had not landed in time, late ones with the time they landed."""
+    seen = spark.read.option("basePath", f"{state}/seen").parquet(*committed_attempts(spark, f"{state}/seen"))
+    latest = seen.groupBy("upload_id").agg(F.max_by(F.struct("first_loaded_at", "landed"), "batch").alias("now")).select("upload_id", "now.*")
+    clock = seen.agg(F.max("last_loaded_at").alias("clock"))  # one row
+    each = latest.withColumn("due_at", F.col("first_loaded_at") + F.expr(allowed)).select(
+        "upload_id", F.explode("landed").alias("sheet_name", "landed_at"), "first_loaded_at", "due_at"
+    )
+    late = F.col("landed_at").isNull() | (F.col("landed_at") > F.col("due_at"))
+    return each.where(late).where(F.col("due_at") < clock.scalar()).select("upload_id", "sheet_name", "first_loaded_at", "due_at", "landed_at")
+
+
+def overdue_reports(spark: SparkSession, state: str) -> DataFrame:
+    """Every report made so far, as it was made."""
+    return spark.read.parquet(*committed_attempts(spark, f"{state}/reports"))
+
+
 def ingest_files_stream(files: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Decode each arriving workbook file into dense cells, once per file.
 
@@ -210,3 +262,14 @@ def stream_ingest_workbook_files(spark: SparkSession, base: str, max_files: int
     return spark.read.parquet(f"{d}/table").select(
         "path", "sheet_name", "row_id", "column_id", "value", "native_type", "cell_type"
     )
+
+
+EXPECTED_SHEETS = ("Staff", "Incidents")
+
+
+def overdue_uploads(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Uploads whose staff or incident sheet had not landed a day after their first cell."""
+    d = _state(spark, base, "overdue_uploads")
+    cells = table_stream(spark, base, "sheet_cells", max_files).select("upload_id", "sheet_name", "loaded_at")
+    run_to_end(overdue_sheets(cells, EXPECTED_SHEETS, f"{d}/state", f"{d}/checkpoint"))
+    return current_overdue(spark, f"{d}/state")

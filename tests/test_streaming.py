@@ -96,3 +96,43 @@ def test_incremental_runs_match_batch(spark, small_dir, scratch_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert v.run(cells, rs).count() == want.count()  # nothing new: unchanged
+
+
+def test_overdue_sheets_are_reported_once(spark, scratch_dir):
+    """Made-up loads in three steps: reports come when a sheet is due, and a restart repeats none."""
+    from datetime import datetime, timedelta
+
+    t = lambda hours: datetime(2025, 3, 1) + timedelta(hours=hours)
+    steps = [
+        [(1, "Staff", t(0)), (1, "Incidents", t(5)), (2, "Staff", t(1)), (3, "Cover", t(2)), (4, "Staff", t(20))],
+        [(5, "Staff", t(26)), (2, "Staff", t(1)), (3, "Incidents", t(25))],
+        [(2, "Incidents", t(30)), (6, "Staff", t(44.5)), (3, "Incidents", t(24)), (3, "Cover", t(1.5))],
+    ]
+    schema = "upload_id long, sheet_name string, loaded_at timestamp"
+    state, reported = f"{scratch_dir}/state", []
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/parts/p{i}")
+        _move_into([f"{scratch_dir}/parts/p{i}"], f"{scratch_dir}/watched")
+        source = spark.readStream.schema(schema).parquet(f"{scratch_dir}/watched")
+        streams.run_to_end(streams.overdue_sheets(source, ("Staff", "Incidents"), state, f"{scratch_dir}/cp"))
+        reported.append(sorted((r.upload_id, r.sheet_name) for r in streams.overdue_reports(spark, state).collect()))
+    assert reported == [[], [(2, "Incidents")], [(2, "Incidents"), (3, "Staff"), (4, "Incidents")]]
+    got = {(r.upload_id, r.sheet_name): (r.due_at, r.landed_at) for r in streams.current_overdue(spark, state).collect()}
+    assert got == {(2, "Incidents"): (t(25), t(30)), (3, "Staff"): (t(25.5), None), (4, "Incidents"): (t(44), None)}
+
+
+def test_overdue_uploads(spark, small_dir):
+    """The stream ends where one pass over all landed cells does."""
+    from datetime import timedelta
+
+    cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet").select("upload_id", "sheet_name", "loaded_at").distinct().collect()
+    first, landed = {}, {}
+    for r in cells:
+        first[r.upload_id] = min(first.get(r.upload_id, r.loaded_at), r.loaded_at)
+        landed[r.upload_id, r.sheet_name] = min(landed.get((r.upload_id, r.sheet_name), r.loaded_at), r.loaded_at)
+    want, clock = set(), max(r.loaded_at for r in cells)
+    for upload, start in first.items():
+        due = start + timedelta(hours=24)
+        want |= {(upload, s, start, due, at) for s in ("Staff", "Incidents") if ((at := landed.get((upload, s))) is None or at > due) and due < clock}
+    assert {tuple(r) for r in streams.overdue_uploads(spark, small_dir).collect()} == want and want
+    assert {tuple(r) for r in streams.overdue_uploads(spark, small_dir).collect()} == want
