@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.words import CACHE_WORDS, WordIds, word_ids
+from cellwise.llm.words import WordIds, word_ids
 from cellwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -41,8 +41,10 @@ QUADRATIC_AT = 4096
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
 # Words with white space in front mean the same in any text; others begin or end one.
 INNER = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]")
+# Distinct words whose ids a worker remembers.
+CACHE_WORDS = 1_000_000
 # Texts encoded together.
-TEXTS = 64
+TEXTS = 32
 
 PIECES = "doc_id {id}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -52,7 +54,7 @@ def encode(known: WordIds, texts: list[str]) -> list[np.ndarray]:
     if len(known) > CACHE_WORDS:
         known.clear()
     split = list(map(WORD.findall, texts))
-    unseen = {w for words in split for w in words if w not in known}
+    unseen = {w for w in set().union(*split) if w not in known}
     inner = set(filter(INNER.match, unseen))
     known.learn(inner, unseen - inner)
     return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]

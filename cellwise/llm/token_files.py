@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwise.llm.words import CACHE_WORDS, WordIds, word_ids
+from cellwise.llm.words import WordIds, word_ids
 from cellwise.operators.sizing import written
 from cellwise.sources.tables import read_table
 
@@ -38,6 +38,8 @@ MIN_USES = 16
 MIN_GAIN = 0.02
 # Pairs are counted in 2**PAIR_BITS buckets. Pairs that share one wait for the next round.
 PAIR_BITS = 18
+# Distinct words whose ids a worker remembers beside the file it is writing.
+CACHE_WORDS = 500_000
 # Files that one task may write, as bits of the file number.
 TASK_BITS = 32
 # Words that stay as long as they are in lower case and composed form: Latin letters, digits and signs.

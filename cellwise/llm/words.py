@@ -13,8 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-# Distinct words whose ids a worker remembers, and words encoded as one text.
-CACHE_WORDS = 500_000
+# Words encoded as one text.
 TEXT_WORDS = 20
 
 
