@@ -308,3 +308,23 @@ def header_conformance(cells: DataFrame, field_map: DataFrame, starts: DataFrame
         .otherwise("mismatch")
     )
     return j.select(fm.upload_id, fm.dataset_id, fm.field_id, F.col("header"), status.alias("status"))
+
+
+def undeclared_columns(cells: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Columns that are filled in beside a dataset's fields: ``(dataset_id, header, uploads, cells)``.
+
+    ``field_map`` places the fields of datasets with a single start anchor. A column's header is the cell above the dataset's first row.
+    """
+    areas = written(
+        field_map.groupBy("upload_id", "dataset_id", "sheet_name")
+        .agg(F.min("start_row").alias("first_row"), F.max("end_row").alias("end_row"), F.collect_set("field_column").alias("declared"))
+    )
+    inside = (F.col("row_id") >= F.col("first_row") - 1) & (F.col("end_row").isNull() | (F.col("row_id") < F.col("end_row")))
+    beside = (
+        cells.where(F.col("value").isNotNull()).join(areas, ["upload_id", "sheet_name"])
+        .where(inside & ~F.array_contains("declared", F.col("column_id")))
+        .select("upload_id", "dataset_id", "column_id", "row_id", "value", (F.col("row_id") < F.col("first_row")).alias("is_header")).distinct()
+    )
+    header = F.max(F.when(F.col("is_header"), F.col("value"))).alias("header")
+    columns = beside.groupBy("upload_id", "dataset_id", "column_id").agg(header, F.count_if(~F.col("is_header")).alias("cells"))
+    return columns.where("cells > 0").groupBy("dataset_id", "header").agg(F.count_distinct("upload_id").alias("uploads"), F.sum("cells").alias("cells"))

@@ -73,3 +73,13 @@ def recover_lost_datasets(spark: SparkSession, base: str) -> DataFrame:
     lost = anchor_problems(spark, base).where("problem = 'missing_start'").select("upload_id", "dataset_id")
     matched = match_shifted_fields(spark, base).join(lost, ["upload_id", "dataset_id"], "left_semi")
     return headers.cells_below_headers(_cells(spark, base), matched, find_end_anchors(spark, base), specs)
+
+
+def undeclared_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Columns that submitters fill in beside a dataset's fields but that no field declares."""
+    from cellwise.plans.validate import anchored_field_map
+
+    specs = read_table(spark, base, "field_specs")
+    starts, ends = _anchors(spark, base)
+    placed = anchored_field_map(specs, regions.pair_anchors(starts.where("match_count = 1"), ends))
+    return regions.undeclared_columns(_cells(spark, base), placed)

@@ -75,3 +75,28 @@ def test_stored_returns(spark, small_dir):
     placed = locate.header_conformance(spark, small_dir).where("status in ('exact', 'loose')").collect()
     assert placed and sum(found[r.upload_id, r.dataset_id, r.field_id].header == r.header for r in placed) > 0.9 * len(placed)
     assert len(found) == locate.match_shifted_fields(spark, small_dir).count()
+
+
+def test_undeclared_columns(spark, small_dir):
+    """Against a walk over every cell of every sheet."""
+    cells = {(r.upload_id, r.sheet_name, r.row_id, r.column_id): r.value for r in spark.read.parquet(f"{small_dir}/sheet_cells.parquet").collect()}
+    single = {(r.upload_id, r.dataset_id) for r in locate.find_start_anchors(spark, small_dir).where("match_count = 1").collect()}
+    areas = {}
+    for r in locate.build_field_map(spark, small_dir).where("anchor_row is not null").collect():
+        if (r.upload_id, r.dataset_id) in single:
+            areas.setdefault((r.upload_id, r.sheet_name, r.dataset_id), []).append((r.start_row, r.end_row, r.field_column))
+    found = {}
+    for (upload, sheet, row, column), value in cells.items():
+        for (u, s, dataset), fields in areas.items():
+            first = min(f[0] for f in fields)
+            inside = any(row >= first and (end is None or row < end) for _, end, _ in fields)
+            if (u, s) == (upload, sheet) and value is not None and inside and column not in {f[2] for f in fields}:
+                found.setdefault((dataset, cells.get((upload, sheet, first - 1, column))), []).append(upload)
+    want = {(*k, len(set(v)), len(v)) for k, v in found.items()}
+    assert {tuple(r) for r in locate.undeclared_columns(spark, small_dir).collect()} == want
+
+
+def test_extra_column_beside_a_dataset(spark, scratch_dir):
+    rows = staff(1, people(1, 2)) + [cell(1, "Staff", 4, 9, "Shoe size"), cell(1, "Staff", 5, 9, "41"), cell(1, "Staff", 6, 9, "38"), cell(1, "Staff", 6, 10, "note"), cell(1, "Staff", 4, 11, "Unused")]
+    folder = landed(spark, f"{scratch_dir}/l", rows + rows)
+    assert {tuple(r) for r in locate.undeclared_columns(spark, folder).collect()} == {("Staff", "Shoe size", 1, 2), ("Staff", None, 1, 1)}
