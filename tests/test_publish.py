@@ -43,3 +43,43 @@ def test_upsert_is_idempotent(spark, small_dir, scratch_dir):
     assert sorted(a.collect()) == sorted(b.collect())
     per_return = a.groupBy("submitter_id", "period").agg(F.countDistinct("upload_id").alias("n"))
     assert per_return.where("submitter_id IS NOT NULL AND n > 1").count() == 0
+
+
+DATA_MAP = "dataset_id string, sheet_name string, field_id string, row_offset int, column_offset int, column_name string, column_type string"
+TYPES = {"StaffRef": "bigint", "Name": "varchar(120)", "Age": "integer", "Role": "varchar(40)", "StartDate": "date", "WeeklyHours": "numeric(5,1)"}
+
+
+@pytest.fixture()
+def typed_returns(spark, scratch_dir):
+    """Three made-up returns of two submitters; the second replaces the first."""
+    from datetime import datetime
+
+    from test_audit import STAFF, landed, staff
+
+    good, odd = ["7", " Ann ", "41", "Cook", "2024-02-29 00:00:00", "37.25"], ["x7", None, "4.5", "Nurse", "2024-02-30", " 8 "]
+    cells = staff(1, [good, good]) + staff(2, [good, odd]) + staff(3, [["9", "Bo", "30", "Cook", None, "10"], ["10", "Cy", "31", "Pilot", None, "20"]])
+    uploads = [(1, 5, "2025-Q1", datetime(2025, 4, 1)), (2, 5, "2025-Q1", datetime(2025, 4, 2)), (3, 6, "2025-Q1", datetime(2025, 4, 1))]
+    return landed(
+        spark, f"{scratch_dir}/l", cells,
+        data_map=([("Staff", "Staff", f, 2, i, f.lower(), TYPES[f]) for i, f in enumerate(STAFF)], DATA_MAP),
+        publish_targets=([("Staff", "people", "stage")], "dataset_id string, table_name string, schema_name string"),
+        uploads=(uploads, "upload_id long, submitter_id long, period string, submitted_at timestamp"),
+        picklist_values=([("Roles", 1, "Cook"), ("Roles", 2, "Nurse"), ("Roles", 3, None)], "list_name string, position int, value string"),
+    )
+
+
+def test_publish_typed(spark, typed_returns, scratch_dir):
+    from datetime import date
+    from decimal import Decimal
+
+    got = publish.publish_typed(spark, typed_returns, ParquetSink(f"{scratch_dir}/pub"))
+    assert got.dtypes[3:] == [("staffref", "bigint"), ("name", "string"), ("age", "int"), ("role", "string"), ("startdate", "date"), ("weeklyhours", "decimal(5,1)")]
+    assert sorted(tuple(r) for r in got.where("upload_id = 2").collect()) == [
+        (2, "Staff", 5, 7, " Ann ", 41, "Cook", date(2024, 2, 29), Decimal("37.3")), (2, "Staff", 6, None, None, None, "Nurse", None, Decimal("8.0")),
+    ]
+
+
+def test_upserted_hours(spark, typed_returns, scratch_dir):
+    """Only the current return of each submitter counts."""
+    merged = publish.upsert_published_returns(spark, typed_returns, VersionedTables(spark, f"{scratch_dir}/merged"))
+    assert sorted((r.upload_id, r.row_id, r.weeklyhours) for r in merged.collect()) == [(2, 5, "37.25"), (2, 6, " 8 "), (3, 5, "10"), (3, 6, "20")]
