@@ -38,6 +38,8 @@ SPREAD = 32
 TEMPLATE_PAGES = 5
 # Siblings that may form one repeated group.
 GROUP_SIZES = (1, 2, 3)
+# Elements below this depth count as part of the one at it; unclosed tags can nest without end.
+MAX_DEPTH = 200
 # A slot with a larger share of its text inside links is a menu.
 LINKED_SHARE = 0.6
 
@@ -78,6 +80,19 @@ def _signature(name: str, attributes: str) -> str:
     return ".".join(dict.fromkeys(names))
 
 
+def _tokens(html: str) -> Iterator[tuple]:
+    """The groups of every ``TOKEN``. What follows the last ``>`` holds no tag, so unclosed ones are not looked for there."""
+    end, last = html.rfind(">") + 1, ""
+    for m in TOKEN.finditer(html, 0, end):
+        yield m.groups()
+        last = m[0]
+    rest = html[end:].split("<!--", 1)[0]
+    raw = re.match(rf"<({RAW})\b", last, re.I)
+    unclosed = last.startswith("<!--") and not last.endswith("-->") or raw and not re.search(rf"</{raw[1]}\s*>\Z", last, re.I)
+    if rest and not unclosed:
+        yield None, None, None, None, rest
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Texts of a page in order: the open elements around each, the text, and how much of it is linked."""
     path: list[str] = []
@@ -87,7 +102,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     def ended():
         nonlocal linked, depth
         joined = " ".join(unescape("".join(text)).split()) if text else ""
-        found = (tuple(path), joined, min(linked, len(joined))) if joined else None
+        found = (tuple(path[:MAX_DEPTH]), joined, min(linked, len(joined))) if joined else None
         text.clear()
         linked = depth = 0
         return found
@@ -95,8 +110,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     def name_at(i: int) -> str:
         return path[i].split(".", 1)[0]
 
-    for m in TOKEN.finditer(html):
-        raw, closing, name, attributes, words = m.groups()
+    for raw, closing, name, attributes, words in _tokens(html):
         if words is not None:
             text.append(words)
             linked += len(words) if depth else 0

@@ -95,3 +95,30 @@ def test_text_repeated_on_all_pages_is_left_out(spark):
     got = {r.page_id: r.main_text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(7)] == [*map(str.strip, own), ""]
     assert {got[10 + i] for i in range(6)} == {"Same words everywhere\n" + own[0].strip()}
+
+
+def test_unclosed_tags_end():
+    """Made-up broken pages: thousands of open elements, and tags that never close."""
+    import time
+
+    deep = "<div>" * 5000 + "<p>deep text</p>" + "<div>more" * 50
+    assert [t for _, t, _ in page_text.blocks(deep)] == ["deep text"] + ["more"] * 50
+    assert page_text.align([page_text.page_wrapper(deep)], [page_text.page_wrapper(deep + "<p>end")])
+    start = time.process_time()
+    assert [t for _, t, _ in page_text.blocks("<p>text</p>" + "<a " * 50_000)][0] == "text"
+    assert time.process_time() - start < 5
+
+
+def test_what_follows_the_last_tag():
+    texts = lambda html: [t for _, t, _ in page_text.blocks(html)]
+    assert texts("<p>a</p> 1 < 2 <!-- x") == ["a", "1 < 2"] and texts("no tags < at all") == ["no tags < at all"]
+    assert texts("<p>a<!-- b > c") == ["a"] and texts("<p>a<script> 1 > 2 ") == ["a"] and texts("<p>a<script>1</script> b") == ["a b"] and texts("") == []
+
+
+def test_deeply_nested_pages_of_one_host(spark, scratch_dir):
+    """Made-up pages with thousands of unclosed elements do not stop the others."""
+    deep = "<html><body>" + "<div>" * 3000 + "<p>A long enough line of an article, number {}.</p>"
+    rows = [(i, "http://deep.example/a", deep.format(i)) for i in range(3)] + [(9, "http://other.example/", "<article><p>Plain text.</p></article>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    got = {r.page_id: r.text for r in page_text.page_texts(spark, scratch_dir).collect()}
+    assert got == {i: f"A long enough line of an article, number {i}." for i in range(3)} | {9: "Plain text."}
