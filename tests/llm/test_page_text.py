@@ -73,7 +73,7 @@ def test_stored_pages(spark, small_dir):
 
 def test_text_beside_the_largest_part_stays():
     page = "<body><nav>menu</nav><div class=post><p>lead</p><div class=text><p>" + "long " * 50 + "</p></div><div class=more><p>second part</p></div></div></body>"
-    slots = set(page_text.content_slots(page_text.page_wrapper(page)))
+    slots = page_text.article_slots(page_text.page_wrapper(page))
     assert page_text.main_text(page, slots).split("\n") == ["lead", ("long " * 50).strip(), "second part"]
 
 
@@ -83,7 +83,7 @@ def test_layout_names_around_the_text_do_not_exclude_it():
             f"<body class='right-sidebar'><div class='content with-sidebar'><{tag}><h1>Head</h1><p>Some longer text</p></{tag}>"
             "<div class=sidebar><p>Other</p></div></div></body>"
         )
-        slots = set(page_text.content_slots(page_text.page_wrapper(page)))
+        slots = page_text.article_slots(page_text.page_wrapper(page))
         assert page_text.main_text(page, slots) == "Head\nSome longer text"
 
 
@@ -122,3 +122,52 @@ def test_deeply_nested_pages_of_one_host(spark, scratch_dir):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
     got = {r.page_id: r.text for r in page_text.page_texts(spark, scratch_dir).collect()}
     assert got == {i: f"A long enough line of an article, number {i}." for i in range(3)} | {9: "Plain text."}
+
+
+def _texts_of(spark, pages: list[str]) -> list[str]:
+    df = spark.createDataFrame([(i, "http://a/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.main_text for r in page_text.with_main_text(df).orderBy("page_id").collect()]
+
+
+def test_article_keeps_lines_that_all_pages_share(spark):
+    for tag in ("article", "div class=post"):
+        page = f"<body><div class=top>Daily</div><{tag}><p>The same opening line.</p><p>Report {{0}} {'goes on ' * 9}</p></{tag.split()[0]}></body>"
+        got = _texts_of(spark, [page.format(i) for i in range(7)])
+        assert got == [f"The same opening line.\nReport {i} {'goes on ' * 9}".strip() for i in range(7)]
+
+
+def test_names_count_as_a_whole():
+    page = (
+        "<article><p>Head</p><p class='share-price'>Up 3</p><div class='alert-history'>None</div><div class='share-buttons'>Send</div>"
+        "<ul class='comments-list'><li>first!</li></ul></article>"
+    )
+    assert page_text.main_text(page, page_text.article_slots(page_text.page_wrapper(page))) == "Head\nUp 3\nNone"
+
+
+def test_place_in_the_wrapper_decides_between_elements_without_names(spark):
+    """Made-up pages whose first and last paragraphs are the template's; only the alignment of pages shows it."""
+    page = "<body><p>Welcome to us</p><div><h2>Title {0}</h2><p>Story {0} {1}</p></div><p>All rights kept</p></body>"
+    pages = [page.format(i, "told at length " * (i + 3)) for i in range(4)]
+    assert _texts_of(spark, pages) == [f"Title {i}\nStory {i} {'told at length ' * (i + 3)}".strip() for i in range(4)]
+    assert _texts_of(spark, pages[:1])[0].startswith("Welcome to us\nTitle 0")
+
+
+def test_columns_with_clashing_names(spark):
+    rows = [(1, "http://a/", "<p>text", "x", "y", "z")]
+    df = spark.createDataFrame(rows, "id long, url string, html string, page_host string, page_slots string, main_text string")
+    assert [tuple(r) for r in page_text.with_main_text(df).collect()] == [(1, "http://a/", "<p>text", "x", "y", "text")]
+
+
+def test_long_pages_without_a_pattern(spark):
+    """Made-up pages of thousands of elements in no order keep every text, in a short wrapper."""
+    import random
+
+    def page(seed: int) -> tuple[str, list[str]]:
+        rng = random.Random(seed)
+        texts = [f"part {seed} {i}" for i in range(5_000)]
+        return "<article>" + "".join(f"<{n}>{t}</{n}>" for t in texts for n in [rng.choice(["h2", "p", "ul", "pre", "table"])]) + "</article>", texts
+
+    pages = [page(seed) for seed in range(3)]
+    assert _texts_of(spark, [html for html, _ in pages]) == ["\n".join(texts) for _, texts in pages]
+    whole = page_text._merged(page_text.page_wrapper(pages[0][0]), page_text.page_wrapper(pages[1][0]))
+    assert len(page_text.expression(whole)) < 1_000
