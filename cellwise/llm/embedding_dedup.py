@@ -7,16 +7,18 @@ codewords. How many cells to visit is measured, not guessed: a set of query
 vectors is compared with all vectors, and the visits go on until they would have
 found the wanted share of each query's links, and of made-up near copies of the
 queries, since links can be too rare for the queries to have any. Each visited cell's vectors are then
-compared exactly.
+compared exactly. The codebooks grow with the table, so cells keep their size and each vector meets about as many
+others in a large table as in a small one.
 
 Cells are worked on in blocks of bounded size, so a cell that holds a large
 share of all vectors becomes many tasks. A block returns counts and one
 link per vector, never its pairs. Identical vectors are compared once. Each length
-of vectors has cells of its own, a single one if a block holds them all.
+of vectors has cells of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +32,12 @@ from cellwise.operators.sizing import written
 from cellwise.sources.tables import read_table
 
 MIN_COSINE = 0.9
-TARGET_RECALL = 0.995
-# Vectors that the codebooks are fitted on, and codewords per half.
+TARGET_RECALL = 0.97
+# Vectors that the codebooks are fitted on, and vectors per cell that the number of codewords aims at.
 SAMPLE_ROWS = 20_000
-CODEWORDS = 32
+CELL_ROWS = 256
+# Distances held at once.
+HELD = 4_000_000
 # Vectors compared with all others to measure how many cells must be visited, and near copies made of each.
 QUERY_ROWS = 1_000
 NEAR_COPIES = 8
@@ -52,11 +56,21 @@ def _distances(x: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ words.T + (words * words).sum(axis=1), 0)
 
 
-def codebook(x: np.ndarray, size: int = CODEWORDS, rounds: int = 12) -> np.ndarray:
+def _nearest(x: np.ndarray, words: np.ndarray) -> np.ndarray:
+    step = max(HELD // len(words), 1)
+    return np.concatenate([_distances(x[k : k + step], words).argmin(axis=1) for k in range(0, max(len(x), 1), step)])
+
+
+def codewords(count: int) -> int:
+    """Codewords per half for a table of ``count`` vectors."""
+    return math.ceil(math.sqrt(count / CELL_ROWS))
+
+
+def codebook(x: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     """Codewords by k-means, started from rows spread evenly over the sample."""
     words = np.unique(x[np.linspace(0, len(x) - 1, min(size, len(x))).astype(int)], axis=0)
     for _ in range(rounds):
-        nearest = _distances(x, words).argmin(axis=1)
+        nearest = _nearest(x, words)
         count = np.bincount(nearest, minlength=len(words))
         sums = np.zeros_like(words)
         np.add.at(sums, nearest, x)
@@ -67,11 +81,15 @@ def codebook(x: np.ndarray, size: int = CODEWORDS, rounds: int = 12) -> np.ndarr
 class MultiIndex:
     """Cells of the product of two codebooks."""
 
-    def __init__(self, x: np.ndarray, size: int = CODEWORDS):
+    def __init__(self, x: np.ndarray, size: int = 32):
         self.half = x.shape[1] // 2
         self.first, self.second = codebook(x[:, : self.half], size), codebook(x[:, self.half :], size)
         self.cells = len(self.first) * len(self.second)
 
+    def home_cells(self, x: np.ndarray) -> np.ndarray:
+        """The nearest cell of each row."""
+        return _nearest(x[:, : self.half], self.first) * len(self.second) + _nearest(x[:, self.half :], self.second)
+
     def nearest_cells(self, x: np.ndarray, visits: int) -> np.ndarray:
         """The ``visits`` nearest cells of each row, nearest first.
 
@@ -79,20 +97,38 @@ class MultiIndex:
         comes after all cells that are no farther in both, (i+1)(j+1) with itself, so only pairs with
         a product of at most ``visits`` can be reached.
         """
+        reach = np.minimum(visits // np.arange(1, min(visits, len(self.first)) + 1), len(self.second))
+        i = np.repeat(np.arange(len(reach)), reach)
+        j = np.arange(len(i)) - np.repeat(reach.cumsum() - reach, reach)
+        step = max(HELD // max(len(i), len(self.first), len(self.second)), 1)
+        return np.concatenate([self._nearest_of(x[k : k + step], i, j, visits) for k in range(0, max(len(x), 1), step)])
+
+    def _nearest_of(self, x: np.ndarray, i: np.ndarray, j: np.ndarray, visits: int) -> np.ndarray:
         a, b = _distances(x[:, : self.half], self.first), _distances(x[:, self.half :], self.second)
         by_a, by_b = a.argsort(axis=1, kind="stable"), b.argsort(axis=1, kind="stable")
-        i, j = np.divmod(np.arange(self.cells), len(self.second))
-        reach = (i + 1) * (j + 1) <= visits
-        i, j = i[reach], j[reach]
         far = np.take_along_axis(a, by_a, 1)[:, i] + np.take_along_axis(b, by_b, 1)[:, j]
         order = far.argsort(axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(by_a[:, i] * len(self.second) + by_b[:, j], order, 1)
 
+    def visits_to(self, x: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells each of the ``rows`` of ``x`` visits until it comes to the cell given for it."""
+        a, b = _distances(x[:, : self.half], self.first), _distances(x[:, self.half :], self.second)
+        i, j = np.divmod(cells, len(self.second))
+        far = a[rows, i] + b[rows, j] - 1e-12  # less a rounding error, so a cell is not nearer than itself
+        a.sort(axis=1)
+        b.sort(axis=1)
+        return np.array([np.searchsorted(b[r], f - a[r]).sum() + 1 for r, f in zip(rows, far)], np.int64)
+
+    def steps(self) -> np.ndarray:
+        """Numbers of visits that are told apart when they are counted: all small ones, then each a tenth above the last."""
+        grown = np.ceil(1.1 ** np.arange(math.log(self.cells, 1.1) + 1)).astype(np.int64)
+        return np.unique(np.minimum(grown, self.cells))
+
 
-def _visits(found: np.ndarray, weights: np.ndarray, recall: float) -> int:
-    """Visits after which the weighted mean share of what each query finds reaches ``recall``; ``found`` is by query and visit."""
+def _visits(found: np.ndarray, weights: np.ndarray, recall: float, steps: np.ndarray) -> int:
+    """Visits after which the weighted mean share of what each query finds reaches ``recall``; ``found`` is by query and step."""
     shares = found / found.sum(axis=1, keepdims=True)
-    return int(np.searchsorted((weights @ shares).cumsum(), recall * weights.sum())) + 1
+    return int(steps[min(np.searchsorted((weights @ shares).cumsum(), recall * weights.sum()), len(steps) - 1)])
 
 
 def _near_copies(x: np.ndarray, cosine: float, seed: int) -> np.ndarray:
@@ -104,16 +140,15 @@ def _near_copies(x: np.ndarray, cosine: float, seed: int) -> np.ndarray:
     return unit(cosine * x + np.sqrt(max(1 - cosine**2, 0)) * side)
 
 
-def visits_for_near_copies(index: MultiIndex, queries: np.ndarray, rank: np.ndarray, weights: np.ndarray, min_cosine: float, recall: float) -> int:
+def visits_for_near_copies(index: MultiIndex, queries: np.ndarray, weights: np.ndarray, min_cosine: float, recall: float) -> int:
     """Cells to visit so that the queries and vectors at the least cosine to them would find each other."""
-    home = index.nearest_cells(queries, 1)
-    found = np.zeros((2, *rank.shape))
+    rows, home, steps = np.arange(len(queries)), index.home_cells(queries), index.steps()
+    found = np.zeros((2, len(queries), len(steps)))
     for seed in range(NEAR_COPIES):
         near = _near_copies(queries, min_cosine, seed)
-        there = np.take_along_axis(rank, index.nearest_cells(near, 1), 1)[:, 0]
-        back = (index.nearest_cells(near, index.cells) == home).argmax(axis=1)
-        found[seed % 2, np.arange(len(queries)), np.minimum(there, back)] += 1  # one of the two visits is enough
-    return max(_visits(f, weights, recall) for f in found)
+        there, back = index.visits_to(queries, rows, index.home_cells(near)), index.visits_to(near, rows, home)
+        found[seed % 2, rows, np.searchsorted(steps, np.minimum(there, back))] += 1  # one of the two visits is enough
+    return max(_visits(f, weights, recall, steps) for f in found)
 
 
 def visits_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray, min_cosine: float, recall: float) -> int:
@@ -122,33 +157,35 @@ def visits_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray
     The share is reached whether each link, each query or each group of near copies counts the same, so
     one large group does not hide what isolated pairs need. Links that no query has are stood for by near copies.
     """
-    rank = index.nearest_cells(queries, index.cells).argsort(axis=1)  # by query and cell
-    shared = vectors.sparkSession.sparkContext.broadcast((index, queries, rank))
+    steps = index.steps()
+    shared = vectors.sparkSession.sparkContext.broadcast((index, queries))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, queries, rank = shared.value
-        found = np.zeros(rank.size, np.int64)
+        index, queries = shared.value
+        found = np.zeros(len(queries) * len(steps), np.int64)
         for b in batches:
             x = unit(np.stack(b["embedding"].to_list())) if len(b) else queries[:0]
             for k in range(0, len(x), BLOCK_ROWS):
                 part = x[k : k + BLOCK_ROWS]
                 q, i = np.nonzero(queries @ part.T >= min_cosine)
-                at, n = np.unique(q * index.cells + rank[q, index.nearest_cells(part, 1)[i, 0]], return_counts=True)
-                found[at] += n
+                at, n = np.unique(q * index.cells + index.home_cells(part)[i], return_counts=True)
+                q, cells = np.divmod(at, index.cells)
+                linked, row = np.unique(q, return_inverse=True)
+                np.add.at(found, q * len(steps) + np.searchsorted(steps, index.visits_to(queries[linked], row, cells)), n)
         at = np.flatnonzero(found)
         yield pd.DataFrame({"at": at, "n": found[at]})
 
     counts = vectors.select("embedding").mapInPandas(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    found = np.zeros(rank.size, np.int64)
+    found = np.zeros(len(queries) * len(steps), np.int64)
     found[counts["at"]] = counts["n"]
-    found = found.reshape(rank.shape)
+    found = found.reshape(len(queries), len(steps))
     found[:, 0] -= 1  # each query finds itself in its own cell
     links = found.sum(axis=1)
-    visits = visits_for_near_copies(index, queries, rank, 1 / (links + 1), min_cosine, recall)
+    visits = visits_for_near_copies(index, queries, 1 / (links + 1), min_cosine, recall)
     found, links = found[links > 0], links[links > 0]
     if not len(found):
         return visits
-    return max(visits, *(_visits(found, weights, recall) for weights in (links, np.ones(len(links)), 1 / (links + 1))))
+    return max(visits, *(_visits(found, weights, recall, steps) for weights in (links, np.ones(len(links)), 1 / (links + 1))))
 
 
 def _compare(min_cosine: float):
@@ -180,12 +217,12 @@ def _compare(min_cosine: float):
     return block
 
 
-def _fitted(vectors: DataFrame, min_cosine: float, recall: float) -> tuple[MultiIndex, int]:
-    """The index of vectors of one length, and how many of its cells each must visit."""
+def _fitted(vectors: DataFrame, count: int, min_cosine: float, recall: float) -> tuple[MultiIndex, int]:
+    """The index of ``count`` vectors of one length, and how many of its cells each must visit."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
     sample = unit(np.stack(sample.to_list()))
-    index = MultiIndex(sample)
-    return index, visits_for_recall(vectors, index, sample[:QUERY_ROWS], min_cosine, recall)
+    index = MultiIndex(sample, codewords(count))
+    return index, 1 if index.cells == 1 else visits_for_recall(vectors, index, sample[:QUERY_ROWS], min_cosine, recall)
 
 
 def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
@@ -195,16 +232,16 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
     """
     grids, cells = {}, 0  # by length: the first cell, the index and the visits
     for n, count in sorted(map(tuple, vectors.groupBy(F.size("embedding")).count().collect())):
-        index, visits = _fitted(vectors.where(F.size("embedding") == n), min_cosine, recall) if count > BLOCK_ROWS else (None, 1)
+        index, visits = _fitted(vectors.where(F.size("embedding") == n), count, min_cosine, recall)
         grids[n] = cells, index, visits
-        cells += index.cells if index else 1
+        cells += index.cells
     shared = vectors.sparkSession.sparkContext.broadcast(grids)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for n, part in b.groupby(b["embedding"].str.len()):
                 first, index, visits = shared.value[n]
-                near = index.nearest_cells(unit(np.stack(part["embedding"].to_list())), visits) if index else np.zeros((len(part), 1), int)
+                near = index.nearest_cells(unit(np.stack(part["embedding"].to_list())), visits)
                 yield part.assign(cells=list(first + near))
 
     placed = written(vectors.mapInPandas(visit, "id bigint, copies bigint, embedding array<double>, cells array<int>"))

@@ -100,3 +100,35 @@ def test_vectors_of_every_length_are_compared(spark):
         (2, 2100, True), (2, 2100, False), (2, 2100, False), (0, 2103, True), (1, 2104, True), (1, 2104, False), (0, 2106, True),
     ]
     assert got[0][0] >= 1 and got[2107] == (got[0][0], 0, False)
+
+
+def test_whole_result_above_one_block(spark):
+    """Made-up vectors: isolated pairs, small groups and one large group, against all pairs."""
+    rng = np.random.default_rng(7)
+    one = embedding_dedup.unit(rng.normal(size=(2000, 32)))
+    few = one[:200]
+    hot = embedding_dedup.unit(one[0] + rng.normal(size=(1500, 32)) * 0.02)
+    x = np.vstack([one, _near(one[:1000], 0.92, rng), _near(few, 0.95, rng), _near(few, 0.97, rng), hot])
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicates(vectors).collect()}
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    found = np.array([got[n].n_links for n in range(len(x))])
+    assert (found <= links).all() and found.sum() >= 0.95 * links.sum()
+    alone = (links > 0) & (links < 10)
+    assert found[alone].sum() >= 0.93 * links[alone].sum()
+    assert all(got[n].component_id == 0 for n in range(3400, 4900))
+
+
+def test_cells_keep_their_size():
+    for count in (1, 250, 10_000, 1_000_000, 10**10):
+        assert count / embedding_dedup.codewords(count) ** 2 <= embedding_dedup.CELL_ROWS
+    assert embedding_dedup.codewords(4 * 10**8) == 2 * embedding_dedup.codewords(10**8)
+
+
+def test_visits_to_a_cell():
+    x = embedding_dedup.unit(np.random.default_rng(8).normal(size=(300, 6)))
+    index = embedding_dedup.MultiIndex(x, 9)
+    order = index.nearest_cells(x, index.cells)
+    assert (index.home_cells(x) == order[:, 0]).all()
+    for n in (0, 3, 30):
+        assert (index.visits_to(x, np.arange(300), order[:, n]) == n + 1).all()
