@@ -263,25 +263,29 @@ def value_length_quantiles(cells: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def repeated_headers(cells: DataFrame) -> DataFrame:
+    """Names in row 1 that several columns of a sheet share, ignoring case, with those columns; the name is in lower case."""
+    return (
+        cells.where((F.col("row_id") == 1) & F.col("value").isNotNull())
+        .groupBy("upload_id", "sheet_name", F.lower("value").alias("header"))
+        .agg(F.array_sort(F.collect_list("column_id")).alias("columns"))
+        .where(F.size("columns") > 1)
+    )
+
+
 def cells_to_table(cells: DataFrame, sheet: str, names: Sequence[str]) -> DataFrame:
     """Rebuild a sheet whose row 1 holds column names, binding names by column.
 
     One row per upload and row below 1 with a value in some headed column;
     ``names`` are the columns returned (null when absent). An upload whose
-    headers repeat a name, ignoring case, is left out.
+    headers repeat a name, ignoring case, is left out; ``repeated_headers``
+    names them.
     """
     s = cells.where(F.col("sheet_name") == sheet)
     headers = s.where((F.col("row_id") == 1) & F.col("value").isNotNull()).select(
         "upload_id", "column_id", F.col("value").alias("header")
     )
-    repeated = (
-        headers.groupBy("upload_id", F.lower("header").alias("_h"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("upload_id")
-        .distinct()
-    )
-    ok = headers.join(repeated, "upload_id", "left_anti")
+    ok = headers.join(repeated_headers(s).select("upload_id").distinct(), "upload_id", "left_anti")
     body = s.where(F.col("row_id") > 1).join(ok, ["upload_id", "column_id"])
     aggs = [F.max(F.when(F.col("header") == h, F.col("value"))).alias(h) for h in names]
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from cellwise.sources.tables import CELL_KEY, landed_cells, raw_cells, read_tabl
 
 # Cell references have up to three column letters.
 SUM_OF_RANGE = r"^=SUM\(([A-Z]{1,3})([0-9]{1,18}):([A-Z]{1,3})([0-9]{1,18})\)$"
+# Each block of rows whose numbers are added up in advance holds so many of the next smaller ones.
+SUM_BLOCK = 16
+# Sheets that hold a workbook's own configuration under column names.
+CONFIG_TABLES = ("DataSet", "Rules", "Palette", "MetaData")
 
 
 def match_unknown_submitters(spark: SparkSession, base: str) -> DataFrame:
@@ -47,6 +51,45 @@ def formula_dependencies(spark: SparkSession, base: str) -> DataFrame:
     return linked_formulas(raw_cells(spark, base, [*CELL_KEY, "cell_formula"]))
 
 
+def _sized_block(size: int, block: Column) -> Column:
+    return F.struct(F.lit(size).alias("size"), block.alias("block"))
+
+
+def range_sums(ranges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``sum`` of the numbers in each cell's ranges: rows ``r1`` to ``r2`` of column ``c`` in its sheet.
+
+    Numbers are added up in blocks of 1, 16, 256 ... rows, and each range is cut into the largest blocks that fill it. So a
+    running total down a long column looks up a few dozen sums instead of every number above it, and nothing is subtracted.
+    """
+    column = ["upload_id", "sheet_name", "c"]
+    numbers = written(numbers)
+    last = numbers.agg(F.max("r")).first()[0] or 0
+    sizes = [1]
+    while sizes[-1] * SUM_BLOCK <= last:
+        sizes.append(sizes[-1] * SUM_BLOCK)
+    block = lambda row, size: F.floor(row / size)
+    sums = (
+        numbers.select(*column, "x", F.explode(F.array(*[_sized_block(n, block(F.col("r"), n)) for n in sizes])).alias("at"))
+        .groupBy(*column, "at.size", "at.block").agg(F.sum("x").alias("x"))
+    )
+
+    first, end = F.least("r1", F.lit(last + 1)), F.least("r2", F.lit(last)) + 1
+    listed = lambda a, b: F.when(a < b, F.sequence(a, b - 1)).otherwise(F.array().cast("array<bigint>"))
+    pieces = []
+    for n in sizes:
+        a, b = F.ceil(first / n), block(end, n)
+        if n < sizes[-1]:
+            inner_a, inner_b = F.ceil(first / (n * SUM_BLOCK)), block(end, n * SUM_BLOCK)
+            found = F.when(
+                inner_a < inner_b, F.concat(listed(a, inner_a * SUM_BLOCK), listed(inner_b * SUM_BLOCK, b))
+            ).otherwise(listed(a, b))
+        else:
+            found = listed(a, b)
+        pieces.append(F.transform(found, partial(_sized_block, n)))
+    wanted = ranges.select(*CELL_KEY, "c", F.explode(F.concat(*pieces)).alias("at")).select(*CELL_KEY, "c", "at.size", "at.block")
+    return wanted.join(sums, [*column, "size", "block"]).groupBy(*CELL_KEY).agg(F.sum("x").alias("sum"))
+
+
 def recheck_sum_formulas(spark: SparkSession, base: str) -> DataFrame:
     """Totals of ``=SUM(range)`` formulas recomputed from the range's numbers, against the stored result."""
     text = F.upper(F.regexp_replace("cell_formula", r"[\s$]+", ""))
@@ -57,14 +100,11 @@ def recheck_sum_formulas(spark: SparkSession, base: str) -> DataFrame:
         *[f(part(2).cast("bigint"), part(4).cast("bigint")).alias(n) for f, n in ((F.least, "r1"), (F.greatest, "r2"))],
     )
     formulas = written(formulas)
-    numbers = landed_cells(spark, base, ["value", "native_type"]).where(F.col("native_type").isin("int", "float")).select(
-        "upload_id", "sheet_name", F.col("row_id").alias("r"), F.col("column_id").alias("c"), value_number(F.col("value")).alias("x")
-    )
-    sums = (
-        formulas.select(*CELL_KEY, "r1", "r2", F.explode(F.sequence("c1", "c2")).alias("c"))
-        .join(numbers, ["upload_id", "sheet_name", "c"])
-        .where(F.col("r").between(F.col("r1"), F.col("r2")))
-        .groupBy(*CELL_KEY).agg(F.sum("x").alias("sum"))
+    sums = range_sums(
+        formulas.select(*CELL_KEY, "r1", "r2", F.explode(F.sequence("c1", "c2")).alias("c")),
+        landed_cells(spark, base, ["value", "native_type"]).where(F.col("native_type").isin("int", "float")).select(
+            "upload_id", "sheet_name", F.col("row_id").alias("r"), F.col("column_id").alias("c"), value_number(F.col("value")).alias("x")
+        ).join(formulas.select("upload_id", "sheet_name").distinct(), ["upload_id", "sheet_name"], "left_semi"),
     )
     computed = F.coalesce("sum", F.lit(0.0))
     return formulas.join(sums, list(CELL_KEY), "left").select(
@@ -144,6 +184,12 @@ def check_embedded_config(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def repeated_config_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Column names that a configuration sheet of a workbook repeats, ignoring case; none of that sheet's rows is used."""
+    cells = raw_cells(spark, base, [*CELL_KEY, "value"]).where((F.col("row_id") == 1) & F.col("sheet_name").isin(*CONFIG_TABLES))
+    return cell_ops.repeated_headers(cells.distinct())
+
+
 def copied_returns(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
     """Pairs of uploads that share at least ``threshold`` of their staff records.
 

@@ -145,3 +145,41 @@ def test_rule_change_impact(spark, old_template, monkeypatch):
     monkeypatch.setattr(embedded, "embedded_palette", lambda c: palette(c).where(F.col("keyword") != "Old"))
     got = audit.rule_change_impact(spark, old_template).select("rule_id", "rule_type", "own_result", "shared_result", "checks", "uploads").collect()
     assert sorted((tuple(r) for r in got), key=str) == [("R1", "Range", 0, None, 2, 1), ("R1", "Type", 1, 1, 2, 1)]
+
+
+def test_running_totals_down_a_long_column(spark, scratch_dir):
+    n = 100_000
+    rows = spark.range(1, n + 1).selectExpr("id AS row_id", "id % 7 AS x", "concat('=SUM($A$1:A', id, ')') AS cell_formula")
+    cell_of = lambda column, value, formula: rows.selectExpr(
+        "1L AS upload_id", "'S' AS sheet_name", "row_id", f"{column} AS column_id", f"{value} AS value", "'int' AS native_type",
+        "'General' AS number_format", f"{formula} AS cell_formula", "CAST(NULL AS string) AS error", "timestamp '2024-01-01 00:00:00' AS loaded_at",
+    )
+    cells = cell_of(1, "CAST(x AS string)", "CAST(NULL AS string)").unionByName(cell_of(2, "'21'", "cell_formula"))
+    cells.write.parquet(f"{scratch_dir}/long/sheet_cells.parquet")
+    got = audit.recheck_sum_formulas(spark, f"{scratch_dir}/long").selectExpr("row_id", "computed", "agrees").collect()
+    whole = lambda r: r // 7 * 21 + sum(range(r % 7 + 1))
+    assert len(got) == n and all(r.computed == whole(r.row_id) and r.agrees == (whole(r.row_id) == 21) for r in got)
+
+
+def test_range_sums_match_plain_sums(spark):
+    import random
+
+    rng = random.Random(1)
+    numbers = [(1, "S", r, c, float(rng.randint(-9, 9))) for r in range(0, 700) for c in (1, 2) if rng.random() < 0.8]
+    ranges = [(1, "S", i, 5, *sorted((rng.randint(0, 800), rng.randint(0, 800))), rng.choice((1, 2, 3))) for i in range(300)]
+    ranges += [(1, "S", 900, 5, 0, 10**17, 1), (1, "S", 901, 5, 10**16, 10**17, 1), (1, "S", 902, 5, 16, 16, 1), (2, "S", 1, 5, 1, 9, 1)]
+    got = audit.range_sums(
+        spark.createDataFrame(ranges, "upload_id long, sheet_name string, row_id long, column_id int, r1 long, r2 long, c int"),
+        spark.createDataFrame(numbers, "upload_id long, sheet_name string, r long, c int, x double"),
+    )
+    found = {(r.upload_id, r.row_id): r["sum"] for r in got.collect()}
+    for upload, _, row, _, r1, r2, c in ranges:
+        assert found.get((upload, row), 0.0) == sum(x for u, _, r, k, x in numbers if u == upload and k == c and r1 <= r <= r2)
+
+
+def test_repeated_config_headers(spark, scratch_dir):
+    cells = table(1, "DataSet", [["FieldID", "DataSetID", "fieldid"], ["a", "b", "a"], ["a", "b", "a"]]) + table(2, "DataSet", [["FieldID", None, None]])
+    cells += table(1, "Staff", [["x", "x"]]) + table(2, "Rules", [["RuleID", "RULEID", "Null"]])
+    folder = landed(spark, f"{scratch_dir}/l", cells + cells)
+    got = {(r.upload_id, r.sheet_name, r.header, tuple(r["columns"])) for r in audit.repeated_config_headers(spark, folder).collect()}
+    assert got == {(1, "DataSet", "fieldid", (1, 3)), (2, "Rules", "ruleid", (1, 2))}
