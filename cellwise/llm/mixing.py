@@ -3,13 +3,13 @@
 A labelled table names the domain of some documents. A classifier trained on them gives
 every document a probability for each domain, and a document's tokens count
 towards the domains in these shares. The rates at which documents are read are
-then fitted by least squares: starting from one reading of everything, damped
-Newton steps change one pull per domain, and rates are clipped to the allowed range, until the
+then fitted by least squares with projected gradient steps: starting from one reading of everything, each step
+moves every rate down the slope and back into the allowed range, until the
 expected tokens of every domain match the targets as nearly as they can.
 
-A step needs a few sums per domain, so a round is one
-aggregation over the corpus and the rates themselves are never collected: they
-follow from a document's probabilities and a few numbers.
+The slope at a document follows from its probabilities and one number per domain. So a step is one
+aggregation over the corpus, which sums the tokens of every domain, and the rates themselves are never collected: they
+follow from a document's probabilities and the steps taken.
 """
 
 from __future__ import annotations
@@ -37,10 +37,8 @@ TRAIN_ROWS = 20_000
 WORD_SLOTS = 1 << 16
 # Documents are read at most this often.
 MAX_RATE = 1.0
-# Weight of staying near one reading against matching the targets.
-STAY_NEAR = 1e-3
-# The fit ends when a round brings it closer by less than this share of all tokens.
-TOLERANCE = 1e-6
+# The fit ends when a step moves every domain's tokens by less than this share of all tokens.
+TOLERANCE = 1e-5
 
 
 def domain_of(labels: DataFrame) -> Column:
@@ -94,48 +92,69 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return DomainModel(fit.fit(written(counted.select("features", "y", "weight"))), WORD_SLOTS)
 
 
-def rate(shares: Column, pull: Sequence[float], max_rate: float = MAX_RATE) -> Column:
-    """How often a document is read: one reading, moved by the pull of its domains, within the allowed range."""
-    moved = sum((F.get(shares, F.lit(k)) * float(x) for k, x in enumerate(pull)), F.lit(1.0))
-    return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), moved))
+def moved_rates(shares: Column, steps: Sequence[Sequence[float]], max_rate: float = MAX_RATE) -> Column:
+    """How often a document is read, and the place from which the next step starts, as an array of two.
 
+    A document is read once, moved by each step in turn and kept within the allowed range. A step has one number per
+    domain and its momentum, by which the next step starts beyond the rate.
+    """
+    once = F.lit(min(1.0, float(max_rate)))
+    taken = F.expr(f"array({', '.join('array(' + ', '.join(f'{float(x)!r}D' for x in step) + ')' for step in steps)})")
+    domains = len(steps[0]) - 1
+
+    def move(at: Column, step: Column) -> Column:
+        moved = sum((F.get(shares, F.lit(k)) * F.get(step, F.lit(k)) for k in range(domains)), F.get(at, F.lit(1)))
+        now = F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), moved))
+        return F.array(now, now + F.get(step, F.lit(domains)) * (now - F.get(at, F.lit(0))))
+
+    return F.aggregate(taken, F.array(once, once), move)
+
+
+def rate(shares: Column, steps: Sequence[Sequence[float]], max_rate: float = MAX_RATE) -> Column:
+    """How often a document is read after the steps."""
+    return F.get(moved_rates(shares, steps, max_rate), F.lit(0))
+
+
+@dataclass
+class Mix:
+    """The steps that lead to the rates, and each domain's share of the tokens: as asked for and as reached."""
 
-def fit_rates(corpus: DataFrame, shares: str, tokens: str, weights: Sequence[float] = WEIGHTS, max_rate: float = MAX_RATE) -> np.ndarray:
-    """The pull of each domain for which the expected tokens match the targets best.
+    steps: list[list[float]]
+    target: list[float]
+    reached: list[float]
 
-    The total is set by the domain with the largest weight, which is to be read once as a whole.
+
+def fit_rates(corpus: DataFrame, shares: str, tokens: str, weights: Sequence[float] = WEIGHTS, max_rate: float = MAX_RATE) -> Mix:
+    """Rates for which the expected tokens of the domains match the targets best.
+
+    The total is set by the domain with the largest weight, which is to be read once as a whole. The steps are as long
+    as they can be without overshooting, and carry momentum, so that small domains are settled in few steps too.
     """
     n = len(weights)
     share = [F.get(F.col(shares), F.lit(k)) for k in range(n)]
-    have = np.array(corpus.agg(*[F.coalesce(F.sum(F.col(tokens) * s), F.lit(0.0)) for s in share]).first(), float)
+
+    place = free_name(corpus, "mix_place")
+
+    def sums(of: DataFrame, *columns: Column) -> np.ndarray:
+        return np.array([x or 0 for x in of.agg(*[F.sum(F.col(tokens) * c) for c in columns]).first()], float)
+
+    first = sums(corpus, *share, *[a * b for a in share for b in share])
+    total = max(first[:n].sum(), 1.0)
+    steepest = max(np.linalg.eigvalsh(first[n:].reshape(n, n) / total).max(), TOLERANCE)
     weights = np.array(weights, float)
-    target = weights * have[weights.argmax()] / weights.max()
-    total = max(have.sum(), 1.0)
-
-    def state(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What is missing per domain, and how fast it falls with the pull of each."""
-        r = rate(F.col(shares), pull, max_rate)
-        free = ((r > 0) & (r < max_rate)) | (F.lit(not pull.any()))
-        sums = [F.sum(F.col(tokens) * r * s) for s in share]
-        bends = [F.sum(F.when(free, F.col(tokens) * a * b)) for a in share for b in share]
-        row = [float(x or 0) for x in corpus.agg(*sums, *bends).first()]
-        missing = (target - np.array(row[:n])) / total - STAY_NEAR * pull
-        return missing, np.array(row[n:]).reshape(n, n) / total
-
-    pull = np.zeros(n)
-    missing, bend = state(pull)
-    step = 1.0
-    while step > 1e-3 and np.abs(missing).max() > TOLERANCE:
-        trial = pull + step * np.linalg.solve(bend + STAY_NEAR * np.eye(n), missing)
-        after, trial_bend = state(trial)
-        if np.linalg.norm(after) < np.linalg.norm(missing):
-            closer = np.linalg.norm(missing) - np.linalg.norm(after)
-            pull, missing, bend, step = trial, after, trial_bend, min(1.0, 2 * step)
-            if closer < TOLERANCE:
-                break
-        else:
-            step /= 2
-    return pull
+    target = weights * first[weights.argmax()] / weights.max()
+
+    start = first[:n] * min(1.0, max_rate)
+    steps = []
+    while True:
+        steps.append([*((target - start) / total / steepest), len(steps) / (len(steps) + 3)])
+        placed = corpus.select(tokens, shares, moved_rates(F.col(shares), steps, max_rate).alias(place))
+        after = sums(placed, *[F.get(F.col(place), F.lit(k)) * s for k in (0, 1) for s in share])
+        have, moved = after[:n], np.abs(after[:n] - start).max()
+        start = after[n:]
+        if moved < TOLERANCE * total:
+            break
+    return Mix(steps, (weights / weights.sum()).tolist(), (have / max(have.sum(), 1.0)).tolist())
 
 
 def copies(rate_: Column, *key: Column) -> Column:
@@ -148,7 +167,10 @@ def mixed(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
     weights: Sequence[float] = WEIGHTS, max_rate: float = MAX_RATE,
 ) -> DataFrame:
-    """``docs`` with the columns of the mix added as one struct ``mix``: tokens, shares, rate, copies.
+    """``docs`` with the columns of the mix added as one struct ``mix``: tokens, shares, rate, copies, target, reached.
+
+    ``target`` and ``reached`` are the domains' shares of all tokens read, the same in every row. A domain that has
+    too few tokens for its target stays below it unless ``max_rate`` lets documents be read more than once.
 
     A null or empty text has no tokens and keeps a rate like any other. Repeated rows are drawn alike. Without
     labels all domains are equally likely. A column ``mix`` of ``docs`` is replaced.
@@ -156,16 +178,17 @@ def mixed(
     docs = docs.drop("mix")
     shares, tokens = free_name(docs, "mix_domain_shares"), free_name(docs, "mix_tokens")
     corpus = written(train(docs, labels, doc_id, text).add(docs, text, shares, tokens))
-    pull = fit_rates(corpus, shares, tokens, weights, max_rate)
-    r = rate(F.col(shares), pull, max_rate)
+    fit = fit_rates(corpus, shares, tokens, weights, max_rate)
+    r = rate(F.col(shares), fit.steps, max_rate)
     mix = F.struct(
         F.col(tokens).alias("tokens"), F.col(shares).alias("shares"), r.alias("rate"),
         copies(r, F.col(doc_id), F.col(shares)).alias("copies"),
+        F.lit(fit.target).alias("target"), F.lit(fit.reached).alias("reached"),
     )
     return corpus.withColumn("mix", mix).drop(shares, tokens)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens, domain shares, rate and number of readings of every document of the folder."""
+    """Tokens, domain shares, rate and number of readings of every document of the folder, and the mix they add up to."""
     found = mixed(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
     return found.select("doc_id", "mix.*")

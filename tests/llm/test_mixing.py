@@ -10,33 +10,50 @@ from pyspark.sql import functions as F
 from cellwise.llm import mixing
 
 
-def _expected(rows, pull, max_rate):
-    p, tokens = np.array([r[1] for r in rows]), np.array([r[2] for r in rows], float)
-    rate = np.clip(1 + p @ np.array(pull), 0, max_rate)
-    return (rate * tokens) @ p
+def _corpus(spark, p, tokens):
+    rows = [(i, x.tolist(), int(n)) for i, (x, n) in enumerate(zip(p, tokens))]
+    return spark.createDataFrame(rows, "doc_id long, p array<double>, n long")
+
+
+def _rates(corpus, fit, max_rate):
+    return np.array([r[0] for r in corpus.orderBy("doc_id").select(mixing.rate(F.col("p"), fit.steps, max_rate)).collect()])
 
 
 def test_targets_are_met(spark):
     rng = np.random.default_rng(8)
-    p = rng.dirichlet([0.3, 0.3, 0.3], 800)
-    rows = [(i, x.tolist(), int(n)) for i, (x, n) in enumerate(zip(p, rng.integers(0, 900, 800)))]
-    corpus = spark.createDataFrame(rows, "doc_id long, p array<double>, n long")
-    have = _expected(rows, [0, 0, 0], 1)
-    pull = mixing.fit_rates(corpus, "p", "n", (0.5, 0.3, 0.2), max_rate=5.0)
-    got = _expected(rows, pull, 5.0)
+    p, tokens = rng.dirichlet([0.3, 0.3, 0.3], 800), rng.integers(0, 900, 800)
+    corpus = _corpus(spark, p, tokens)
+    fit = mixing.fit_rates(corpus, "p", "n", (0.5, 0.3, 0.2), max_rate=5.0)
+    got = (_rates(corpus, fit, 5.0) * tokens) @ p
     assert np.allclose(got / got.sum(), [0.5, 0.3, 0.2], atol=0.01)
-    assert abs(got[0] / have[0] - 1) < 0.02  # the largest domain is read once
+    assert np.allclose(got / got.sum(), fit.reached) and np.allclose(fit.target, [0.5, 0.3, 0.2])
+    assert abs(got[0] / (tokens @ p)[0] - 1) < 0.02  # the largest domain is read once
 
 
 def test_unreachable_targets_come_as_near_as_possible(spark):
     rng = np.random.default_rng(9)
-    p = np.vstack([rng.dirichlet([20, 1, 0.2], 500), rng.dirichlet([0.5, 0.2, 20], 60)])
-    rows = [(i, x.tolist(), 100) for i, x in enumerate(p)]
-    corpus = spark.createDataFrame(rows, "doc_id long, p array<double>, n long")
-    pull = mixing.fit_rates(corpus, "p", "n", (0.95, 0.05, 0.0))
-    rate = np.clip(1 + p @ pull, 0, 1)
+    p, tokens = np.vstack([rng.dirichlet([20, 1, 0.2], 500), rng.dirichlet([0.5, 0.2, 20], 60)]), np.full(560, 100)
+    corpus = _corpus(spark, p, tokens)
+    fit = mixing.fit_rates(corpus, "p", "n", (0.95, 0.05, 0.0))
+    rate = _rates(corpus, fit, 1.0)
     assert rate[:500].mean() > 0.95 and rate[500:].max() < 0.1
-    assert mixing.fit_rates(corpus.limit(0), "p", "n").tolist() == [0, 0, 0]
+    nothing = mixing.fit_rates(corpus.limit(0), "p", "n")
+    assert nothing.reached == [0, 0, 0] and _rates(corpus, nothing, 1.0).min() == 1
+
+
+def test_no_other_rates_match_better(spark):
+    """Against rates that are fitted one by one, with many small steps."""
+    rng = np.random.default_rng(10)
+    p, tokens = np.vstack([rng.dirichlet([20, 1, 0.2], 300), rng.dirichlet([1, 10, 0.5], 200)]), rng.integers(1, 900, 500)
+    total, weights = tokens.sum(), np.array([0.7, 0.1, 0.2])
+    target = weights * (tokens @ p)[0] / weights[0]
+    missing = lambda r: (target - (r * tokens) @ p) / total
+    best = np.ones(500)
+    for _ in range(20_000):
+        best = np.clip(best + p @ missing(best), 0, 2)
+    corpus = _corpus(spark, p, tokens)
+    rates = _rates(corpus, mixing.fit_rates(corpus, "p", "n", weights, 2.0), 2.0)
+    assert np.linalg.norm(missing(rates)) < np.linalg.norm(missing(best)) + 1e-3
 
 
 def test_copies_follow_the_rate(spark):
