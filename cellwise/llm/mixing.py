@@ -7,9 +7,9 @@ then fitted by least squares with projected gradient steps: starting from one re
 moves every rate down the slope and back into the allowed range, until the
 expected tokens of every domain match the targets as nearly as they can.
 
-The slope at a document follows from its probabilities and one number per domain. So a step is one
-aggregation over the corpus, which sums the tokens of every domain, and the rates themselves are never collected: they
-follow from a document's probabilities and the steps taken.
+The slope at a document follows from its probabilities and one number per domain. So documents with nearly the same
+probabilities move alike: one pass over the corpus adds up their tokens, and every step reads these sums instead of the
+corpus. The rates themselves are never collected: they follow from a document's probabilities and the steps taken.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ MAX_RATE = 1.0
 # The fit ends when a step moves every domain's tokens by less than this share of all tokens.
 TOLERANCE = 1e-5
 
+# Documents are summed up for the fit when their probabilities agree to one part in this many.
+GRID = 200
+
 
 def domain_of(labels: DataFrame) -> Column:
     """Index of a labelled document's domain: toxic ones are a domain whatever their quality."""

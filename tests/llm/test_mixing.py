@@ -26,7 +26,7 @@ def test_targets_are_met(spark):
     fit = mixing.fit_rates(corpus, "p", "n", (0.5, 0.3, 0.2), max_rate=5.0)
     got = (_rates(corpus, fit, 5.0) * tokens) @ p
     assert np.allclose(got / got.sum(), [0.5, 0.3, 0.2], atol=0.01)
-    assert np.allclose(got / got.sum(), fit.reached) and np.allclose(fit.target, [0.5, 0.3, 0.2])
+    assert np.allclose(got / got.sum(), fit.reached, atol=1e-3) and np.allclose(fit.target, [0.5, 0.3, 0.2])
     assert abs(got[0] / (tokens @ p)[0] - 1) < 0.02  # the largest domain is read once
 
 
