@@ -5,7 +5,9 @@ from __future__ import annotations
 import fixtures
 import pytest
 
-from cellwise.operators import regions
+from cellwise.operators import cells as cell_ops
+from cellwise.operators import regions, reports
+from cellwise.sources.tables import dedupe_cells
 
 
 @pytest.fixture()
@@ -35,3 +37,14 @@ def test_extraction_shuffles_cells_once_and_sorts_none(spark, large_tables, caps
     text = plan(found, capsys)
     assert text.count("Exchange hashpartitioning") == 2 and "Sort" not in text
     assert sorted((r["row_id"], r["value"]) for r in found.collect()) == [(2, "x"), (3, "y")]
+
+
+def test_merged_cells_are_filled_without_joining_the_cell_table(spark, large_tables, capsys):
+    cells = spark.createDataFrame(fixtures.dense_rows({(1, 1): ("x", "str")}, rows=2, cols=2) * 2, fixtures.CELL_SCHEMA)
+    ranges = spark.createDataFrame(
+        [(1, "Annual", 1, 1, 1, 3)], "upload_id long, sheet_name string, min_row long, min_col int, max_row long, max_col int"
+    )
+    filled = cell_ops.fill_merged_cells(cells, ranges)
+    assert plan(filled, capsys).count("Join") == 1  # of positions with their top-left cells
+    got = sorted((r["row_id"], r["column_id"], r["value"]) for r in filled.collect())
+    assert got == [(1, 1, "x"), (1, 2, "x"), (1, 3, "x"), (2, 1, None), (2, 2, None)]
