@@ -48,3 +48,11 @@ def test_merged_cells_are_filled_without_joining_the_cell_table(spark, large_tab
     assert plan(filled, capsys).count("Join") == 1  # of positions with their top-left cells
     got = sorted((r["row_id"], r["column_id"], r["value"]) for r in filled.collect())
     assert got == [(1, 1, "x"), (1, 2, "x"), (1, 3, "x"), (2, 1, None), (2, 2, None)]
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark, capsys):
+    cells = spark.createDataFrame(fixtures.dense_rows({(1, 1): ("x", "str")}, rows=2, cols=2) * 2, fixtures.CELL_SCHEMA)
+    found = dedupe_cells(cells)
+    below = plan(found, capsys).split("Exchange")
+    assert len(below) == 2 and "Aggregate" not in below[1]
+    assert found.count() == 4
