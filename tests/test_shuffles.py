@@ -50,6 +50,17 @@ def test_merged_cells_are_filled_without_joining_the_cell_table(spark, large_tab
     assert got == [(1, 1, "x"), (1, 2, "x"), (1, 3, "x"), (2, 1, None), (2, 2, None)]
 
 
+def test_numbering_shuffles_results_once(spark, large_tables, capsys):
+    columns = "upload_id long, sheet_name string, dataset_id string, field_id string, anchor_row long, anchor_column int, end_row long"
+    rows = [(u, "S", "D", "F", 1, 1, None, r, 1, "R", "Type", 1) for u in (1, 2) for r in (9, 2, 5)]
+    results = spark.createDataFrame(rows, f"{columns}, row_id long, column_id int, rule_id string, rule_type string, result int")
+    numbered = reports.number_results(results, block_rows=4)
+    # One for the results; two for the counts of their blocks and one to join these.
+    assert plan(numbered, capsys).count("Exchange hashpartitioning") == 4
+    got = sorted((r["upload_id"], r["row_id"], r["result_id"]) for r in numbered.collect())
+    assert got == [(u, r, i) for u in (1, 2) for i, r in enumerate((2, 5, 9))]
+
+
 def test_copies_are_looked_for_after_the_shuffle(spark, capsys):
     cells = spark.createDataFrame(fixtures.dense_rows({(1, 1): ("x", "str")}, rows=2, cols=2) * 2, fixtures.CELL_SCHEMA)
     found = dedupe_cells(cells)
