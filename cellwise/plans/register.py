@@ -29,7 +29,9 @@ def submission_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Whether each current return holds staff, vacancy and incident records."""
     current = register.current_return_per_period(read_table(spark, base, "uploads"))
     cells = raw_cells(spark, base, CELL_COLUMNS)
-    counts = register.rows_with_values(field_cells(cells, read_table(spark, base, "field_specs")), COMPLETENESS_DATASETS)
+    # Rows are counted once each, so copies of repeated loads need not be removed before.
+    found = field_cells(cells, read_table(spark, base, "field_specs"), deduplicate=False)
+    counts = register.rows_with_values(found, COMPLETENESS_DATASETS)
     j = current.join(counts, current.current_upload_id == counts.upload_id, "left")
     return j.select(
         "submitter_id", "period", "current_upload_id",
