@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwise.functions.cells import value_number
 from cellwise.operators import datasets, profiling
 from cellwise.operators.register import current_landed_uploads
+from cellwise.operators.sizing import written
 from cellwise.plans.publish import STAFF_COMPARED, default_sink, pivot_dataset, published_tables
 from cellwise.plans.validate import CELL_COLUMNS, field_cells
 from cellwise.sources.tables import raw_cells, read_table
@@ -49,7 +50,7 @@ def value_formats(spark: SparkSession, base: str, share: float = COMMON_SHARE, s
     The cells that have no common format are written to the table ``audit.unusual_values``, with upload, position and value.
     """
     sink = sink or default_sink(spark, base)
-    cells = _field_cells(spark, base).where("value is not null").select(*CELL_OF_FIELD, "sheet_name", "value").distinct()
+    cells = written(_field_cells(spark, base).where("value is not null").select(*CELL_OF_FIELD, "sheet_name", "value").distinct())
     formats = profiling.value_formats(cells, ["dataset_id", "field_id"], share)
     rare = formats.where("not common").select("dataset_id", "field_id", "format")
     unusual = cells.withColumn("format", profiling.text_format(F.col("value"))).join(rare, ["dataset_id", "field_id", "format"], "left_semi")
