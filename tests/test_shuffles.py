@@ -6,7 +6,7 @@ import fixtures
 import pytest
 
 from cellwise.operators import cells as cell_ops
-from cellwise.operators import regions, reports
+from cellwise.operators import regions, reports, sizing
 from cellwise.sources.tables import dedupe_cells
 
 
@@ -67,3 +67,17 @@ def test_copies_are_looked_for_after_the_shuffle(spark, capsys):
     below = plan(found, capsys).split("Exchange")
     assert len(below) == 2 and "Aggregate" not in below[1]
     assert found.count() == 4
+
+
+def test_more_cells_are_dealt_out_to_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2)
+    cells = spark.createDataFrame(fixtures.dense_rows({(1, 1): ("x", "str")}, rows=10, cols=2) * 2, fixtures.CELL_SCHEMA)
+    assert ", 20), REPARTITION_BY_NUM" in plan(dedupe_cells(cells), capsys)
+    places = spark.createDataFrame(
+        [(1, "Annual", "D", "F", 1, 1, None, 2, 1)],
+        "upload_id long, sheet_name string, dataset_id string, field_id string, anchor_row long, anchor_column int,"
+        " end_row long, start_row long, field_column int",
+    )
+    found = regions.extract_field_cells(cells, places)
+    assert plan(found, capsys).count(", 20), REPARTITION_BY_NUM") == 2
+    assert found.count() == 9
