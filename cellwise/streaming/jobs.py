@@ -23,7 +23,7 @@ from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, vali
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
 from cellwise.sources.sinks import VersionedTables, committed_attempts, new_attempt
-from cellwise.sources.tables import CELL_KEY, table_path
+from cellwise.sources.tables import dedupe_cells, table_path
 
 # Cell-store partitions: cells of one upload always fall in the same bucket,
 # so recomputing an upload reads only its bucket.
@@ -64,15 +64,24 @@ def run_to_end(query: StreamingQuery) -> None:
 def land_cells(cells: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep a de-duplicated cell table from a stream of landed cells.
 
-    Repeated loads are dropped by key in the streaming state (no watermark,
-    so no row is ever dropped as late); the file sink commits each batch once.
+    The table itself tells which cells have landed, whenever that was, so no
+    state grows beside it. A batch appends the distinct rows that the table
+    lacks; a batch that was stopped and is repeated adds only what is missing.
     """
-    deduped = cells.select(*LANDED_COLUMNS).dropDuplicates(list(CELL_KEY))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = dedupe_cells(batch.select(*LANDED_COLUMNS))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            uploads = written(batch.select("upload_id").distinct())
+            landed = spark.read.schema(new.schema).parquet(target).join(uploads, "upload_id", "left_semi")
+            new = new.subtract(landed.select(*LANDED_COLUMNS))
+        new.write.mode("append").parquet(target)
+
     return (
-        deduped.writeStream.format("parquet")
-        .option("path", target)
+        cells.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -237,7 +246,7 @@ def _state(spark: SparkSession, base: str, name: str) -> str:
 
 
 def stream_land_cells(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    d = _state(spark, base, "landed_cells")
+    d = _state(spark, base, "landed_cell_table")
     run_to_end(land_cells(table_stream(spark, base, "sheet_cells", max_files), f"{d}/table", f"{d}/checkpoint"))
     return spark.read.parquet(f"{d}/table")
 

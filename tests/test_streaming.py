@@ -46,6 +46,21 @@ def test_land_cells_with_restart(spark, small_dir, scratch_dir):
     assert got.exceptAll(want).count() == 0
 
 
+def test_landing_repeats_a_stopped_batch_without_state(spark, small_dir, scratch_dir):
+    cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
+    watched = f"{scratch_dir}/watched"
+    _move_into(_split(spark, cells, f"{scratch_dir}/parts", 2, "upload_id", "row_id"), watched)
+    # A batch was stopped after it had written a part of its rows.
+    cells.select(*streams.LANDED_COLUMNS).distinct().where("row_id % 3 = 0").write.parquet(f"{scratch_dir}/out")
+    src = spark.readStream.schema(cells.schema).parquet(watched)
+    query = streams.land_cells(src, f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    streams.run_to_end(query)
+    assert not query.lastProgress["stateOperators"]
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    want = cells.select(*streams.LANDED_COLUMNS).distinct()
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_validation_counts_stream(spark, small_dir, scratch_dir):
     cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
     # Split by sheet as well as upload, so an upload's sheets arrive in different batches.
