@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.cells import cell_type
 from cellwise.operators import reports
-from cellwise.operators.sizing import written
+from cellwise.operators.sizing import tasks_for, written
 from cellwise.plans.validate import CELL_COLUMNS, RuleSet, shared_rule_set, validate_cells
 from cellwise.session import job_folder
 from cellwise.sources import workbooks as wb
@@ -133,7 +133,10 @@ def validation_counts(cells: DataFrame, rule_set: RuleSet, state: str, checkpoin
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        b.write.mode("append").partitionBy("bucket").parquet(store)
+        # Writing sorts a task's cells by bucket, so a task gets few buckets, and a part of them where they are large.
+        tasks = tasks_for(b)
+        part = F.pmod(F.hash("upload_id"), F.lit(-(-tasks // UPLOAD_BUCKETS)))
+        b.repartition(tasks, "bucket", part).write.mode("append").partitionBy("bucket").parquet(store)
         spark = batch.sparkSession
         scope = (
             spark.read.parquet(store)

@@ -151,3 +151,15 @@ def test_overdue_uploads(spark, small_dir):
         want |= {(upload, s, start, due, at) for s in ("Staff", "Incidents") if ((at := landed.get((upload, s))) is None or at > due) and due < clock}
     assert {tuple(r) for r in streams.overdue_uploads(spark, small_dir).collect()} == want and want
     assert {tuple(r) for r in streams.overdue_uploads(spark, small_dir).collect()} == want
+
+
+def test_a_bucket_of_the_cell_store_is_written_by_one_task(spark, small_dir, scratch_dir):
+    cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
+    watched = f"{scratch_dir}/watched"
+    cells.repartition(4).write.parquet(watched)
+    src = spark.readStream.schema(cells.schema).parquet(watched)
+    rs = validate.shared_rule_set(spark, small_dir)
+    streams.run_to_end(streams.validation_counts(src, rs, f"{scratch_dir}/state", f"{scratch_dir}/cp"))
+    store = spark.read.parquet(f"{scratch_dir}/state/cells")
+    assert len(store.inputFiles()) == store.select("bucket").distinct().count()
+    assert store.count() == cells.count()
