@@ -65,3 +65,8 @@ def test_union_cells_counts(spark, small_dir):
 
     decoded = wb.decode(files.join(uploads, "path", "left_semi"), "dense").count()
     assert got.count() == landed + decoded
+
+
+def test_estimating_distinct_values_extracts_the_cells_once(spark, small_dir):
+    found = validate.approx_distinct_values(spark, small_dir)
+    assert found.count() and not [f for f in found.inputFiles() if "sheet_cells" in f]
