@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.operators.sizing import tasks_for
+
 NAME = r"\p{L}\p{N}_.\\?"
 CELL = r"\$?[A-Za-z]{1,3}\$?[1-9][0-9]{0,17}"
 # A reference with the sheet before it, or else a text or quoted name, in which nothing is a reference.
@@ -16,6 +20,10 @@ TOKEN = (
     rf"""(?<![{NAME}$!'\]:#@])(?:'(?:[^']++|'')++'!|[\p{{L}}_][{NAME}]*+!)?{CELL}(?::{CELL})?+(?![{NAME}$!(:\[])"""
     r"""|"[^"]*+"|'[^']*+'"""
 )
+# Stands for a missing row number: below every row that a reference can name.
+NO_ROW = (1 << 63) - 1
+# Tasks for each core, so that none is left with the longest workbooks.
+TASKS_PER_CORE = 4
 CORNERS = r"^\$?([A-Z]+)\$?([0-9]+)(?::\$?([A-Z]+)\$?([0-9]+))?$"
 
 
@@ -127,15 +135,20 @@ def _joined(intervals: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def workbook_dependencies(cells: pd.DataFrame) -> pd.DataFrame:
+def workbook_dependencies(cells: pa.Table) -> pa.Table:
     """The formulas of one workbook with their precedents, depth and circles."""
-    cells = cells.sort_values(["sheet_name", "column_id", "row_id"], ignore_index=True)
-    rows = cells["row_id"].tolist()
+    cells = cells.sort_by([(c, "ascending") for c in ("sheet_name", "column_id", "row_id")])
+    rows = pc.fill_null(cells["row_id"], NO_ROW).to_pylist()
+    places = list(zip(cells["sheet_name"].to_pylist(), cells["column_id"].to_pylist()))
     columns: dict[str, list[tuple[int, int, int]]] = {}  # by sheet: column, and its first and last position
-    for (sheet, column), at in cells.groupby(["sheet_name", "column_id"], sort=True).indices.items():
-        columns.setdefault(sheet, []).append((int(column), int(at[0]), int(at[-1]) + 1))
+    first = 0
+    for (sheet, column), same in groupby(places):
+        last = first + sum(1 for _ in same)
+        if sheet is not None and column is not None:
+            columns.setdefault(sheet, []).append((column, first, last))
+        first = last
     found = []
-    for refs in cells["refs"]:
+    for refs in cells["refs"].to_pylist():
         hit = []
         for r in refs:
             on_sheet = columns.get(r["sheet"], [])
@@ -143,20 +156,25 @@ def workbook_dependencies(cells: pd.DataFrame) -> pd.DataFrame:
                 hit.append((bisect_left(rows, r["r1"], a, b), bisect_right(rows, r["r2"], a, b)))
         found.append(_joined(hit))
     depth, circular = depths(len(cells), found.__getitem__)
-    return cells.drop(columns="refs").assign(
-        precedents=[sum(b - a for a, b in x) for x in found],
-        depth=pd.array([None if d == float("inf") else int(d) for d in depth], "Int32"), circular=circular,
-    )
+    return pa.table({
+        **{c: cells[c] for c in ("upload_id", "sheet_name", "row_id", "column_id")},
+        "precedents": pa.array([sum(b - a for a, b in x) for x in found], pa.int64()),
+        "depth": pa.array([None if d == float("inf") else int(d) for d in depth], pa.int32()),
+        "circular": pa.array(circular, pa.bool_()),
+    })
 
 
 def formula_dependencies(cells: DataFrame) -> DataFrame:
     """Every formula cell with the number of formula cells it refers to, its depth and whether it is circular.
 
-    Only formulas leave the cells. Those of one workbook, a single file, are followed in one task.
+    Only formulas leave the cells. Those of one workbook, a single file, are followed in one task. They are
+    dealt out to a set number of tasks: formulas are short, but following them takes long, so
+    Spark would judge them by their size and give them all to a few tasks.
     """
-    formulas = cells.where(F.col("cell_formula").isNotNull()).select("upload_id", "sheet_name", "row_id", "column_id", "cell_formula").distinct()
+    formulas = cells.where(F.col("cell_formula").isNotNull()).select("upload_id", "sheet_name", "row_id", "column_id", "cell_formula")
+    formulas = formulas.repartition(TASKS_PER_CORE * tasks_for(formulas), "upload_id").distinct()
     placed = formulas.withColumn("refs", references(F.col("cell_formula"), F.col("sheet_name"))).drop("cell_formula")
-    return placed.groupBy("upload_id").applyInPandas(
+    return placed.groupBy("upload_id").applyInArrow(
         workbook_dependencies,
         "upload_id bigint, sheet_name string, row_id bigint, column_id int, precedents bigint, depth int, circular boolean",
     )

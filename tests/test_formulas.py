@@ -66,3 +66,10 @@ def test_long_chains_and_running_totals(spark):
     rows += [(1, "S", i, 2, f"=SUM(A$1:A{i})") for i in range(1, n + 1)]
     got = {(r.row_id, r.column_id): (r.precedents, r.depth) for r in formula_dependencies(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[n, 1] == (1, n) and got[n, 2] == (n, n + 1) and got[1, 2] == (1, 2) and len(got) == 2 * n
+
+
+def test_workbooks_are_followed_in_many_tasks(spark):
+    rows = [(u, "S", r, 1, f"=A{r + 1}") for u in range(200) for r in (1, 2)]
+    found = formula_dependencies(spark.createDataFrame(rows, SCHEMA)).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("upload_id").agg(F.count_distinct("task").alias("n"), F.min("task").alias("task")).collect()
+    assert {t.n for t in tasks} == {1} and len({t.task for t in tasks}) >= spark.sparkContext.defaultParallelism
