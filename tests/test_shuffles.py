@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import fixtures
 import pytest
 
 from cellwise.operators import cells as cell_ops
 from cellwise.operators import regions, reports, sizing
+from cellwise.plans.cells import sheets_to_json
 from cellwise.sources.tables import dedupe_cells
 
 
@@ -81,3 +84,14 @@ def test_more_cells_are_dealt_out_to_more_tasks(spark, monkeypatch, capsys):
     found = regions.extract_field_cells(cells, places)
     assert plan(found, capsys).count(", 20), REPARTITION_BY_NUM") == 2
     assert found.count() == 9
+
+
+def test_sheets_are_exported_with_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2)
+    cells = spark.createDataFrame(fixtures.dense_rows({(2, 1): ("x", "str")}, rows=10, cols=2) * 2, fixtures.CELL_SCHEMA)
+    cells.write.parquet(f"{tmp_path}/sheet_cells.parquet")
+    found = sheets_to_json(spark, str(tmp_path))
+    text = plan(found, capsys)
+    assert text.count("Exchange") == text.count(", 20), REPARTITION_BY_NUM") == 1
+    (sheet,) = found.collect()
+    assert [r["0"] for r in json.loads(sheet["json"])] == [None, "x"] + [None] * 8
