@@ -51,7 +51,11 @@ def domain_of(labels: DataFrame) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Words of letters and digits with A-Z lower-cased; none for null."""
+    text = F.coalesce(text, F.lit(""))
+    # The built-in lower-casing is faster, and does the same where every character is one byte.
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(ascii_lower(text))
+    return F.array_remove(F.split(lowered, r"[^\p{L}\p{N}]+"), "")
 
 
 @dataclass

@@ -44,6 +44,12 @@ def test_copies_follow_the_rate(spark):
     assert abs(df.agg(F.avg("n")).first()[0] - 1.3) < 0.02 and {r.n for r in df.distinct().collect()} == {1, 2}
 
 
+def test_words_are_the_same_for_texts_with_and_without_other_letters(spark):
+    texts = [("  Big BAD, wolf-7!",), ("\u00c9t\u00c9 Big ... \u0130x",), ("",), (None,), ("?!",)]
+    got = [r.w for r in spark.createDataFrame(texts, "t string").select(mixing._words(F.col("t")).alias("w")).collect()]
+    assert got == [["big", "bad", "wolf", "7"], ["\u00c9t\u00c9", "big", "\u0130x"], [], [], []]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "fine words here"), (None, "no id"), (4, "bad bad"), (4, "bad bad"), (5, "x " * 30_000)]
     docs = spark.createDataFrame([(*r, "m", 1) for r in rows], "doc_id long, text string, mix string, mix_tokens int")
