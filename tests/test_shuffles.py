@@ -10,19 +10,30 @@ import pytest
 from cellwise.operators import cells as cell_ops
 from cellwise.operators import regions, reports, sizing
 from cellwise.plans.cells import sheets_to_json
+from cellwise.plans.validate import planned_checks_job
 from cellwise.sources.tables import dedupe_cells
 
 
-@pytest.fixture()
-def large_tables(spark):
-    """Plans as for tables that are too large to broadcast."""
+def broadcast_below(spark, size: str):
     name = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(name)
-    spark.conf.set(name, "-1")
+    spark.conf.set(name, size)
     yield
     spark.conf.set(name, before)
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables that are too large to broadcast."""
+    yield from broadcast_below(spark, "-1")
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """Only tables known to be small are broadcast."""
+    yield from broadcast_below(spark, "100k")
+
+
 def plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
@@ -95,3 +106,8 @@ def test_sheets_are_exported_with_one_shuffle(spark, tmp_path, monkeypatch, caps
     assert text.count("Exchange") == text.count(", 20), REPARTITION_BY_NUM") == 1
     (sheet,) = found.collect()
     assert [r["0"] for r in json.loads(sheet["json"])] == [None, "x"] + [None] * 8
+
+
+def test_planned_checks_get_their_rules_without_a_shuffle(spark, small_dir, small_broadcasts, capsys):
+    text = plan(planned_checks_job(spark, small_dir), capsys)
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
