@@ -53,6 +53,19 @@ def test_extraction_shuffles_cells_once_and_sorts_none(spark, large_tables, caps
     assert sorted((r["row_id"], r["value"]) for r in found.collect()) == [(2, "x"), (3, "y")]
 
 
+def test_repeated_places_are_removed_where_their_cells_are(spark, large_tables, capsys):
+    cells = spark.createDataFrame(fixtures.dense_rows({(2, 1): ("x", "str")}, rows=2, cols=1), fixtures.CELL_SCHEMA)
+    places = spark.createDataFrame(
+        [(1, "Annual", "D", "F", 1, 1, None, 2, 1)] * 3,
+        "upload_id long, sheet_name string, dataset_id string, field_id string, anchor_row long, anchor_column int,"
+        " end_row long, start_row long, field_column int",
+    )
+    found = regions.extract_field_cells(cells, places, deduplicate=False)
+    joined, *dealt_out = plan(found, capsys).split("Exchange")
+    assert len(dealt_out) == 2 and "Aggregate" in dealt_out[0] and "Aggregate" not in joined + dealt_out[1]
+    assert [r["value"] for r in found.collect()] == ["x"]
+
+
 def test_merged_cells_are_filled_without_joining_the_cell_table(spark, large_tables, capsys):
     cells = spark.createDataFrame(fixtures.dense_rows({(1, 1): ("x", "str")}, rows=2, cols=2) * 2, fixtures.CELL_SCHEMA)
     ranges = spark.createDataFrame(
