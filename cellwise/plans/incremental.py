@@ -76,8 +76,9 @@ class IncrementalValidator:
             return self.current()
         seen = cells.where(micros <= F.lit(top))
         touched = written(new.where(micros <= F.lit(top)).select("upload_id").distinct())
-        scope = seen.join(touched, "upload_id", "left_semi").select(*CELL_COLUMNS)
-        results = validate_cells(scope, rule_set).select(*OUTPUT_COLUMNS)
+        # The first run takes every upload, so there is nothing to look up.
+        scope = seen.join(touched, "upload_id", "left_semi") if done else seen
+        results = validate_cells(scope.select(*CELL_COLUMNS), rule_set).select(*OUTPUT_COLUMNS)
         attempt = new_attempt()
         touched.write.mode("errorifexists").parquet(f"{self.state}/uploads/run={run_no}/{attempt}")
         results.write.mode("errorifexists").parquet(f"{self.state}/results/run={run_no}/{attempt}")
@@ -95,8 +96,13 @@ class IncrementalValidator:
             return self.spark.read.option("basePath", f"{self.state}/{kind}").parquet(*paths)
 
         r = committed("results")
-        latest = committed("uploads").groupBy("upload_id").agg(F.max("run").alias("run"))
-        return r.join(latest, ["upload_id", "run"], "left_semi").select(*OUTPUT_COLUMNS)
+        if len(done) > 1:
+            # Uploads that were recomputed later are mostly few, those that were not are all the others.
+            uploads = committed("uploads").select("upload_id", "run")
+            latest = uploads.groupBy("upload_id").agg(F.max("run").alias("latest"))
+            replaced = written(uploads.join(latest, "upload_id").where("run < latest").select("upload_id", "run"))
+            r = r.join(replaced, ["upload_id", "run"], "left_anti")
+        return r.select(*OUTPUT_COLUMNS)
 
 
 def incremental_validate(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:

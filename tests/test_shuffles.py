@@ -10,6 +10,7 @@ import pytest
 from cellwise.operators import cells as cell_ops
 from cellwise.operators import regions, reports, sizing
 from cellwise.plans.cells import sheets_to_json
+from cellwise.plans.incremental import incremental_validate
 from cellwise.plans.validate import planned_checks_job
 from cellwise.sources.tables import dedupe_cells
 
@@ -124,3 +125,10 @@ def test_sheets_are_exported_with_one_shuffle(spark, tmp_path, monkeypatch, caps
 def test_planned_checks_get_their_rules_without_a_shuffle(spark, small_dir, small_broadcasts, capsys):
     text = plan(planned_checks_job(spark, small_dir), capsys)
     assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_results_of_a_first_run_are_read_as_written(spark, small_dir, tmp_path, large_tables, capsys):
+    found = incremental_validate(spark, small_dir, str(tmp_path))
+    text = plan(found, capsys)
+    assert "Join" not in text and "Exchange" not in text
+    assert found.count() > 0
